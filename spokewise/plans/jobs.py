@@ -10,11 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators import cleaning, marts
+from spokewise.operators import (
+    approx,
+    cleaning,
+    customers,
+    marts,
+    orders,
+    quality,
+    reports,
+    stock,
+    timeseries,
+)
 from spokewise.plans.inputs import Inputs
 from spokewise.plans.lake import Lake
 from spokewise.sources.storage import publish, read_table, write_table
 
+LANDED_TABLES = ("brands", "categories", "customers", "store_orders", "order_items", "products",
+                 "staffs", "stocks", "stores")
+
 CLEAN_TABLES = {
     "brands": "brands", "categories": "categories", "customers": "customers",
     "store_orders": "orders", "order_items": "order_items", "products": "products",
@@ -126,3 +139,297 @@ def sales_by_category_month(spark: SparkSession, landing_dir: str) -> DataFrame:
     src = Inputs(spark, landing_dir)
     return marts.sales_by_category_month(src.clean("store_orders"), src.clean("order_items"),
                                          src.clean("products"), src.clean("categories"))
+
+
+# Reports over de-duplicated sales lines ------------------------------------
+
+def _lines(spark: SparkSession, landing_dir: str) -> tuple[Inputs, DataFrame]:
+    src = Inputs(spark, landing_dir)
+    return src, src.lines
+
+
+def order_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Value, lines and units of each current order."""
+    return reports.order_totals(_lines(spark, landing_dir)[1])
+
+
+def sales_by_product(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Units, orders and revenue per product."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.sales_by_product(lines, src.clean("products"))
+
+
+def sales_by_category(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Units, orders and revenue per product category."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.sales_by_category(lines, src.clean("products"), src.clean("categories"))
+
+
+def sales_by_brand(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Units, orders and revenue per brand."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.sales_by_brand(lines, src.clean("products"), src.clean("brands"))
+
+
+def line_amounts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each clean line's amount under the three discount readings."""
+    return reports.line_amounts(Inputs(spark, landing_dir).clean("order_items"))
+
+
+def sales_fact_wide(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each sales line with its order, store, seller, product, brand and category."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.sales_fact_wide(lines, src.raw("stores"), src.raw("staffs"),
+                                   src.raw("products"), src.raw("brands"), src.raw("categories"))
+
+
+def basket_size_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders, lines and units per month and per order."""
+    return reports.basket_size_by_month(_lines(spark, landing_dir)[1])
+
+
+def model_year_age_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sales by model age at sale."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.model_year_age_sales(lines, src.clean("products"))
+
+
+def discount_by_brand_category(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Discount frequency and size per brand and category."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.discount_by_brand_category(lines, src.clean("products"))
+
+
+def top_products_per_store(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Five best-selling products by units per store."""
+    return reports.top_products_per_store(_lines(spark, landing_dir)[1])
+
+
+def revenue_by_store_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders, units and revenue per store and month."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.revenue_by_store_month(lines, src.raw("stores"))
+
+
+def sales_by_customer_state(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customers, orders, units and revenue per customer home state."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.sales_by_customer_state(lines, src.raw("customers"))
+
+
+def sales_by_seller_year(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders, lines and revenue per seller and year."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.sales_by_seller_year(lines, src.raw("staffs"))
+
+
+def seller_rank_in_store_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Seller revenue rank within store and month."""
+    return reports.seller_rank_in_store_month(_lines(spark, landing_dir)[1])
+
+
+def inactive_seller_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sales whose seller is missing, unknown or inactive, per store."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.inactive_seller_sales(lines, src.raw("staffs"))
+
+
+def revenue_rollup_state_store(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Revenue by store, city, state and in total."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.revenue_rollup_state_store(lines, src.clean("stores"))
+
+
+# Customers -----------------------------------------------------------------
+
+def purchase_patterns(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders, dates, mean gap and spend per customer."""
+    return customers.purchase_patterns(_lines(spark, landing_dir)[1])
+
+
+def rfm_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer."""
+    return customers.rfm_scores(_lines(spark, landing_dir)[1])
+
+
+def cohort_retention(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Monthly cohort retention."""
+    return customers.cohort_retention(_lines(spark, landing_dir)[1])
+
+
+def customer_order_sessions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Buying episodes per customer."""
+    return customers.customer_order_sessions(_lines(spark, landing_dir)[1])
+
+
+def first_purchase_category(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Categories of each customer's first order."""
+    src, lines = _lines(spark, landing_dir)
+    return customers.first_purchase_category(lines, src.clean("products"))
+
+
+def top_customers_by_spend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The 100 customers with the highest spend."""
+    src, lines = _lines(spark, landing_dir)
+    return customers.top_customers_by_spend(lines, src.raw("customers"))
+
+
+def customer_duplicates(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer ids sharing an e-mail address."""
+    return customers.customer_duplicates(Inputs(spark, landing_dir).raw("customers"))
+
+
+def contact_normalization(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer contact data in comparable forms."""
+    return customers.contact_normalization(Inputs(spark, landing_dir).raw("customers"))
+
+
+# Orders --------------------------------------------------------------------
+
+def _current_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return orders.current_versions(Inputs(spark, landing_dir).raw("store_orders"))
+
+
+def order_status_pivot_by_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Orders per status and month from the latest version of every order."""
+    return orders.order_status_pivot_by_month(_current_versions(spark, landing_dir))
+
+
+def open_order_backlog(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Open, unshipped orders per store."""
+    return orders.open_order_backlog(_current_versions(spark, landing_dir))
+
+
+def late_shipments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of orders shipped after their required date, per store and month."""
+    return orders.late_shipments(Inputs(spark, landing_dir).current_orders)
+
+
+def delivery_span_by_store_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Days from order to shipment per store and month."""
+    return orders.delivery_span_by_store_month(Inputs(spark, landing_dir).current_orders)
+
+
+def stratified_order_sample(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """About 1% of current clean orders, drawn within each store."""
+    return orders.stratified_order_sample(Inputs(spark, landing_dir).current_orders)
+
+
+# Stock ---------------------------------------------------------------------
+
+def stock_by_store(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Products, units and stock value per store."""
+    src = Inputs(spark, landing_dir)
+    return stock.stock_by_store(src.clean("stocks"), src.clean("products"))
+
+
+def sell_through_by_store_product(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Units sold against units on hand."""
+    src, lines = _lines(spark, landing_dir)
+    return stock.sell_through_by_store_product(src.clean("stocks"), lines)
+
+
+def stock_shortfall(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Pairs with no usable stock."""
+    src, lines = _lines(spark, landing_dir)
+    return stock.stock_shortfall(src.clean("stocks"), lines)
+
+
+# Time series ---------------------------------------------------------------
+
+def store_month_calendar(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Revenue for every store and month, zero-filled."""
+    src, lines = _lines(spark, landing_dir)
+    return timeseries.store_month_calendar(lines, src.clean("stores"))
+
+
+def store_revenue_mom_growth(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Month-over-month revenue growth per store."""
+    src, lines = _lines(spark, landing_dir)
+    return timeseries.store_revenue_mom_growth(reports.revenue_by_store_month(lines, src.raw("stores")))
+
+
+def category_yoy_growth(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Year-over-year revenue growth per category."""
+    src, lines = _lines(spark, landing_dir)
+    return timeseries.category_yoy_growth(lines, src.clean("products"), src.clean("categories"))
+
+
+def store_running_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Cumulative revenue per store by day."""
+    return timeseries.store_running_revenue(_lines(spark, landing_dir)[1])
+
+
+def rolling_28d_store_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Revenue per store over 28-day windows."""
+    return timeseries.rolling_28d_store_revenue(_lines(spark, landing_dir)[1])
+
+
+def monthly_revenue_pivot_by_store(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Revenue per month, one column per store."""
+    return timeseries.monthly_revenue_pivot_by_store(_lines(spark, landing_dir)[1])
+
+
+# Quality -------------------------------------------------------------------
+
+def _landed_as_stored(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
+    return {t: spark.read.parquet(f"{landing_dir.rstrip('/')}/{t}.parquet") for t in LANDED_TABLES}
+
+
+def table_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Profile of every column of the nine landed tables."""
+    return quality.table_profile(_landed_as_stored(spark, landing_dir))
+
+
+def rejects_by_rule(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Landed rows rejected by each cleaning rule, per table."""
+    src = Inputs(spark, landing_dir)
+    out = None
+    for t in LANDED_TABLES:
+        spec = cleaning.SPECS[t]
+        part = cleaning.rejects_by_rule(src.raw(t), spec)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def duplicate_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Repeated keys and exact repeated rows per landed table."""
+    tables = _landed_as_stored(spark, landing_dir)
+    out = None
+    for t in LANDED_TABLES:
+        part = quality.duplicate_keys(t, tables[t], quality.KEYS[t])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def orphan_keys(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """References naming no row of the referred landed table."""
+    return quality.orphan_keys(_landed_as_stored(spark, landing_dir))
+
+
+def catalog_price_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lines sold at a price other than the catalogue price."""
+    src = Inputs(spark, landing_dir)
+    return quality.catalog_price_mismatch(src.clean("order_items"), src.clean("products"))
+
+
+def discount_outliers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Lines with a discount far from the product's usual discount."""
+    return quality.discount_outliers(Inputs(spark, landing_dir).clean("order_items"))
+
+
+# Approximate ---------------------------------------------------------------
+
+def approx_distinct_customers_by_store_month(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Approximate distinct customers per store and month."""
+    return approx.approx_distinct_customers_by_store_month(_lines(spark, landing_dir)[1])
+
+
+def approx_order_value_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Approximate order value quantiles per store."""
+    return approx.approx_order_value_quantiles(_lines(spark, landing_dir)[1])
+
+
+def approx_top_products(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Products on at least 1% of sales lines."""
+    return approx.approx_top_products(_lines(spark, landing_dir)[1])
