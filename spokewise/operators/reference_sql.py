@@ -144,3 +144,463 @@ SELECT CAST(SUM(i.quantity) AS BIGINT) AS total_venda_mes, o.order_compet AS ano
   JOIN clean_stores s ON s.store_id = o.store_id
  GROUP BY s.store_id, s.store_name, o.order_compet
 """
+
+# Reports over de-duplicated sales lines -------------------------------------
+
+_PRODUCTS1 = "(SELECT DISTINCT ON (products_id) * FROM clean_products)"
+
+ORDER_TOTALS = CLEAN + """
+SELECT order_id, customer_id, store_id, order_date, COUNT(*) AS lines,
+       CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(amount) AS DOUBLE) AS order_total
+  FROM sales_lines GROUP BY order_id, customer_id, store_id, order_date
+"""
+
+SALES_BY_PRODUCT = CLEAN + f"""
+SELECT l.product_id, p.product_name, CAST(SUM(quantity) AS BIGINT) AS units,
+       COUNT(DISTINCT order_id) AS orders, CAST(SUM(amount) AS DOUBLE) AS revenue
+  FROM sales_lines l LEFT JOIN {_PRODUCTS1} p ON p.products_id = l.product_id
+ GROUP BY l.product_id, p.product_name
+"""
+
+SALES_BY_CATEGORY = CLEAN + f"""
+, pc AS (SELECT p.products_id, c.category_id, c.category_name FROM {_PRODUCTS1} p
+           JOIN clean_categories c ON c.category_id = p.category_id)
+SELECT pc.category_id, pc.category_name, CAST(SUM(quantity) AS BIGINT) AS units,
+       COUNT(DISTINCT order_id) AS orders, CAST(SUM(amount) AS DOUBLE) AS revenue
+  FROM sales_lines l LEFT JOIN pc ON pc.products_id = l.product_id
+ GROUP BY 1, 2
+"""
+
+SALES_BY_BRAND = CLEAN + f"""
+, pb AS (SELECT p.products_id, b.brand_id, b.brand_name FROM {_PRODUCTS1} p
+           JOIN (SELECT DISTINCT ON (brand_id) * FROM clean_brands) b ON b.brand_id = p.brand_id)
+SELECT pb.brand_id, pb.brand_name, CAST(SUM(quantity) AS BIGINT) AS units,
+       COUNT(DISTINCT order_id) AS orders, CAST(SUM(amount) AS DOUBLE) AS revenue
+  FROM sales_lines l LEFT JOIN pb ON pb.products_id = l.product_id
+ GROUP BY 1, 2
+"""
+
+LINE_AMOUNTS = CLEAN + """
+SELECT order_id, item_id, product_id, quantity, list_price, discount,
+       CAST(quantity * list_price - discount AS DOUBLE) AS amount_per_line,
+       CAST(quantity * (list_price - discount) AS DOUBLE) AS amount_per_unit,
+       CAST(quantity * list_price * (1 - discount) AS DOUBLE) AS amount_rate
+  FROM clean_order_items
+"""
+
+SALES_FACT_WIDE = CLEAN + """
+SELECT l.order_id, l.item_id, l.product_id, l.customer_id, l.store_id, l.staff_id, l.order_date,
+       l.order_compet AS month, l.quantity, l.list_price, l.discount,
+       CAST(l.amount AS DOUBLE) AS amount, s.city AS store_city, s.state AS store_state,
+       f.first_name AS seller_name, p.product_name, p.brand_id, b.brand_name, p.category_id,
+       c.category_name
+  FROM sales_lines l
+  LEFT JOIN (SELECT DISTINCT ON (store_id) * FROM raw_stores WHERE store_id IS NOT NULL) s
+         ON s.store_id = l.store_id
+  LEFT JOIN (SELECT DISTINCT ON (staff_id) * FROM raw_staffs WHERE staff_id IS NOT NULL) f
+         ON f.staff_id = l.staff_id
+  LEFT JOIN (SELECT DISTINCT ON (products_id) * FROM raw_products WHERE products_id IS NOT NULL) p
+         ON p.products_id = l.product_id
+  LEFT JOIN (SELECT DISTINCT ON (brand_id) * FROM raw_brands WHERE brand_id IS NOT NULL) b
+         ON b.brand_id = p.brand_id
+  LEFT JOIN (SELECT DISTINCT ON (category_id) * FROM raw_categories WHERE category_id IS NOT NULL) c
+         ON c.category_id = p.category_id
+"""
+
+BASKET_SIZE_BY_MONTH = CLEAN + """
+SELECT order_compet AS month, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS lines,
+       CAST(SUM(quantity) AS BIGINT) AS units,
+       COUNT(*) / COUNT(DISTINCT order_id) AS lines_per_order,
+       SUM(quantity) / COUNT(DISTINCT order_id) AS units_per_order
+  FROM sales_lines GROUP BY 1
+"""
+
+MODEL_YEAR_AGE_SALES = CLEAN + f"""
+SELECT CAST(year(l.order_date) - p.model_year AS INTEGER) AS age_years, COUNT(*) AS lines,
+       CAST(SUM(l.quantity) AS BIGINT) AS units, CAST(SUM(l.amount) AS DOUBLE) AS revenue
+  FROM sales_lines l LEFT JOIN {_PRODUCTS1} p ON p.products_id = l.product_id
+ GROUP BY 1
+"""
+
+DISCOUNT_BY_BRAND_CATEGORY = CLEAN + f"""
+SELECT p.brand_id, p.category_id, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE l.discount > 0) AS discounted,
+       COUNT(*) FILTER (WHERE l.discount > 0) / COUNT(*) AS discounted_share,
+       AVG(CAST(l.discount AS DOUBLE)) AS mean_discount,
+       AVG(l.discount_percentage) AS mean_discount_pct,
+       CAST(SUM(l.amount) AS DOUBLE) AS revenue
+  FROM sales_lines l LEFT JOIN {_PRODUCTS1} p ON p.products_id = l.product_id
+ GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_PER_STORE = CLEAN + """
+SELECT store_id, CAST(rank AS INTEGER) AS rank, product_id, units, revenue FROM (
+  SELECT store_id, product_id, CAST(SUM(quantity) AS BIGINT) AS units,
+         CAST(SUM(amount) AS DOUBLE) AS revenue,
+         row_number() OVER (PARTITION BY store_id ORDER BY SUM(quantity) DESC, product_id) AS rank
+    FROM sales_lines GROUP BY store_id, product_id)
+ WHERE rank <= 5
+"""
+
+REVENUE_BY_STORE_MONTH = CLEAN + """
+SELECT l.store_id, s.store_name, l.order_compet AS month, COUNT(DISTINCT l.order_id) AS orders,
+       CAST(SUM(l.quantity) AS BIGINT) AS units, CAST(SUM(l.amount) AS DOUBLE) AS revenue
+  FROM sales_lines l
+  LEFT JOIN (SELECT DISTINCT ON (store_id) * FROM raw_stores WHERE store_id IS NOT NULL) s
+         ON s.store_id = l.store_id
+ GROUP BY 1, 2, 3
+"""
+
+SALES_BY_CUSTOMER_STATE = CLEAN + """
+SELECT NULLIF(upper(trim(c.state)), '') AS state, COUNT(DISTINCT l.customer_id) AS customers,
+       COUNT(DISTINCT l.order_id) AS orders, CAST(SUM(l.quantity) AS BIGINT) AS units,
+       CAST(SUM(l.amount) AS DOUBLE) AS revenue
+  FROM sales_lines l
+  LEFT JOIN (SELECT DISTINCT ON (customer_id) * FROM raw_customers
+              WHERE customer_id IS NOT NULL) c ON c.customer_id = l.customer_id
+ GROUP BY 1
+"""
+
+SALES_BY_SELLER_YEAR = CLEAN + """
+SELECT l.staff_id, CAST(year(l.order_date) AS INTEGER) AS year, s.first_name, s.active,
+       COUNT(DISTINCT l.order_id) AS orders, COUNT(*) AS lines,
+       CAST(SUM(l.amount) AS DOUBLE) AS revenue
+  FROM sales_lines l LEFT JOIN raw_staffs s ON s.staff_id = l.staff_id
+ WHERE l.staff_id IS NOT NULL
+ GROUP BY 1, 2, 3, 4
+"""
+
+SELLER_RANK_IN_STORE_MONTH = CLEAN + """
+SELECT store_id, month, staff_id, revenue,
+       CAST(rank() OVER (PARTITION BY store_id, month ORDER BY revenue DESC) AS INTEGER) AS rank,
+       COUNT(*) OVER (PARTITION BY store_id, month) AS sellers
+  FROM (SELECT store_id, order_compet AS month, staff_id, CAST(SUM(amount) AS DOUBLE) AS revenue
+          FROM sales_lines WHERE staff_id IS NOT NULL AND order_compet IS NOT NULL
+         GROUP BY 1, 2, 3)
+ WHERE revenue IS NOT NULL
+"""
+
+INACTIVE_SELLER_SALES = CLEAN + """
+SELECT l.store_id,
+       CASE WHEN l.staff_id IS NULL THEN 'none' WHEN s.staff_id IS NULL THEN 'unknown'
+            ELSE 'inactive' END AS reason,
+       COUNT(*) AS lines, COUNT(DISTINCT l.order_id) AS orders,
+       CAST(SUM(l.amount) AS DOUBLE) AS revenue
+  FROM sales_lines l LEFT JOIN raw_staffs s ON s.staff_id = l.staff_id
+ WHERE l.staff_id IS NULL OR s.staff_id IS NULL OR s.active IS NULL OR s.active <> 1
+ GROUP BY 1, 2
+"""
+
+REVENUE_ROLLUP_STATE_STORE = CLEAN + """
+SELECT CASE grouping(s.state, s.city, l.store_id) WHEN 0 THEN 'store' WHEN 1 THEN 'city'
+            WHEN 3 THEN 'state' ELSE 'total' END AS level,
+       s.state, s.city, l.store_id, COUNT(*) AS lines, CAST(SUM(l.amount) AS DOUBLE) AS revenue
+  FROM sales_lines l
+  JOIN (SELECT DISTINCT ON (store_id) * FROM clean_stores) s ON s.store_id = l.store_id
+ GROUP BY ROLLUP (s.state, s.city, l.store_id)
+"""
+
+# Customers ------------------------------------------------------------------
+
+_ORDER_ROLLUP = """
+, ord AS (SELECT order_id, customer_id, store_id, order_date, COUNT(*) AS lines,
+                 SUM(quantity) AS units, SUM(amount) AS order_total
+            FROM sales_lines GROUP BY 1, 2, 3, 4)
+, pp AS (SELECT customer_id, COUNT(*) AS orders, COUNT(order_date) AS dated_orders,
+                MIN(order_date) AS first_order, MAX(order_date) AS last_order,
+                CASE WHEN COUNT(order_date) >= 2 THEN
+                     date_diff('day', MIN(order_date), MAX(order_date)) / (COUNT(order_date) - 1)
+                END AS mean_gap_days,
+                CAST(SUM(order_total) AS DOUBLE) AS spend
+           FROM ord GROUP BY customer_id)
+"""
+
+PURCHASE_PATTERNS = CLEAN + _ORDER_ROLLUP + "SELECT * FROM pp"
+
+RFM_SCORES = CLEAN + _ORDER_ROLLUP + """
+, base AS (SELECT customer_id,
+                  CAST(date_diff('day', last_order, (SELECT MAX(order_date) FROM sales_lines))
+                       AS INTEGER) AS recency_days,
+                  orders AS frequency, spend AS monetary FROM pp)
+, n AS (SELECT COUNT(recency_days) AS nr, COUNT(frequency) AS nf, COUNT(monetary) AS nm FROM base)
+SELECT b.customer_id, b.recency_days, b.frequency, b.monetary,
+       CASE WHEN b.recency_days IS NOT NULL THEN
+       CAST(1 + floor(5 * (SELECT COUNT(*) FROM base x WHERE x.recency_days < b.recency_days)
+                      / n.nr) AS INTEGER) END AS r_score,
+       CAST(1 + floor(5 * (SELECT COUNT(*) FROM base x WHERE x.frequency > b.frequency)
+                      / n.nf) AS INTEGER) AS f_score,
+       CASE WHEN b.monetary IS NOT NULL THEN
+       CAST(1 + floor(5 * (SELECT COUNT(*) FROM base x WHERE x.monetary > b.monetary)
+                      / n.nm) AS INTEGER) END AS m_score
+  FROM base b, n
+"""
+
+COHORT_RETENTION = CLEAN + _ORDER_ROLLUP + """
+, cm AS (SELECT DISTINCT customer_id, year(order_date) * 12 + month(order_date) - 1 AS m
+           FROM ord WHERE order_date IS NOT NULL AND customer_id IS NOT NULL)
+, f AS (SELECT customer_id, MIN(m) AS c FROM cm GROUP BY 1)
+, per AS (SELECT f.c, cm.m - f.c AS months_since, COUNT(*) AS customers
+            FROM cm JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT printf('%04d/%02d', p.c // 12, p.c % 12 + 1) AS cohort,
+       CAST(p.months_since AS INTEGER) AS months_since, p.customers, z.customers AS cohort_size,
+       p.customers / z.customers AS retention
+  FROM per p JOIN per z ON z.c = p.c AND z.months_since = 0
+"""
+
+CUSTOMER_ORDER_SESSIONS = CLEAN + """
+, d AS (SELECT customer_id, order_date, COUNT(DISTINCT order_id) AS orders, SUM(amount) AS spend
+          FROM sales_lines WHERE order_date IS NOT NULL AND customer_id IS NOT NULL
+         GROUP BY 1, 2)
+, s AS (SELECT *, CASE WHEN lag(order_date) OVER w IS NULL
+                         OR date_diff('day', lag(order_date) OVER w, order_date) > 30
+                       THEN 1 ELSE 0 END AS st
+          FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY order_date))
+, e AS (SELECT *, SUM(st) OVER (PARTITION BY customer_id ORDER BY order_date
+                                ROWS UNBOUNDED PRECEDING) AS episode FROM s)
+SELECT customer_id, CAST(episode AS INTEGER) AS episode, MIN(order_date) AS first_date,
+       MAX(order_date) AS last_date, CAST(SUM(orders) AS BIGINT) AS orders,
+       CAST(SUM(spend) AS DOUBLE) AS spend
+  FROM e GROUP BY 1, 2
+"""
+
+FIRST_PURCHASE_CATEGORY = CLEAN + _ORDER_ROLLUP + f"""
+, fo AS (SELECT customer_id, order_id AS first_order_id, order_date AS first_order_date
+           FROM ord WHERE order_date IS NOT NULL AND customer_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY order_date, order_id) = 1)
+SELECT fo.customer_id, p.category_id, fo.first_order_id, fo.first_order_date,
+       CAST(SUM(l.quantity) AS BIGINT) AS units
+  FROM fo JOIN sales_lines l ON l.order_id = fo.first_order_id
+  LEFT JOIN {_PRODUCTS1} p ON p.products_id = l.product_id
+ GROUP BY 1, 2, 3, 4
+"""
+
+TOP_CUSTOMERS_BY_SPEND = CLEAN + _ORDER_ROLLUP + """
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, customer_id) AS INTEGER) AS rank,
+       pp.customer_id, c.first_name, c.last_name, pp.orders, pp.spend
+  FROM pp LEFT JOIN (SELECT DISTINCT ON (customer_id) * FROM raw_customers
+                      WHERE customer_id IS NOT NULL) c USING (customer_id)
+ WHERE pp.spend IS NOT NULL
+ QUALIFY rank <= 100
+"""
+
+CUSTOMER_DUPLICATES = CLEAN + """
+, k AS (SELECT customer_id, NULLIF(lower(trim(email)), '') AS email_key
+          FROM (SELECT DISTINCT ON (customer_id) * FROM raw_customers
+                 WHERE customer_id IS NOT NULL))
+, g AS (SELECT email_key, COUNT(*) AS group_size, MIN(customer_id) AS keeper_id
+          FROM k WHERE email_key IS NOT NULL GROUP BY 1 HAVING COUNT(*) >= 2)
+SELECT g.email_key, k.customer_id, g.group_size, g.keeper_id FROM k JOIN g USING (email_key)
+"""
+
+# Orders ---------------------------------------------------------------------
+
+_CURRENT_VERSIONS = """
+, cv AS (SELECT * FROM parsed_orders WHERE order_id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC) = 1)
+"""
+
+MERGE_ORDERS_UPSERT = CLEAN + _CURRENT_VERSIONS + "SELECT * FROM cv"
+
+ORDER_STATUS_PIVOT_BY_MONTH = CLEAN + _CURRENT_VERSIONS + """
+SELECT order_compet AS month,
+       COUNT(*) FILTER (WHERE order_status = 1) AS pending,
+       COUNT(*) FILTER (WHERE order_status = 2) AS processing,
+       COUNT(*) FILTER (WHERE order_status = 3) AS rejected,
+       COUNT(*) FILTER (WHERE order_status = 4) AS completed,
+       COUNT(*) FILTER (WHERE order_status IS NULL OR order_status NOT IN (1, 2, 3, 4)) AS other
+  FROM cv GROUP BY 1
+"""
+
+OPEN_ORDER_BACKLOG = CLEAN + _CURRENT_VERSIONS + """
+SELECT store_id, COUNT(*) AS open_orders, COUNT(*) FILTER (WHERE order_status = 1) AS pending,
+       COUNT(*) FILTER (WHERE order_status = 2) AS processing,
+       MIN(order_date) AS oldest_order_date
+  FROM cv WHERE order_status IN (1, 2) AND shipped_date IS NULL GROUP BY 1
+"""
+
+LATE_SHIPMENTS = CLEAN + """
+SELECT store_id, order_compet AS month, COUNT(*) AS shipped,
+       COUNT(*) FILTER (WHERE shipped_date > required_date) AS late,
+       COUNT(*) FILTER (WHERE shipped_date > required_date) / COUNT(*) AS late_share,
+       AVG(date_diff('day', required_date, shipped_date))
+           FILTER (WHERE shipped_date > required_date) AS mean_days_late
+  FROM current_orders WHERE required_date IS NOT NULL GROUP BY 1, 2
+"""
+
+DELIVERY_SPAN_BY_STORE_MONTH = CLEAN + """
+SELECT store_id, order_compet AS month, COUNT(*) AS orders, COUNT(delivery_span) AS dated,
+       AVG(delivery_span) AS mean_span, MIN(delivery_span) AS min_span,
+       MAX(delivery_span) AS max_span, COUNT(*) FILTER (WHERE delivery_span < 0) AS negative
+  FROM current_orders GROUP BY 1, 2
+"""
+
+# Stock ----------------------------------------------------------------------
+
+_ON_HAND = """
+, oh AS (SELECT store_id, product_id, MIN(quantity) AS on_hand,
+                COUNT(DISTINCT quantity) AS nq FROM clean_stocks GROUP BY 1, 2)
+, sold AS (SELECT store_id, product_id, SUM(quantity) AS units_sold FROM sales_lines GROUP BY 1, 2)
+"""
+
+STOCK_BY_STORE = CLEAN + _ON_HAND + f"""
+SELECT oh.store_id, COUNT(*) AS products, CAST(SUM(on_hand) AS BIGINT) AS units,
+       COUNT(*) FILTER (WHERE on_hand < 0) AS negative_pairs,
+       CAST(SUM(on_hand * p.list_price) AS DOUBLE) AS stock_value
+  FROM oh LEFT JOIN {_PRODUCTS1} p ON p.products_id = oh.product_id GROUP BY 1
+"""
+
+SELL_THROUGH_BY_STORE_PRODUCT = CLEAN + _ON_HAND + """
+SELECT COALESCE(oh.store_id, sold.store_id) AS store_id,
+       COALESCE(oh.product_id, sold.product_id) AS product_id, oh.on_hand,
+       CAST(COALESCE(sold.units_sold, 0) AS BIGINT) AS units_sold,
+       CASE WHEN COALESCE(sold.units_sold, 0) + oh.on_hand > 0
+            THEN COALESCE(sold.units_sold, 0) / (COALESCE(sold.units_sold, 0) + oh.on_hand) END
+            AS sell_through
+  FROM oh FULL JOIN sold ON oh.store_id = sold.store_id AND oh.product_id = sold.product_id
+"""
+
+STOCK_SHORTFALL = CLEAN + _ON_HAND + """
+SELECT COALESCE(oh.store_id, sold.store_id) AS store_id,
+       COALESCE(oh.product_id, sold.product_id) AS product_id, oh.on_hand,
+       CAST(COALESCE(sold.units_sold, 0) AS BIGINT) AS units_sold,
+       COALESCE(oh.nq > 1, false) AS conflicting
+  FROM oh FULL JOIN sold ON oh.store_id = sold.store_id AND oh.product_id = sold.product_id
+ WHERE (oh.store_id IS NOT NULL AND oh.on_hand <= 0)
+    OR (oh.store_id IS NULL AND sold.units_sold > 0)
+"""
+
+# Time series ----------------------------------------------------------------
+
+_STORE_MONTHS = """
+, sm AS (SELECT l.store_id, l.order_compet AS month, COUNT(*) AS lines,
+                CAST(SUM(l.amount) AS DOUBLE) AS revenue,
+                CAST(substr(l.order_compet, 1, 4) AS INTEGER) * 12
+                  + CAST(substr(l.order_compet, 6, 2) AS INTEGER) - 1 AS m
+           FROM sales_lines l GROUP BY 1, 2)
+"""
+
+STORE_MONTH_CALENDAR = CLEAN + _STORE_MONTHS + """
+, months AS (SELECT range AS m FROM range((SELECT MIN(m) FROM sm), (SELECT MAX(m) FROM sm) + 1))
+, st AS (SELECT DISTINCT store_id FROM clean_stores)
+SELECT st.store_id, printf('%04d/%02d', months.m // 12, months.m % 12 + 1) AS month,
+       COALESCE(sm.lines, 0) AS lines,
+       CASE WHEN sm.lines IS NULL THEN 0.0 ELSE sm.revenue END AS revenue
+  FROM st CROSS JOIN months
+  LEFT JOIN sm ON sm.store_id = st.store_id AND sm.m = months.m
+"""
+
+STORE_REVENUE_MOM_GROWTH = CLEAN + _STORE_MONTHS + """
+SELECT a.store_id, a.month, a.revenue, b.revenue AS prev_revenue,
+       CASE WHEN b.revenue <> 0 THEN a.revenue / b.revenue - 1 END AS growth
+  FROM sm a LEFT JOIN sm b ON b.store_id = a.store_id AND b.m = a.m - 1
+ WHERE a.month IS NOT NULL
+"""
+
+CATEGORY_YOY_GROWTH = CLEAN + f"""
+, pc AS (SELECT p.products_id, c.category_id FROM {_PRODUCTS1} p
+           JOIN clean_categories c ON c.category_id = p.category_id)
+, cy AS (SELECT pc.category_id, CAST(year(l.order_date) AS INTEGER) AS year,
+                CAST(SUM(l.amount) AS DOUBLE) AS revenue
+           FROM sales_lines l LEFT JOIN pc ON pc.products_id = l.product_id
+          WHERE l.order_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.category_id, a.year, a.revenue, b.revenue AS prev_revenue,
+       CASE WHEN b.revenue <> 0 THEN a.revenue / b.revenue - 1 END AS growth
+  FROM cy a LEFT JOIN cy b
+    ON b.category_id IS NOT DISTINCT FROM a.category_id AND b.year = a.year - 1
+"""
+
+_STORE_DAYS = """
+, sd AS (SELECT store_id, order_date, COUNT(*) AS lines, SUM(amount) AS revenue
+           FROM sales_lines WHERE order_date IS NOT NULL GROUP BY 1, 2)
+"""
+
+STORE_RUNNING_REVENUE = CLEAN + _STORE_DAYS + """
+SELECT store_id, order_date, CAST(revenue AS DOUBLE) AS day_revenue,
+       CAST(SUM(revenue) OVER (PARTITION BY store_id ORDER BY order_date
+                               ROWS UNBOUNDED PRECEDING) AS DOUBLE) AS running_revenue
+  FROM sd
+"""
+
+ROLLING_28D_STORE_REVENUE = CLEAN + _STORE_DAYS + """
+SELECT a.store_id, a.order_date, CAST(SUM(b.lines) AS BIGINT) AS lines_28d,
+       CAST(SUM(b.revenue) AS DOUBLE) AS revenue_28d
+  FROM sd a JOIN sd b ON b.store_id = a.store_id
+   AND b.order_date BETWEEN a.order_date - INTERVAL 27 DAY AND a.order_date
+ GROUP BY 1, 2
+"""
+
+# Quality --------------------------------------------------------------------
+
+CATALOG_PRICE_MISMATCH = CLEAN + f"""
+SELECT i.order_id, i.item_id, i.product_id, i.quantity, i.discount, i.landed_at,
+       i.list_price AS line_price, p.list_price AS catalog_price,
+       CAST(i.list_price - p.list_price AS DOUBLE) AS difference,
+       CASE WHEN p.list_price <> 0 THEN CAST(i.list_price - p.list_price AS DOUBLE)
+                                        / CAST(p.list_price AS DOUBLE) END AS relative
+  FROM (SELECT DISTINCT * FROM clean_order_items) i
+  JOIN {_PRODUCTS1} p ON p.products_id = i.product_id
+ WHERE i.list_price <> p.list_price
+"""
+
+DISCOUNT_OUTLIERS = CLEAN + """
+, l AS (SELECT DISTINCT * FROM clean_order_items WHERE discount IS NOT NULL)
+, s AS (SELECT product_id, AVG(CAST(discount AS DOUBLE)) AS product_mean,
+               stddev_pop(CAST(discount AS DOUBLE)) AS product_stddev FROM l GROUP BY 1)
+SELECT l.order_id, l.item_id, l.product_id, l.discount, l.landed_at, s.product_mean,
+       s.product_stddev, (CAST(l.discount AS DOUBLE) - s.product_mean) / s.product_stddev AS z
+  FROM l JOIN s USING (product_id)
+ WHERE s.product_stddev > 0
+   AND abs(CAST(l.discount AS DOUBLE) - s.product_mean) > 3 * s.product_stddev
+"""
+
+ORPHAN_KEYS = """
+WITH links AS (
+  SELECT 'products.brand_id->brands.brand_id' AS link, c.brand_id AS v,
+         c.brand_id IN (SELECT brand_id FROM brands WHERE brand_id IS NOT NULL) AS found
+    FROM products c
+  UNION ALL SELECT 'products.category_id->categories.category_id', c.category_id,
+         c.category_id IN (SELECT category_id FROM categories) FROM products c
+  UNION ALL SELECT 'staffs.store_id->stores.store_id', c.store_id,
+         c.store_id IN (SELECT store_id FROM stores) FROM staffs c
+  UNION ALL SELECT 'staffs.manager_id->staffs.staff_id', c.manager_id,
+         c.manager_id IN (SELECT staff_id FROM staffs) FROM staffs c
+  UNION ALL SELECT 'store_orders.customer_id->customers.customer_id', c.customer_id,
+         c.customer_id IN (SELECT customer_id FROM customers) FROM store_orders c
+  UNION ALL SELECT 'store_orders.store_id->stores.store_id', c.store_id,
+         c.store_id IN (SELECT store_id FROM stores) FROM store_orders c
+  UNION ALL SELECT 'store_orders.staff_id->staffs.staff_id', c.staff_id,
+         c.staff_id IN (SELECT staff_id FROM staffs) FROM store_orders c
+  UNION ALL SELECT 'order_items.order_id->store_orders.order_id', c.order_id,
+         c.order_id IN (SELECT order_id FROM store_orders) FROM order_items c
+  UNION ALL SELECT 'order_items.product_id->products.product_id', c.product_id,
+         c.product_id IN (SELECT product_id FROM products) FROM order_items c
+  UNION ALL SELECT 'stocks.store_id->stores.store_id', c.store_id,
+         c.store_id IN (SELECT store_id FROM stores) FROM stocks c
+  UNION ALL SELECT 'stocks.product_id->products.product_id', c.product_id,
+         c.product_id IN (SELECT product_id FROM products) FROM stocks c)
+SELECT link, COUNT(*) FILTER (WHERE v IS NOT NULL AND NOT found) AS orphan_rows,
+       COUNT(DISTINCT v) FILTER (WHERE v IS NOT NULL AND NOT found) AS orphan_values,
+       COUNT(*) FILTER (WHERE v IS NULL) AS null_refs
+  FROM links GROUP BY link
+"""
+
+
+def _dup(table: str, keys: str) -> str:
+    nn = " AND ".join(f"{k} IS NOT NULL" for k in keys.split(","))
+    anynull = " OR ".join(f"{k} IS NULL" for k in keys.split(","))
+    return f"""
+SELECT '{table}' AS table_name, '{keys}' AS key_columns,
+       (SELECT COUNT(*) FROM (SELECT {keys} FROM {table} WHERE {nn} GROUP BY {keys}
+                              HAVING COUNT(*) > 1)) AS repeated_keys,
+       (SELECT COALESCE(SUM(n), 0) FROM (SELECT COUNT(*) AS n FROM {table} WHERE {nn}
+                              GROUP BY {keys} HAVING COUNT(*) > 1)) AS rows_in_repeats,
+       (SELECT COUNT(*) FROM {table}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table}))
+           AS exact_repeats,
+       (SELECT COUNT(*) FROM {table} WHERE {anynull}) AS null_keys"""
+
+
+DUPLICATE_KEYS = " UNION ALL ".join(_dup(t, k) for t, k in [
+    ("brands", "brand_id"), ("categories", "category_id"), ("customers", "customer_id"),
+    ("store_orders", "order_id"), ("order_items", "order_id,item_id"),
+    ("products", "product_id"), ("staffs", "staff_id"), ("stocks", "store_id,product_id"),
+    ("stores", "store_id")])
