@@ -9,11 +9,13 @@ what they stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise.operators import (
     approx,
     cleaning,
     customers,
+    dedupe,
     marts,
     orders,
     quality,
@@ -21,8 +23,10 @@ from spokewise.operators import (
     stock,
     timeseries,
 )
+from spokewise.plans import refresh
 from spokewise.plans.inputs import Inputs
 from spokewise.plans.lake import Lake
+from spokewise.sources import ingest, merge
 from spokewise.sources.storage import publish, read_table, write_table
 
 LANDED_TABLES = ("brands", "categories", "customers", "store_orders", "order_items", "products",
@@ -433,3 +437,68 @@ def approx_order_value_quantiles(spark: SparkSession, landing_dir: str) -> DataF
 def approx_top_products(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Products on at least 1% of sales lines."""
     return approx.approx_top_products(_lines(spark, landing_dir)[1])
+
+
+# Bronze, silver upserts and the daily refresh -------------------------------
+
+def _landed_as_is(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{landing_dir.rstrip('/')}/{table}.parquet")
+
+
+def bronze_ingest_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Append newly landed order rows to the bronze orders table; return the table."""
+    lake = Lake.for_run(spark, "bronze-orders")
+    target = lake.bronze("store_orders")
+    ingest.ingest_increment(_landed_as_is(spark, landing_dir, "store_orders"), target)
+    return read_table(spark, target)
+
+
+def bronze_ingest_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Append newly landed order lines to the bronze lines table; return the table."""
+    lake = Lake.for_run(spark, "bronze-order-items")
+    target = lake.bronze("order_items")
+    ingest.ingest_increment(_landed_as_is(spark, landing_dir, "order_items"), target)
+    return read_table(spark, target)
+
+
+DIMENSIONS = ("brands", "categories", "customers", "products", "staffs", "stocks", "stores")
+
+
+def bronze_copy_dimensions(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Replace the bronze copy of each of the seven smaller tables; rows per copy."""
+    lake = Lake.for_run(spark, "bronze-dimensions")
+    counts = [(t, ingest.copy_whole(_landed_as_is(spark, landing_dir, t), lake.bronze(t)))
+              for t in DIMENSIONS]
+    return spark.createDataFrame(counts, "table_name string, rows long")
+
+
+def merge_orders_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Upsert the landed orders into the silver table of current order versions."""
+    lake = Lake.for_run(spark, "merge-orders")
+    target = lake.silver("orders_current")
+    parsed = cleaning.converted(Inputs(spark, landing_dir).raw("store_orders"),
+                                cleaning.orders_spec())
+    merge.merge_latest(target, parsed, key="order_id", fmt=lake.fmt)
+    return read_table(spark, target, lake.fmt)
+
+
+def partitioned_orders_write(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Clean orders stored partitioned by order year and month, read back."""
+    lake = Lake.for_run(spark, "orders-by-month")
+    path = lake.silver("orders_by_month")
+    clean = Inputs(spark, landing_dir).clean("store_orders")
+    out = clean.withColumns({"order_year": F.year("order_date"),
+                             "order_month": F.month("order_date")})
+    write_table(out, path, fmt="parquet", partition_by=("order_year", "order_month"),
+                merge_schema=False)
+    return read_table(spark, path, "parquet", schema=out.schema)
+
+
+def dedupe_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Order lines landed more than once, collapsed; reused line numbers flagged."""
+    return dedupe.dedupe_order_items(_landed_as_is(spark, landing_dir, "order_items"))
+
+
+def daily_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rebuild the nine clean tables, then the four marts; rows stored per step."""
+    return refresh.daily_refresh(spark, landing_dir, Lake.for_run(spark, "daily-refresh"))
