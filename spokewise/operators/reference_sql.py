@@ -604,3 +604,117 @@ DUPLICATE_KEYS = " UNION ALL ".join(_dup(t, k) for t, k in [
     ("store_orders", "order_id"), ("order_items", "order_id,item_id"),
     ("products", "product_id"), ("staffs", "staff_id"), ("stocks", "store_id,product_id"),
     ("stores", "store_id")])
+
+# Bronze, upserts and streams ------------------------------------------------
+
+BRONZE_INGEST_ORDERS = "SELECT * FROM store_orders"
+BRONZE_INGEST_ORDER_ITEMS = "SELECT * FROM order_items"
+BRONZE_COPY_DIMENSIONS = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}"
+    for t in ("brands", "categories", "customers", "products", "staffs", "stocks", "stores"))
+
+PARTITIONED_ORDERS_WRITE = CLEAN + """
+SELECT *, CAST(year(order_date) AS INTEGER) AS order_year,
+       CAST(month(order_date) AS INTEGER) AS order_month FROM clean_orders
+"""
+
+DEDUPE_ORDER_ITEMS = """
+SELECT order_id, item_id, product_id, quantity, list_price, discount,
+       MIN(landed_at) AS landed_at, COUNT(*) AS copies,
+       COUNT(*) OVER (PARTITION BY order_id, item_id) > 1 AS reused
+  FROM order_items GROUP BY order_id, item_id, product_id, quantity, list_price, discount
+"""
+
+ORDERS_STREAM_INGEST = CLEAN_ORDERS
+STREAM_ORDER_DEDUP = "SELECT DISTINCT * FROM store_orders"
+
+STREAM_DAILY_ORDERS_BY_STORE = f"""
+WITH o AS (SELECT DISTINCT order_id, landed_at, store_id, {_d("order_date")} AS order_date
+             FROM store_orders),
+f AS (SELECT *, CAST(landed_at AS DATE) < order_date + 8 AS on_time FROM o
+       WHERE order_date IS NOT NULL AND store_id IS NOT NULL)
+SELECT store_id, order_date, COUNT(DISTINCT order_id) FILTER (WHERE on_time) AS orders,
+       COUNT(*) FILTER (WHERE NOT on_time) AS late_rows
+  FROM f GROUP BY 1, 2
+"""
+
+STREAM_DAILY_STORE_REVENUE = CLEAN + """
+SELECT o.store_id, CAST(i.landed_at AS DATE) AS landing_day, COUNT(*) AS lines,
+       CAST(SUM(i.quantity) AS BIGINT) AS units,
+       CAST(SUM(i.quantity * (i.list_price - i.discount)) AS DOUBLE) AS revenue
+  FROM (SELECT DISTINCT * FROM clean_order_items) i JOIN current_orders o USING (order_id)
+ GROUP BY 1, 2
+"""
+
+STREAM_CUSTOMER_RUNNING_SPEND = CLEAN + """
+SELECT o.customer_id, COUNT(*) AS lines, CAST(SUM(i.quantity) AS BIGINT) AS units,
+       CAST(SUM(i.quantity * (i.list_price - i.discount)) AS DOUBLE) AS spend,
+       MAX(i.landed_at) AS last_landed_at
+  FROM (SELECT DISTINCT * FROM clean_order_items) i JOIN current_orders o USING (order_id)
+ GROUP BY 1
+"""
+
+LANDING_LATENESS_BY_DAY = f"""
+WITH o AS (SELECT CAST(landed_at AS DATE) AS landing_day, {_d("order_date")} AS od
+             FROM store_orders)
+SELECT landing_day, COUNT(*) AS rows, COUNT(*) FILTER (WHERE od IS NULL) AS bad_dates,
+       COUNT(*) FILTER (WHERE date_diff('day', od, landing_day) > 2) AS late_rows,
+       CAST(MAX(date_diff('day', od, landing_day)) AS INTEGER) AS max_lateness_days
+  FROM o GROUP BY 1
+"""
+
+# Audits ---------------------------------------------------------------------
+
+_RULES = {
+    "brands": ("raw_brands", ["brand_id", "brand_name"], []),
+    "categories": ("raw_categories", ["category_id", "category_name"], []),
+    "customers": ("raw_customers",
+                  ["customer_id", "first_name", "email", "city", "state", "zip_code"], []),
+    "store_orders": ("raw_orders", ["order_id", "customer_id", "shipped_date", "store_id"], []),
+    "order_items": ("raw_items", ["order_id", "item_id", "product_id", "quantity", "list_price"],
+                    [("quantity not positive", "quantity", "quantity > 0"),
+                     ("list_price not positive", "list_price", "list_price > 0")]),
+    "products": ("raw_products", ["products_id", "product_name", "list_price"],
+                 [("list_price negative", "list_price", "list_price >= 0")]),
+    "staffs": ("raw_staffs", ["staff_id", "first_name", "active", "store_id"],
+               [("active not 1", "active", "active = 1")]),
+    "stocks": ("stocks", ["store_id", "product_id", "quantity"], []),
+    "stores": ("raw_stores", ["store_id", "store_name", "city", "state"], []),
+}
+
+
+def _rejects(table: str) -> str:
+    src, required, rules = _RULES[table]
+    parts = [f"SELECT '{table}' AS table_name, 'input' AS rule, COUNT(*) AS rejected FROM {src}"]
+    keep = [f"{c} IS NOT NULL" for c in required] + [r[2] for r in rules]
+    for c in required:
+        parts.append(f"SELECT '{table}', '{c} null', COUNT(*) FILTER (WHERE {c} IS NULL) FROM {src}")
+    for name, col, cond in rules:
+        parts.append(f"SELECT '{table}', '{name}', "
+                     f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND NOT ({cond})) FROM {src}")
+    parts.append(f"SELECT '{table}', 'kept', COUNT(*) FILTER (WHERE {' AND '.join(keep)}) FROM {src}")
+    return " UNION ALL ".join(parts)
+
+
+REJECTS_BY_RULE = CLEAN + " UNION ALL ".join(_rejects(t) for t in _RULES)
+
+_SPACE = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_SPACE}+|{_SPACE}+$', '', 'g')"
+
+
+def _squeeze(c: str) -> str:
+    return f"NULLIF(regexp_replace({_strip(c)}, '{_SPACE}+', ' ', 'g'), '')"
+
+
+CONTACT_NORMALIZATION = f"""
+SELECT customer_id, {_squeeze("first_name")} AS first_name, {_squeeze("last_name")} AS last_name,
+       {_squeeze("city")} AS city, NULLIF(upper({_strip("state")}), '') AS state,
+       NULLIF(lower({_strip("email")}), '') AS email,
+       NULLIF(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone_digits,
+       CASE WHEN regexp_full_match(substr(zip_code, 1, 5), '[0-9]{{5}}')
+            THEN substr(zip_code, 1, 5) END AS zip5
+  FROM (SELECT DISTINCT ON (customer_id) * FROM customers WHERE customer_id IS NOT NULL)
+"""

@@ -28,6 +28,8 @@ from spokewise.plans.inputs import Inputs
 from spokewise.plans.lake import Lake
 from spokewise.sources import ingest, merge
 from spokewise.sources.storage import publish, read_table, write_table
+from spokewise.streaming import jobs as streams
+from spokewise.streaming.jobs import StreamPaths
 
 LANDED_TABLES = ("brands", "categories", "customers", "store_orders", "order_items", "products",
                  "staffs", "stocks", "stores")
@@ -502,3 +504,49 @@ def dedupe_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rebuild the nine clean tables, then the four marts; rows stored per step."""
     return refresh.daily_refresh(spark, landing_dir, Lake.for_run(spark, "daily-refresh"))
+
+
+# Streams over the landing folder --------------------------------------------
+
+def _stream_paths(spark: SparkSession, name: str) -> StreamPaths:
+    return StreamPaths.under(Lake.for_run(spark, name).root, name)
+
+
+def orders_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stream landed order files through the cleaning rules into the silver table."""
+    return streams.orders_stream_ingest(spark, landing_dir, _stream_paths(spark, "orders-stream"),
+                                        glob="store_orders.parquet")
+
+
+def stream_order_dedup(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Stream the order feed, emitting each landing once."""
+    return streams.stream_order_dedup(spark, landing_dir, _stream_paths(spark, "order-dedup"),
+                                      glob="store_orders.parquet")
+
+
+def stream_daily_orders_by_store(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Streaming on-time order counts and late rows per store and order day."""
+    return streams.stream_daily_orders_by_store(
+        spark, landing_dir, _stream_paths(spark, "daily-orders"), glob="store_orders.parquet")
+
+
+def stream_daily_store_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Streaming revenue per store and landing day from arriving order lines."""
+    current = Inputs(spark, landing_dir).current_orders
+    return streams.stream_daily_store_revenue(
+        spark, landing_dir, current, _stream_paths(spark, "daily-revenue"),
+        glob="order_items.parquet")
+
+
+def stream_customer_running_spend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Streaming running spend per customer from arriving order lines."""
+    current = Inputs(spark, landing_dir).current_orders
+    return streams.stream_customer_running_spend(
+        spark, landing_dir, current, _stream_paths(spark, "running-spend"),
+        glob="order_items.parquet")
+
+
+def landing_lateness_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Streaming monitor of rows, late rows and bad order dates per landing day."""
+    return streams.landing_lateness_by_day(spark, landing_dir, _stream_paths(spark, "lateness"),
+                                           glob="store_orders.parquet")

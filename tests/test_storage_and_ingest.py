@@ -125,3 +125,14 @@ def test_daily_refresh_stops_at_first_failure(spark, tmp_path):
         Refresh(spark, str(tmp_path / "missing"), lake).run()
     assert err.value.step == "clean_brands"
     assert err.value.done == []
+
+
+@pytest.mark.parametrize("name", ["merge_orders_upsert", "partitioned_orders_write",
+                                  "dedupe_order_items", "bronze_ingest_orders",
+                                  "bronze_copy_dimensions", "rejects_by_rule",
+                                  "contact_normalization"])
+def test_matches_reference_sql(spark, lake_root, name):
+    from spokewise.operators import reference_sql as R
+    from tests.helpers import assert_same_rows, duck
+    d = data_dir("odd")
+    assert_same_rows(getattr(jobs, name)(spark, d), duck(d), getattr(R, name.upper()))
