@@ -718,3 +718,25 @@ SELECT customer_id, {_squeeze("first_name")} AS first_name, {_squeeze("last_name
             THEN substr(zip_code, 1, 5) END AS zip5
   FROM (SELECT DISTINCT ON (customer_id) * FROM customers WHERE customer_id IS NOT NULL)
 """
+
+# Baskets --------------------------------------------------------------------
+
+_BASKETS = """
+, bk AS (SELECT DISTINCT order_id, product_id FROM sales_lines)
+, pairs AS (SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS orders
+              FROM bk x JOIN bk y ON x.order_id = y.order_id AND x.product_id < y.product_id
+             GROUP BY 1, 2)
+"""
+
+PRODUCT_PAIR_COUNTS = CLEAN + _BASKETS + "SELECT * FROM pairs WHERE orders >= 20"
+
+ASSOCIATION_RULES = CLEAN + _BASKETS + """
+, n AS (SELECT COUNT(DISTINCT order_id) AS n FROM bk)
+, cnt AS (SELECT product_id, COUNT(*) AS c FROM bk GROUP BY 1)
+, both_ways AS (SELECT product_a AS a, product_b AS b, orders FROM pairs WHERE orders >= 20
+                UNION ALL SELECT product_b, product_a, orders FROM pairs WHERE orders >= 20)
+SELECT w.a AS antecedent, w.b AS consequent, w.orders AS pair_orders, w.orders / n.n AS support,
+       w.orders / ca.c AS confidence, (w.orders / ca.c) / (cb.c / n.n) AS lift
+  FROM both_ways w, n, cnt ca, cnt cb
+ WHERE ca.product_id = w.a AND cb.product_id = w.b AND w.orders / ca.c >= 0.1
+"""

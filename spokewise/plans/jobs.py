@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.text import email_key, phone_digits
 from spokewise.operators import (
     approx,
+    baskets,
     cleaning,
     customers,
     dedupe,
+    graphs,
     marts,
     orders,
     quality,
@@ -550,3 +553,51 @@ def landing_lateness_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Streaming monitor of rows, late rows and bad order dates per landing day."""
     return streams.landing_lateness_by_day(spark, landing_dir, _stream_paths(spark, "lateness"),
                                            glob="store_orders.parquet")
+
+
+# Graphs and baskets -----------------------------------------------------------
+
+def staff_hierarchy(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Management chain of every staff member, with broken and circular chains flagged."""
+    return graphs.management_chains(Inputs(spark, landing_dir).raw("staffs"))
+
+
+def manager_team_sales(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Revenue of each manager's whole team."""
+    src, lines = _lines(spark, landing_dir)
+    staff = src.raw("staffs")
+    return graphs.manager_team_sales(staff, lines, graphs.management_chains(staff))
+
+
+def customer_identity_components(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Customer ids linked through shared e-mail or phone, transitively."""
+    c = Inputs(spark, landing_dir).raw("customers").filter(F.col("customer_id").isNotNull())
+    c = c.dropDuplicates(["customer_id"]).select(
+        "customer_id", email_key("email").alias("_email"), phone_digits("phone", 7).alias("_phone"))
+    edges = graphs.star_edges(c, "customer_id", "_email").unionByName(
+        graphs.star_edges(c, "customer_id", "_phone"))
+    comp = graphs.connected_components(edges).withColumnRenamed("node", "customer_id")
+    out = c.select("customer_id").join(comp, "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("component_id"))
+    sizes = out.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return out.join(sizes, "component_id").select("customer_id", "component_id", "component_size")
+
+
+def product_pair_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Product pairs bought together in at least 20 orders."""
+    return baskets.product_pair_counts(_lines(spark, landing_dir)[1])
+
+
+def association_rules(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Product association rules with support, confidence and lift."""
+    return baskets.association_rules(_lines(spark, landing_dir)[1])
+
+
+def frequent_itemsets(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Product sets in at least 0.2% of orders."""
+    return baskets.frequent_itemsets(_lines(spark, landing_dir)[1])
+
+
+def product_copurchase_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rank of each product in the co-purchase network."""
+    return baskets.product_copurchase_rank(_lines(spark, landing_dir)[1])
