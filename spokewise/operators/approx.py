@@ -1,6 +1,6 @@
 """Approximate aggregates and sampling.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles)
+Sketches (HyperLogLog for distinct counts, Greenwald-Khanna for quantiles)
 are built per partition and merged, so they stay bounded and skew-proof.
 """
 
@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from spokewise.operators.reports import order_totals
 
 
-def approx_distinct_customers_by_store_month(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per store and month (relative sd ``rsd``)."""
+def approx_distinct_customers_by_store_month(lines: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct buying customers per store and month.
+
+    A DataSketches HLL sketch with 2^``lg_k`` registers: it keeps exact hashed
+    coupons while a group is small and about 0.8% relative error once large
+    (lg_k = 14), so every estimate stays well within 5%.
+    """
     return lines.groupBy("store_id", F.col("order_compet").alias("month")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_k))
+        .cast("double").alias("customers_approx"))
 
 
 def approx_order_value_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -20,6 +20,7 @@ from spokewise.operators import (
     dedupe,
     graphs,
     marts,
+    models,
     orders,
     quality,
     reports,
@@ -601,3 +602,28 @@ def frequent_itemsets(spark: SparkSession, landing_dir: str) -> DataFrame:
 def product_copurchase_rank(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Rank of each product in the co-purchase network."""
     return baskets.product_copurchase_rank(_lines(spark, landing_dir)[1])
+
+
+# Models -----------------------------------------------------------------------
+
+def customer_segments(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Five behaviour segments by recency, frequency and spend."""
+    return models.customer_segments(_lines(spark, landing_dir)[1])
+
+
+def monthly_demand_forecast(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Units forecast per store and category for the next three months."""
+    src, lines = _lines(spark, landing_dir)
+    return models.monthly_demand_forecast(lines, src.clean("products"))
+
+
+def churn_risk_model(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each customer's risk of placing no further order."""
+    src, lines = _lines(spark, landing_dir)
+    return models.churn_risk_model(lines, src.raw("customers"))
+
+
+def product_recommendations(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Ten products per customer they have not bought yet."""
+    src, lines = _lines(spark, landing_dir)
+    return models.product_recommendations(lines, src.clean("products"))
