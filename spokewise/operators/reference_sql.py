@@ -740,3 +740,10 @@ SELECT w.a AS antecedent, w.b AS consequent, w.orders AS pair_orders, w.orders /
   FROM both_ways w, n, cnt ca, cnt cb
  WHERE ca.product_id = w.a AND cb.product_id = w.b AND w.orders / ca.c >= 0.1
 """
+
+PRODUCT_TIERS = CLEAN + f"""
+SELECT products_id, product_name, list_price,
+       CASE WHEN list_price < 500 THEN 'entry' WHEN list_price < 1500 THEN 'mid'
+            WHEN list_price < 5000 THEN 'premium' ELSE 'flagship' END AS tier
+  FROM {_PRODUCTS1}
+"""

@@ -223,3 +223,21 @@ def revenue_rollup_state_store(lines: DataFrame, stores: DataFrame) -> DataFrame
     level = (F.when(F.col("_gid") == 0, "store").when(F.col("_gid") == 1, "city")
              .when(F.col("_gid") == 3, "state").otherwise("total"))
     return g.select(level.alias("level"), "state", "city", "store_id", "lines", "revenue")
+
+
+# Price bands used for custom product tiers: ascending lower bounds of the
+# higher bands, and the band names from cheapest to dearest.
+TIER_BOUNDS = (500, 1500, 5000)
+TIER_NAMES = ("entry", "mid", "premium", "flagship")
+
+
+def product_tiers(products: DataFrame, bounds=TIER_BOUNDS, names=TIER_NAMES) -> DataFrame:
+    """Each clean product with its price band; a bound belongs to the higher band."""
+    if len(names) != len(bounds) + 1 or list(bounds) != sorted(bounds):
+        raise ValueError("need ascending bounds and one more name than bounds")
+    price = F.col("list_price")
+    tier = F.lit(names[-1])
+    for bound, name in reversed(list(zip(bounds, names[:-1]))):
+        tier = F.when(price < F.lit(bound), F.lit(name)).otherwise(tier)
+    return (_first_per(products, "products_id")
+            .select("products_id", "product_name", "list_price", tier.alias("tier")))

@@ -627,3 +627,8 @@ def product_recommendations(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Ten products per customer they have not bought yet."""
     src, lines = _lines(spark, landing_dir)
     return models.product_recommendations(lines, src.clean("products"))
+
+
+def product_tiers(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Clean products with their catalogue price band."""
+    return reports.product_tiers(Inputs(spark, landing_dir).clean("products"))
