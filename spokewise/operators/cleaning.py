@@ -91,12 +91,16 @@ def converted(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def kept_condition(spec: TableSpec) -> Column:
-    """True for a converted row that breaks no rule of the spec."""
+    """True for a converted row that breaks no rule of the spec.
+
+    Rule predicates stay bare (a null result drops the row like false does), so
+    Spark can push them into the file scan.
+    """
     cond = F.lit(True)
     for c in spec.required:
         cond = cond & F.col(c).isNotNull()
     for r in spec.rules:
-        cond = cond & F.coalesce(r.keep(F.col(r.column)), F.lit(False))
+        cond = cond & r.keep(F.col(r.column))
     return cond
 
 
@@ -243,7 +247,7 @@ def rejects_by_rule(raw: DataFrame, spec: TableSpec) -> DataFrame:
         aggs.append(F.count_if(F.col(r.column).isNotNull() & ~r.keep(F.col(r.column)))
                     .alias(names[-1]))
     names.append("kept")
-    aggs.append(F.count_if(kept_condition(spec)).alias("kept"))
+    aggs.append(F.count_if(F.coalesce(kept_condition(spec), F.lit(False))).alias("kept"))
     wide = df.agg(*aggs)
     return (wide.unpivot([], [F.col(f"`{n}`") for n in names], "rule", "rejected")
             .select(F.lit(spec.table).alias("table_name"), "rule",

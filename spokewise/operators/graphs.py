@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.plans.lake import checkpoint_dir
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from spokewise.operators.lineage import cut as _cut
 
 
 # Management chains -----------------------------------------------------------

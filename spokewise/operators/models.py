@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators.customers import rfm_scores
-from spokewise.operators.graphs import _cut
+from spokewise.operators.lineage import cut as _cut
 from spokewise.operators.reports import _first_per, order_rollup, product_dim
 
 # Customer segments ------------------------------------------------------------

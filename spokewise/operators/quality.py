@@ -8,12 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from spokewise.functions.dates import utc_timestamp_text
 from spokewise.operators.reports import product_dim
@@ -47,11 +44,28 @@ LINKS = (
 )
 
 
-@pandas_udf(T.StringType())
-def _double_text(v: pd.Series) -> pd.Series:
-    """Shortest decimal text that reads back to the same double, without exponent."""
-    return v.map(lambda x: None if pd.isna(x) else np.format_float_positional(
-        float(x), unique=True, trim="-"))
+def _double_text(c: F.Column) -> F.Column:
+    """Decimal text of a double that reads back to the same value, with no exponent.
+
+    Spark renders a double as its shortest round-trip digits, in scientific
+    notation outside [1e-3, 1e7); the digits are shifted into plain positional
+    form here, and a trailing ``.0`` is dropped.
+    """
+    txt = c.cast("string")
+    sci = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(txt, sci, 1)
+    digits = F.regexp_replace(F.concat(F.regexp_extract(txt, sci, 2),
+                                       F.regexp_extract(txt, sci, 3)), "0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    exp = F.regexp_extract(txt, sci, 4).cast("int")
+    n = F.length(digits)
+    big = F.when(n <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n))).otherwise(
+        F.concat(F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2)))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    positional = F.concat(sign, F.when(exp >= 0, big).otherwise(small))
+    plain = F.regexp_replace(txt, r"\.0$", "")
+    return (F.when(c.isNull(), F.lit(None).cast("string"))
+            .when(txt.rlike("E"), positional).otherwise(plain))
 
 
 def _as_text(c: F.Column, dtype: T.DataType) -> F.Column:

@@ -121,7 +121,9 @@ def publish_mart(lake: Lake, name: str, df: DataFrame) -> DataFrame:
 
 def _mart(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     lake = Lake.for_run(spark, f"mart-{name}")
-    return publish_mart(lake, name, _mart_frame(name, Inputs(spark, landing_dir)))
+    publish_mart(lake, name, _mart_frame(name, Inputs(spark, landing_dir)))
+    # The Parquet copy is one ordered file, so reading it back keeps the order.
+    return read_table(spark, lake.gold(marts.STORED_NAMES[name], "parquet"), "parquet")
 
 
 def sales_by_location(spark: SparkSession, landing_dir: str) -> DataFrame:
