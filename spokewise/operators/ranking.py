@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 64
-
-
-def value_counts_below(df: DataFrame, col: str, ranges: int = RANGES) -> DataFrame:
+def value_counts_below(df: DataFrame, col: str, ranges: int | None = None) -> DataFrame:
     """Per distinct non-null value of ``col``: ``below`` (rows with a smaller value),
-    ``same`` (rows with this value) and ``total`` (non-null rows)."""
+    ``same`` (rows with this value) and ``total`` (non-null rows).
+
+    ``ranges`` defaults to the session's shuffle partition count.
+    """
+    if ranges is None:
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.filter(F.col(col).isNotNull()).groupBy(col)
               .agg(F.count(F.lit(1)).alias("same")))
     ranged = counts.repartitionByRange(ranges, col).withColumn("_range", F.spark_partition_id())
