@@ -69,3 +69,26 @@ def stratified_order_sample(current_clean: DataFrame, fraction: float = 0.01,
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("store_id"), F.col("order_id")),
                F.lit(1 << 53)) / float(1 << 53)
     return current_clean.filter(u < F.lit(fraction))
+
+
+def order_open_duration(parsed_orders: DataFrame) -> DataFrame:
+    """Hours orders stayed open: from their first open landing to their first completed one.
+
+    ``parsed_orders`` are all landed order rows with dates parsed (versions
+    kept).  Per store and month of the completed version: orders that had an
+    open version, and the mean and longest time until completion.
+    """
+    o = parsed_orders.filter(F.col("order_id").isNotNull())
+    opened = (o.filter(F.col("order_status").isin(1, 2) & F.col("shipped_date").isNull())
+              .groupBy("order_id").agg(F.min("landed_at").alias("_opened")))
+    done = (o.filter(F.col("order_status") == 4)
+            .groupBy("order_id").agg(F.min(F.struct("landed_at", "store_id", "order_compet"))
+                                     .alias("_c"))
+            .select("order_id", F.col("_c.landed_at").alias("_completed"),
+                    F.col("_c.store_id").alias("store_id"),
+                    F.col("_c.order_compet").alias("month")))
+    hours = ((F.unix_micros("_completed") - F.unix_micros("_opened")) / 3.6e9)
+    j = opened.join(done, "order_id").filter(F.col("_completed") > F.col("_opened"))
+    return j.groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg(hours).alias("mean_hours_open"),
+        F.max(hours).alias("max_hours_open"))

@@ -747,3 +747,27 @@ SELECT products_id, product_name, list_price,
             WHEN list_price < 5000 THEN 'premium' ELSE 'flagship' END AS tier
   FROM {_PRODUCTS1}
 """
+
+SELLER_STORE_MISMATCH = CLEAN + """
+SELECT l.store_id, l.order_compet AS month, COUNT(DISTINCT l.order_id) AS orders,
+       COUNT(*) AS lines, COUNT(DISTINCT l.staff_id) AS sellers,
+       COUNT(DISTINCT s.store_id) AS home_stores, CAST(SUM(l.amount) AS DOUBLE) AS revenue
+  FROM sales_lines l JOIN raw_staffs s ON s.staff_id = l.staff_id
+ WHERE s.store_id IS NOT NULL AND s.store_id <> l.store_id
+ GROUP BY 1, 2
+"""
+
+ORDER_OPEN_DURATION = CLEAN + """
+, op AS (SELECT order_id, MIN(landed_at) AS opened FROM parsed_orders
+          WHERE order_id IS NOT NULL AND order_status IN (1, 2) AND shipped_date IS NULL
+          GROUP BY 1)
+, dn AS (SELECT order_id, landed_at AS completed, store_id, order_compet AS month
+           FROM parsed_orders WHERE order_id IS NOT NULL AND order_status = 4
+         QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at, store_id,
+                                    order_compet) = 1)
+SELECT dn.store_id, dn.month, COUNT(*) AS orders,
+       AVG((epoch_us(completed) - epoch_us(opened)) / 3.6e9) AS mean_hours_open,
+       MAX((epoch_us(completed) - epoch_us(opened)) / 3.6e9) AS max_hours_open
+  FROM op JOIN dn USING (order_id) WHERE completed > opened
+ GROUP BY 1, 2
+"""

@@ -241,3 +241,17 @@ def product_tiers(products: DataFrame, bounds=TIER_BOUNDS, names=TIER_NAMES) ->
         tier = F.when(price < F.lit(bound), F.lit(name)).otherwise(tier)
     return (_first_per(products, "products_id")
             .select("products_id", "product_name", "list_price", tier.alias("tier")))
+
+
+def seller_store_mismatch(lines: DataFrame, staffs: DataFrame) -> DataFrame:
+    """Sales whose seller's home store is not the order's store, per store and month.
+
+    ``home_stores`` counts the distinct home stores of those sellers.
+    """
+    sf = _first_per(staffs, "staff_id").select("staff_id", F.col("store_id").alias("_home"))
+    j = lines.join(sf, "staff_id", "inner").filter(
+        F.col("_home").isNotNull() & (F.col("_home") != F.col("store_id")))
+    return j.groupBy("store_id", F.col("order_compet").alias("month")).agg(
+        F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("staff_id").alias("sellers"),
+        F.countDistinct("_home").alias("home_stores"), money_sum().alias("revenue"))

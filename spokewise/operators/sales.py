@@ -8,9 +8,11 @@ Two views of the same join exist:
 * :func:`sales_lines` first collapses exact repeats of a line and keeps only the
   current version of each order (the clean row landed last).  The reports use it.
 
-Both joins are on ``order_id``.  The line table is repartitioned by
-``order_id`` once, so de-duplicating it and joining it to the orders need no
-further exchange of the largest table.
+Both joins are on ``order_id``.  De-duplication runs before the join as an
+aggregate over all line columns, so copies collapse on the map side before any
+shuffle and a large group of copies never lands in one task; the join then
+shuffles on ``order_id``, where adaptive execution can split a very large
+order.  The per-order aggregates downstream reuse the join's partitioning.
 """
 
 from __future__ import annotations
@@ -54,7 +56,7 @@ def sales_lines(clean_orders: DataFrame, clean_items: DataFrame, mode: str = PER
     :mod:`spokewise.functions.money` for the other readings); it is null when the
     discount is null.  Lines whose order has no clean row drop out.
     """
-    items = clean_items.repartition("order_id").distinct()
+    items = clean_items.distinct()
     orders = current_orders(clean_orders).select("order_id", *ORDER_COLUMNS)
     lines = items.join(orders, "order_id", "inner")
     return lines.withColumn("amount", line_amount("quantity", "list_price", "discount", mode))

@@ -634,3 +634,16 @@ def product_recommendations(spark: SparkSession, landing_dir: str) -> DataFrame:
 def product_tiers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Clean products with their catalogue price band."""
     return reports.product_tiers(Inputs(spark, landing_dir).clean("products"))
+
+
+def seller_store_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sales made by sellers whose home store is another store."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.seller_store_mismatch(lines, src.raw("staffs"))
+
+
+def order_open_duration(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Hours from an order's first open landing to its completion, per store and month."""
+    parsed = cleaning.converted(Inputs(spark, landing_dir).raw("store_orders"),
+                                cleaning.orders_spec())
+    return orders.order_open_duration(parsed)

@@ -18,7 +18,7 @@ NAMES = [
     "sell_through_by_store_product", "stock_shortfall", "store_month_calendar",
     "store_revenue_mom_growth", "category_yoy_growth", "store_running_revenue",
     "rolling_28d_store_revenue", "catalog_price_mismatch", "discount_outliers", "orphan_keys",
-    "duplicate_keys", "product_tiers",
+    "duplicate_keys", "product_tiers", "seller_store_mismatch", "order_open_duration",
 ]
 
 
