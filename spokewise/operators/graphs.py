@@ -23,43 +23,59 @@ def management_chains(staffs: DataFrame, max_rounds: int = 64) -> DataFrame:
     a row without manager, or (broken) at a manager id no row holds; ``path``
     lists ids from the top down to the staff member joined by ``>``.  Members of
     a cycle, and everyone whose chain runs into one, get ``in_cycle``.
+
+    State rows are either finished (``top_id`` set) or pending: ``anc`` is the
+    ancestor ``dist`` steps up and ``below`` the path from just under ``anc``
+    down to the member.  Each round, a pending row whose ancestor is finished
+    finishes, one whose ancestor is missing finishes as broken, and the rest
+    jump to their ancestor's ancestor, doubling ``dist``.  Chains of length L
+    finish within log2(L) + 1 rounds; a pending chain longer than the staff
+    count has entered a cycle and is dropped.
     """
     s = staffs.filter(F.col("staff_id").isNotNull()).select("staff_id", "manager_id") \
         .dropDuplicates(["staff_id"])
     s = _cut(s)
     n = s.count()
     ids = s.select(F.col("staff_id").alias("anc"))
-    done = s.filter(F.col("manager_id").isNull()).select(
-        "staff_id", F.col("staff_id").alias("top_id"), F.lit(0).alias("depth"),
-        F.col("staff_id").cast("string").alias("path"), F.lit(False).alias("broken"))
-    # Pending: ``anc`` is the ancestor ``dist`` steps up; ``below`` is the path
-    # from just under ``anc`` down to the staff member.
-    pend = s.filter(F.col("manager_id").isNotNull()).select(
-        "staff_id", F.col("manager_id").alias("anc"), F.lit(1).alias("dist"),
-        F.col("staff_id").cast("string").alias("below"))
-    done, pend = _cut(done), _cut(pend)
+    none_l = F.lit(None).cast("long")
+    none_s = F.lit(None).cast("string")
+    state = s.select(
+        "staff_id",
+        F.col("manager_id").alias("anc"),
+        F.when(F.col("manager_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
+        F.col("staff_id").cast("string").alias("below"),
+        F.when(F.col("manager_id").isNull(), F.col("staff_id")).alias("top_id"),
+        F.when(F.col("manager_id").isNull(), F.col("staff_id").cast("string")).alias("path"),
+        F.lit(False).alias("broken"))
+    state = _cut(state)
+    cols = state.columns
     for _ in range(max_rounds):
+        pend = state.filter(F.col("top_id").isNull())
         if pend.isEmpty():
             break
-        finished = pend.join(done.select(F.col("staff_id").alias("anc"), "top_id",
-                                         F.col("depth").alias("_d"), F.col("path").alias("_p"),
-                                         "broken"), "anc").select(
-            "staff_id", "top_id", (F.col("dist") + F.col("_d")).alias("depth"),
-            F.concat_ws(">", "_p", "below").alias("path"), "broken")
-        dangling = pend.join(ids, "anc", "left_anti").select(
-            "staff_id", F.substring_index("below", ">", 1).cast("long").alias("top_id"),
-            (F.col("dist") - 1).alias("depth"), F.col("below").alias("path"),
-            F.lit(True).alias("broken"))
-        jumped = pend.join(pend.select(F.col("staff_id").alias("anc"), F.col("anc").alias("_a"),
-                                       F.col("dist").alias("_d"), F.col("below").alias("_b")),
-                           "anc").select(
+        done = state.filter(F.col("top_id").isNotNull())
+        anc = state.select(F.col("staff_id").alias("anc"), F.col("anc").alias("_a"),
+                           F.col("dist").alias("_d"), F.col("below").alias("_b"),
+                           F.col("top_id").alias("_t"), F.col("path").alias("_p"),
+                           F.col("broken").alias("_broken"))
+        j = pend.join(anc, "anc", "left")
+        finished = j.filter(F.col("_t").isNotNull()).select(
+            "staff_id", none_l.alias("anc"), (F.col("dist") + F.col("_d")).alias("dist"),
+            none_s.alias("below"), F.col("_t").alias("top_id"),
+            F.concat_ws(">", "_p", "below").alias("path"), F.col("_broken").alias("broken"))
+        jumped = j.filter(F.col("_d").isNotNull() & F.col("_t").isNull()).select(
             "staff_id", F.col("_a").alias("anc"), (F.col("dist") + F.col("_d")).alias("dist"),
-            F.concat_ws(">", "_b", "below").alias("below"))
-        done = _cut(done.unionByName(finished).unionByName(dangling))
-        # A chain longer than the staff count has entered a cycle.
-        pend = _cut(jumped.filter(F.col("dist") <= n))
+            F.concat_ws(">", "_b", "below").alias("below"), none_l.alias("top_id"),
+            none_s.alias("path"), F.lit(False).alias("broken")).filter(F.col("dist") <= n)
+        dangling = j.filter(F.col("_d").isNull()).join(ids, "anc", "left_anti").select(
+            "staff_id", none_l.alias("anc"), (F.col("dist") - 1).alias("dist"),
+            none_s.alias("below"), F.substring_index("below", ">", 1).cast("long").alias("top_id"),
+            F.col("below").alias("path"), F.lit(True).alias("broken"))
+        state = _cut(done.select(cols).unionByName(finished).unionByName(jumped)
+                     .unionByName(dangling))
+    done = state.filter(F.col("top_id").isNotNull())
     return (s.select("staff_id").join(done, "staff_id", "left")
-            .select("staff_id", F.col("depth").cast("int"), "top_id", "path",
+            .select("staff_id", F.col("dist").cast("int").alias("depth"), "top_id", "path",
                     F.coalesce("broken", F.lit(False)).alias("broken"),
                     F.col("top_id").isNull().alias("in_cycle")))
 

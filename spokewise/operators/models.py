@@ -63,7 +63,7 @@ def customer_segments(lines: DataFrame, k: int = 5, seed: int = 7, max_rounds: i
     feats = segment_features(lines).persist()
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="segment",
-                   maxIter=100, tol=1e-9).fit(vec)
+                   maxIter=30).fit(vec)
     cur = _cut(model.transform(vec).select("customer_id", *SEGMENT_FEATURES,
                                            F.col("segment").cast("int")))
     for _ in range(max_rounds):
