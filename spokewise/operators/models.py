@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.customers import rfm_scores
 from spokewise.operators.lineage import cut as _cut
-from spokewise.operators.reports import _first_per, order_rollup, product_dim
+from spokewise.operators.reports import dim, order_rollup, product_dim
 
 # Customer segments ------------------------------------------------------------
 
@@ -150,8 +150,7 @@ def churn_features(lines: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     agg = o.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.min("order_date").alias("_first"),
         F.max("order_date").alias("_last"), F.sum("order_total").cast("double").alias("_spend"))
-    c = _first_per(customers, "customer_id").select(
-        "customer_id", F.col("email").isNotNull().cast("double").alias("has_email"),
+    c = dim(customers, "customer_id", F.col("email").isNotNull().cast("double").alias("has_email"),
         F.col("phone").isNotNull().cast("double").alias("has_phone"))
     day = F.lit(as_of).cast("date")
     return (agg.join(c, "customer_id", "left").select(
@@ -197,7 +196,7 @@ def churn_risk_model(lines: DataFrame, customers: DataFrame, horizon_days: int =
     model = churn_pipeline().fit(train)
     now = churn_features(lines, customers, last)
     scored = model.transform(now)
-    names = _first_per(customers, "customer_id").select("customer_id", "first_name", "last_name")
+    names = dim(customers, "customer_id", "first_name", "last_name")
     return (scored.join(names, "customer_id", "left")
             .select("customer_id", "first_name", "last_name",
                     F.col("recency_days").cast("int").alias("recency_days"),

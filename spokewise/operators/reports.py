@@ -20,15 +20,22 @@ from spokewise.functions.text import blank_to_null, strip_spaces
 from spokewise.operators.sales import money_sum
 
 
-def _first_per(df: DataFrame, key: str) -> DataFrame:
-    """One row per non-null key; used where rows equal in the key are identical."""
-    return df.filter(F.col(key).isNotNull()).dropDuplicates([key])
+def dim(df: DataFrame, key: str, *cols, alias: str | None = None) -> DataFrame:
+    """One row per non-null ``key`` with ``cols``, for tables whose rows equal in the key
+    are identical.
+
+    A distinct over the projected columns (rather than a de-duplication by key)
+    leaves the result unpartitioned by the key, so a join against it shuffles
+    both sides on the key and adaptive execution can split a hot key of the
+    larger side.
+    """
+    k = F.col(key).alias(alias) if alias else F.col(key)
+    return df.filter(F.col(key).isNotNull()).select(k, *cols).distinct()
 
 
-def product_dim(products: DataFrame, *cols: str) -> DataFrame:
+def product_dim(products: DataFrame, *cols) -> DataFrame:
     """Clean products keyed by ``product_id``, one row each."""
-    return (_first_per(products, "products_id")
-            .select(F.col("products_id").alias("product_id"), *cols))
+    return dim(products, "products_id", *cols, alias="product_id")
 
 
 def order_rollup(lines: DataFrame) -> DataFrame:
@@ -61,7 +68,7 @@ def sales_by_product(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def product_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """product_id -> (category_id, category_name) for products whose category row exists."""
-    cats = _first_per(categories, "category_id").select("category_id", "category_name")
+    cats = dim(categories, "category_id", "category_name")
     return product_dim(products, "category_id").join(cats, "category_id", "inner")
 
 
@@ -74,7 +81,7 @@ def sales_by_category(lines: DataFrame, products: DataFrame, categories: DataFra
 
 def sales_by_brand(lines: DataFrame, products: DataFrame, brands: DataFrame) -> DataFrame:
     """Units, orders and revenue per brand; unmatched lines form the null row."""
-    b = _first_per(brands, "brand_id").select("brand_id", "brand_name")
+    b = dim(brands, "brand_id", "brand_name")
     pb = product_dim(products, "brand_id").join(b, "brand_id", "inner")
     with_brand = lines.join(pb, "product_id", "left")
     return (_units_orders_revenue(with_brand, "brand_id", "brand_name")
@@ -97,12 +104,11 @@ def sales_fact_wide(lines: DataFrame, stores: DataFrame, staffs: DataFrame, prod
 
     The dimension inputs are the landed tables bound to their schemas.
     """
-    st = _first_per(stores, "store_id").select(
-        "store_id", F.col("city").alias("store_city"), F.col("state").alias("store_state"))
-    sf = _first_per(staffs, "staff_id").select("staff_id", F.col("first_name").alias("seller_name"))
+    st = dim(stores, "store_id", F.col("city").alias("store_city"), F.col("state").alias("store_state"))
+    sf = dim(staffs, "staff_id", F.col("first_name").alias("seller_name"))
     pr = product_dim(products, "product_name", "brand_id", "category_id")
-    br = _first_per(brands, "brand_id").select("brand_id", "brand_name")
-    ca = _first_per(categories, "category_id").select("category_id", "category_name")
+    br = dim(brands, "brand_id", "brand_name")
+    ca = dim(categories, "category_id", "category_name")
     pr = pr.join(br, "brand_id", "left").join(ca, "category_id", "left")
     out = (lines.join(st, "store_id", "left").join(sf, "staff_id", "left")
            .join(pr, "product_id", "left"))
@@ -160,15 +166,14 @@ def revenue_by_store_month(lines: DataFrame, stores: DataFrame) -> DataFrame:
     agg = lines.groupBy("store_id", F.col("order_compet").alias("month")).agg(
         F.countDistinct("order_id").alias("orders"), F.sum("quantity").cast("long").alias("units"),
         money_sum().alias("revenue"))
-    names = _first_per(stores, "store_id").select("store_id", "store_name")
+    names = dim(stores, "store_id", "store_name")
     return (agg.join(names, "store_id", "left")
             .select("store_id", "store_name", "month", "orders", "units", "revenue"))
 
 
 def sales_by_customer_state(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Customers, orders, units and revenue per customer home state (trimmed, upper-cased)."""
-    cs = _first_per(customers, "customer_id").select(
-        "customer_id", blank_to_null(F.upper(strip_spaces("state"))).alias("state"))
+    cs = dim(customers, "customer_id", blank_to_null(F.upper(strip_spaces("state"))).alias("state"))
     with_state = lines.join(cs, "customer_id", "left")
     return with_state.groupBy("state").agg(
         F.countDistinct("customer_id").alias("customers"),
@@ -182,7 +187,7 @@ def sales_by_seller_year(lines: DataFrame, staffs: DataFrame) -> DataFrame:
            .groupBy("staff_id", F.year("order_date").alias("year"))
            .agg(F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
                 money_sum().alias("revenue")))
-    sf = _first_per(staffs, "staff_id").select("staff_id", "first_name", "active")
+    sf = dim(staffs, "staff_id", "first_name", "active")
     return (agg.join(sf, "staff_id", "left")
             .select("staff_id", "year", "first_name", "active", "orders", "lines", "revenue"))
 
@@ -201,8 +206,7 @@ def seller_rank_in_store_month(lines: DataFrame) -> DataFrame:
 
 def inactive_seller_sales(lines: DataFrame, staffs: DataFrame) -> DataFrame:
     """Sales missing from the seller mart: seller null, unknown or inactive, per store."""
-    sf = _first_per(staffs, "staff_id").select("staff_id", F.col("active").alias("_active"),
-                                               F.lit(True).alias("_known"))
+    sf = dim(staffs, "staff_id", F.col("active").alias("_active"), F.lit(True).alias("_known"))
     j = lines.join(sf, "staff_id", "left")
     reason = (F.when(F.col("staff_id").isNull(), "none")
               .when(F.col("_known").isNull(), "unknown")
@@ -215,7 +219,7 @@ def inactive_seller_sales(lines: DataFrame, staffs: DataFrame) -> DataFrame:
 
 def revenue_rollup_state_store(lines: DataFrame, stores: DataFrame) -> DataFrame:
     """Lines and revenue per store, city, state and in total, in one result."""
-    st = _first_per(stores, "store_id").select("store_id", "city", "state")
+    st = dim(stores, "store_id", "city", "state")
     j = lines.join(st, "store_id", "inner")
     g = j.rollup("state", "city", "store_id").agg(
         F.count(F.lit(1)).alias("lines"), money_sum().alias("revenue"),
@@ -239,8 +243,8 @@ def product_tiers(products: DataFrame, bounds=TIER_BOUNDS, names=TIER_NAMES) ->
     tier = F.lit(names[-1])
     for bound, name in reversed(list(zip(bounds, names[:-1]))):
         tier = F.when(price < F.lit(bound), F.lit(name)).otherwise(tier)
-    return (_first_per(products, "products_id")
-            .select("products_id", "product_name", "list_price", tier.alias("tier")))
+    return dim(products, "products_id", "product_name", "list_price").select(
+        "products_id", "product_name", "list_price", tier.alias("tier"))
 
 
 def seller_store_mismatch(lines: DataFrame, staffs: DataFrame) -> DataFrame:
@@ -248,7 +252,7 @@ def seller_store_mismatch(lines: DataFrame, staffs: DataFrame) -> DataFrame:
 
     ``home_stores`` counts the distinct home stores of those sellers.
     """
-    sf = _first_per(staffs, "staff_id").select("staff_id", F.col("store_id").alias("_home"))
+    sf = dim(staffs, "staff_id", F.col("store_id").alias("_home"))
     j = lines.join(sf, "staff_id", "inner").filter(
         F.col("_home").isNotNull() & (F.col("_home") != F.col("store_id")))
     return j.groupBy("store_id", F.col("order_compet").alias("month")).agg(

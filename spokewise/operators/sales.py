@@ -11,8 +11,8 @@ Two views of the same join exist:
 Both joins are on ``order_id``.  De-duplication runs before the join as an
 aggregate over all line columns, so copies collapse on the map side before any
 shuffle and a large group of copies never lands in one task; the join then
-shuffles on ``order_id``, where adaptive execution can split a very large
-order.  The per-order aggregates downstream reuse the join's partitioning.
+shuffles on ``order_id``.  The per-order aggregates downstream reuse the
+join's partitioning.
 """
 
 from __future__ import annotations
