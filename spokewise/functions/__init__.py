@@ -6,6 +6,7 @@ from spokewise.functions.dates import (
     parse_date,
     utc_date,
     utc_timestamp_text,
+    year_of,
 )
 from spokewise.functions.money import discount_pct, line_amount, to_cents
 from spokewise.functions.text import (
@@ -21,5 +22,5 @@ from spokewise.functions.text import (
 __all__ = [
     "blank_to_null", "days_between", "digits_to_int", "discount_pct", "email_key",
     "line_amount", "month_key", "parse_date", "phone_digits", "squeeze_spaces",
-    "strip_spaces", "to_cents", "utc_date", "utc_timestamp_text", "zip5",
+    "strip_spaces", "to_cents", "utc_date", "utc_timestamp_text", "year_of", "zip5",
 ]

@@ -33,6 +33,11 @@ def month_key(d: Column | str) -> Column:
     return F.date_format(d, "yyyy/MM")
 
 
+def year_of(d: Column | str) -> Column:
+    """Calendar year of a date."""
+    return F.year(d)
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -68,23 +68,26 @@ def keep_active(df: DataFrame, flag: str = "active") -> DataFrame:
     return df.filter(F.col(flag) == 1)
 
 
-def _orders_derive(required_from_shipped: bool) -> Callable[[DataFrame], DataFrame]:
-    def derive(df: DataFrame) -> DataFrame:
-        return df.withColumns({
-            "delivery_span": days_between("order_date", "shipped_date"),
-            "order_compet": month_key("order_date"),
-        })
-    return derive
+def derive(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Append columns, or replace same-named ones in place, keeping column order."""
+    return df.withColumns(exprs)
+
+
+def _order_columns(df: DataFrame) -> DataFrame:
+    return derive(df, {
+        "delivery_span": days_between("order_date", "shipped_date"),
+        "order_compet": month_key("order_date"),
+    })
 
 
 def _items_derive(df: DataFrame) -> DataFrame:
-    return df.withColumn("discount_percentage", discount_pct("discount", "list_price"))
+    return derive(df, {"discount_percentage": discount_pct("discount", "list_price")})
 
 
 def converted(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Apply the spec's conversions and derived columns, dropping nothing."""
     if spec.convert:
-        df = df.withColumns({c: fn(F.col(c)) for c, fn in spec.convert.items()})
+        df = derive(df, {c: fn(F.col(c)) for c, fn in spec.convert.items()})
     if spec.derive is not None:
         df = spec.derive(df)
     return df
@@ -124,12 +127,12 @@ def orders_spec(required_from_shipped: bool = False) -> TableSpec:
         table="store_orders",
         convert=convert,
         required=("order_id", "customer_id", "shipped_date", "store_id"),
-        derive=_orders_derive(required_from_shipped),
+        derive=_order_columns,
     )
     if required_from_shipped:
-        def derive(df: DataFrame, base=spec.derive) -> DataFrame:
-            return base(df.withColumn("required_date", F.col("shipped_date")))
-        spec = TableSpec(spec.table, spec.convert, spec.required, spec.rules, derive)
+        def from_shipped(df: DataFrame) -> DataFrame:
+            return _order_columns(derive(df, {"required_date": F.col("shipped_date")}))
+        spec = TableSpec(spec.table, spec.convert, spec.required, spec.rules, from_shipped)
     return spec
 
 

@@ -13,8 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.functions.dates import year_of
 from spokewise.functions.money import PER_LINE, PER_UNIT, line_amount
-from spokewise.operators.sales import order_lines
+from spokewise.operators.sales import (
+    order_lines,
+    revenue_by,
+    with_category,
+    with_product,
+    with_store,
+)
 from spokewise.sources.storage import register_views
 
 # Stored names of the marts.
@@ -26,47 +33,51 @@ STORED_NAMES = {
 }
 
 
+def label(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Select, order and rename report columns: ``{column: label}`` in output order."""
+    return df.select(*[F.col(c).alias(n) for c, n in names.items()])
+
+
 def sales_by_location(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Sum of ``quantity * list_price - discount`` per store city and state, highest first."""
-    lines = order_lines(orders, items)
-    st = stores.select("store_id", "city", "state")
-    return (lines.join(st, "store_id", "inner")
-            .groupBy("city", "state")
-            .agg(F.sum(line_amount("quantity", "list_price", "discount", PER_LINE))
-                 .cast("double").alias("TotalVendas"))
-            .orderBy(F.col("TotalVendas").desc_nulls_last())
-            .select(F.col("city").alias("Cidade"), F.col("state").alias("Estado"), "TotalVendas"))
+    lines = with_store(order_lines(orders, items), stores, "city", "state")
+    amount = line_amount("quantity", "list_price", "discount", PER_LINE)
+    agg = revenue_by(lines, ["city", "state"], amount, "TotalVendas")
+    return label(agg.orderBy(F.col("TotalVendas").desc_nulls_last()),
+                 {"city": "Cidade", "state": "Estado", "TotalVendas": "TotalVendas"})
 
 
-def with_category(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Clean products joined to their category (the small hop, done first)."""
-    p = products.select(F.col("products_id").alias("product_id"), "category_id")
-    c = categories.select("category_id", "category_name")
-    return p.join(c, "category_id", "inner")
+def _category_lines(orders: DataFrame, items: DataFrame, products: DataFrame,
+                    categories: DataFrame) -> DataFrame:
+    # The small hop (product to category) first, then one join with the lines.
+    product_category = with_category(
+        products.select("products_id", "category_id"), categories, "category_name")
+    return with_product(order_lines(orders, items), product_category, "category_name")
 
 
 def sales_by_category_year(orders: DataFrame, items: DataFrame, products: DataFrame,
                            categories: DataFrame) -> DataFrame:
     """Sum of ``quantity * (list_price - discount)`` per category name and order year."""
-    lines = order_lines(orders, items).join(with_category(products, categories), "product_id")
-    return (lines.groupBy("category_name", F.year("order_date").alias("year"))
-            .agg(F.sum(line_amount("quantity", "list_price", "discount", PER_UNIT))
-                 .cast("double").alias("total_sales"))
-            .orderBy(F.col("year").asc_nulls_first(), F.col("category_name").asc_nulls_first())
-            .select(F.col("category_name").alias("Categoria"), "year", "total_sales"))
+    lines = _category_lines(orders, items, products, categories)
+    amount = line_amount("quantity", "list_price", "discount", PER_UNIT)
+    agg = revenue_by(lines, ["category_name", year_of("order_date").alias("year")], amount,
+                     "total_sales")
+    ordered = agg.orderBy(F.col("year").asc_nulls_first(), F.col("category_name").asc_nulls_first())
+    return label(ordered, {"category_name": "Categoria", "year": "year",
+                           "total_sales": "total_sales"})
 
 
 def sales_by_category_month(orders: DataFrame, items: DataFrame, products: DataFrame,
                             categories: DataFrame) -> DataFrame:
     """The category mart at year and month grain."""
-    lines = order_lines(orders, items).join(with_category(products, categories), "product_id")
-    return (lines.groupBy("category_name", F.year("order_date").alias("year"),
-                          F.month("order_date").alias("month"))
-            .agg(F.sum(line_amount("quantity", "list_price", "discount", PER_UNIT))
-                 .cast("double").alias("total_sales"))
-            .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first(),
-                     F.col("category_name").asc_nulls_first())
-            .select(F.col("category_name").alias("Categoria"), "year", "month", "total_sales"))
+    lines = _category_lines(orders, items, products, categories)
+    amount = line_amount("quantity", "list_price", "discount", PER_UNIT)
+    agg = revenue_by(lines, ["category_name", year_of("order_date").alias("year"),
+                             F.month("order_date").alias("month")], amount, "total_sales")
+    ordered = agg.orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first(),
+                          F.col("category_name").asc_nulls_first())
+    return label(ordered, {"category_name": "Categoria", "year": "year", "month": "month",
+                           "total_sales": "total_sales"})
 
 
 MEAN_PRICE_BY_SELLER_MONTH = """

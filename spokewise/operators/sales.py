@@ -65,3 +65,48 @@ def sales_lines(clean_orders: DataFrame, clean_items: DataFrame, mode: str = PER
 def money_sum(c: str = "amount") -> F.Column:
     """Exact sum of a money column (nulls skipped, all-null gives null) as a double."""
     return F.sum(c).cast("double")
+
+
+# Lookups of the marts.  Each projects the dimension first, so no column name
+# is duplicated, and keeps the order's store and the line's price.
+
+def with_store(lines: DataFrame, stores: DataFrame, *cols: str) -> DataFrame:
+    """Lines with their order's store (inner join on ``store_id``)."""
+    return lines.join(stores.select("store_id", *cols), "store_id", "inner")
+
+
+def with_staff(lines: DataFrame, staffs: DataFrame, *cols: str) -> DataFrame:
+    """Lines with their order's seller (inner join on ``staff_id``)."""
+    return lines.join(staffs.select("staff_id", *cols), "staff_id", "inner")
+
+
+def with_product(lines: DataFrame, products: DataFrame, *cols: str) -> DataFrame:
+    """Lines with their product; the catalogue's ``products_id`` matches ``product_id``."""
+    return lines.join(products.select(F.col("products_id").alias("product_id"), *cols),
+                      "product_id", "inner")
+
+
+def with_category(lines: DataFrame, categories: DataFrame, *cols: str) -> DataFrame:
+    """Lines (already carrying ``category_id``) with their category."""
+    return lines.join(categories.select("category_id", *cols), "category_id", "inner")
+
+
+# Aggregations of the marts.
+
+def revenue_by(lines: DataFrame, keys, amount: F.Column, name: str = "revenue") -> DataFrame:
+    """Exact sum of ``amount`` per ``keys`` (columns or expressions) as a double.
+
+    Null amounts are skipped; a group whose amounts are all null gets null.
+    """
+    return lines.groupBy(*keys).agg(F.sum(amount).cast("double").alias(name))
+
+
+def units_by(lines: DataFrame, keys, name: str = "units") -> DataFrame:
+    """Sum of quantity per ``keys``."""
+    return lines.groupBy(*keys).agg(F.sum("quantity").cast("long").alias(name))
+
+
+def mean_price_by(lines: DataFrame, keys, name: str = "mean_price") -> DataFrame:
+    """Sum of line list prices over the count of non-null item ids, per ``keys``."""
+    return lines.groupBy(*keys).agg(
+        (F.sum("list_price").cast("double") / F.count("item_id")).alias(name))
