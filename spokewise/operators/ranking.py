@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokewise.operators.lineage import cut
+
 def value_counts_below(df: DataFrame, col: str, ranges: int | None = None) -> DataFrame:
     """Per distinct non-null value of ``col``: ``below`` (rows with a smaller value),
     ``same`` (rows with this value) and ``total`` (non-null rows).
@@ -22,7 +24,9 @@ def value_counts_below(df: DataFrame, col: str, ranges: int | None = None) -> Da
         ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (df.filter(F.col(col).isNotNull()).groupBy(col)
               .agg(F.count(F.lit(1)).alias("same")))
-    ranged = counts.repartitionByRange(ranges, col).withColumn("_range", F.spark_partition_id())
+    # Stored once, so both uses below see the same range of every value.
+    ranged = cut(counts.repartitionByRange(ranges, col)
+                 .withColumn("_range", F.spark_partition_id()))
     within = Window.partitionBy("_range").orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_before", F.coalesce(F.sum("same").over(within), F.lit(0)))
     totals = ranged.groupBy("_range").agg(F.sum("same").alias("_in_range"))

@@ -81,3 +81,18 @@ def test_sql_marts_agree_with_dataframe_operators(spark):
     got = sorted(map(tuple, price.select("valor_media_venda", "order_compet", "staff_id",
                                          "first_name").collect()), key=repr)
     assert got == sorted(map(tuple, sql_price.collect()), key=repr)
+
+
+@pytest.mark.parametrize("name", ["clean_orders", "clean_order_items", "clean_customers",
+                                  "sales_by_category_year", "order_totals", "rfm_scores"])
+def test_same_results_with_ansi_on_and_off(spark, lake_root, name):
+    from tests.helpers import rows_of_spark
+    d = data_dir("odd")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    on = rows_of_spark(getattr(jobs, name)(spark, d))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = rows_of_spark(getattr(jobs, name)(spark, d))
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert on == off
