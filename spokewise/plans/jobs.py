@@ -487,7 +487,7 @@ def merge_orders_upsert(spark: SparkSession, landing_dir: str) -> DataFrame:
     parsed = cleaning.converted(Inputs(spark, landing_dir).raw("store_orders"),
                                 cleaning.orders_spec())
     merge.merge_latest(target, parsed, key="order_id", fmt=lake.fmt)
-    return read_table(spark, target, lake.fmt)
+    return merge.read_current(spark, target, lake.fmt)
 
 
 def partitioned_orders_write(spark: SparkSession, landing_dir: str) -> DataFrame:

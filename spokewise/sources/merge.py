@@ -5,30 +5,37 @@ key and ``landed_at`` are identical, so ties collapse to one.  Merging is
 therefore order-independent and idempotent: batches can arrive in any order,
 and merging a batch twice changes nothing.
 
-With the Delta connector the merge is a Delta ``MERGE``.  On Parquet, the
-merged table is computed from the stored rows and the batch, checkpointed
-to the shared checkpoint folder (which also ends its dependency on the stored
-files), and written over the target.
+With the Delta connector the merge is a Delta ``MERGE``.  On Parquet the table
+is partitioned by key range (``key div range_width``).  Keys grow over time, so
+a daily batch touches only the newest ranges: the merge reads just those
+partitions, computes their merged rows, checkpoints them to the shared
+checkpoint folder and overwrites only those partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.operators.lineage import cut
 from spokewise.operators.sales import latest_per_key
-from spokewise.sources.storage import read_table, table_exists, write_table
+from spokewise.sources.storage import read_table, table_exists
+
+RANGE_COL = "key_range"
+RANGE_WIDTH = 1 << 20
+
+
+def _with_range(df: DataFrame, key: str, width: int) -> DataFrame:
+    return df.withColumn(RANGE_COL, F.floor(F.col(key) / F.lit(width)).cast("long"))
 
 
 def merge_latest(target: str, batch: DataFrame, key: str = "order_id",
-                 version_col: str = "landed_at", fmt: str = "parquet") -> None:
+                 version_col: str = "landed_at", fmt: str = "parquet",
+                 range_width: int = RANGE_WIDTH) -> None:
     """Insert new keys and replace rows whose batch version is later."""
     spark = batch.sparkSession
     batch = latest_per_key(batch.filter(F.col(key).isNotNull()), key, version_col)
-    if not table_exists(spark, target):
-        write_table(batch, target, fmt=fmt, mode="overwrite", merge_schema=False)
-        return
-    if fmt == "delta":
+    if fmt == "delta" and table_exists(spark, target):
         from delta.tables import DeltaTable  # available when the connector is installed
 
         (DeltaTable.forPath(spark, target).alias("t")
@@ -37,7 +44,21 @@ def merge_latest(target: str, batch: DataFrame, key: str = "order_id",
          .whenNotMatchedInsertAll()
          .execute())
         return
-    stored = read_table(spark, target, fmt)
-    merged = latest_per_key(stored.unionByName(batch, allowMissingColumns=True), key, version_col)
-    merged = merged.checkpoint(eager=True)
-    write_table(merged, target, fmt=fmt, mode="overwrite", merge_schema=False)
+    if fmt == "delta":
+        batch.write.format("delta").save(target)
+        return
+    batch = _with_range(batch, key, range_width)
+    if table_exists(spark, target):
+        # The touched ranges: one small number per range, never per row.
+        touched = [r[0] for r in batch.select(RANGE_COL).distinct().collect()]
+        stored = spark.read.parquet(target).filter(F.col(RANGE_COL).isin(touched))
+        batch = latest_per_key(stored.unionByName(batch), key, version_col)
+    merged = cut(batch)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(RANGE_COL).parquet(target))
+
+
+def read_current(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """The current rows of a table written by :func:`merge_latest`."""
+    df = read_table(spark, target, fmt)
+    return df.drop(RANGE_COL) if RANGE_COL in df.columns else df

@@ -44,7 +44,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_delta_log")):
         return True
     statuses = fs.listStatus(p)
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in statuses)
+    # Spark's own rule: hidden names start with "_" or ".", except partition
+    # folders ("name=value").
+    return any(not n.startswith(".") and (not n.startswith("_") or "=" in n)
+               for n in (st.getPath().getName() for st in statuses))
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",

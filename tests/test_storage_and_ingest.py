@@ -75,13 +75,30 @@ def test_merge_in_any_batches_and_order(spark, tmp_path):
     want = _rows(current_versions(raw))
     a, b = parsed.randomSplit([0.5, 0.5], seed=7)
     t1 = str(tmp_path / "one")
-    merge.merge_latest(t1, b)
-    merge.merge_latest(t1, a)
-    merge.merge_latest(t1, a)
-    assert _rows(read_table(spark, t1)) == want
+    merge.merge_latest(t1, b, range_width=1000)
+    merge.merge_latest(t1, a, range_width=1000)
+    merge.merge_latest(t1, a, range_width=1000)
+    assert _rows(merge.read_current(spark, t1)) == want
     t2 = str(tmp_path / "two")
     merge.merge_latest(t2, parsed)
-    assert _rows(read_table(spark, t2)) == want
+    assert _rows(merge.read_current(spark, t2)) == want
+
+
+def test_merge_rewrites_only_touched_ranges(spark, tmp_path):
+    import os
+    raw = Inputs(spark, data_dir("odd")).raw("store_orders")
+    parsed = cleaning.converted(raw, cleaning.orders_spec())
+    target = str(tmp_path / "cur")
+    merge.merge_latest(target, parsed, range_width=1000)
+    parts = sorted(p for p in os.listdir(target) if p.startswith("key_range="))
+    assert len(parts) > 3
+    before = {p: sorted(os.listdir(os.path.join(target, p))) for p in parts}
+    late = parsed.filter(F.col("order_id") < 1000).withColumn(
+        "landed_at", F.col("landed_at") + F.expr("INTERVAL 1 DAY"))
+    merge.merge_latest(target, late, range_width=1000)
+    after = {p: sorted(os.listdir(os.path.join(target, p))) for p in parts}
+    changed = [p for p in parts if before[p] != after[p]]
+    assert changed == ["key_range=0"]
 
 
 def test_partitioned_write_reads_back_and_prunes(spark, lake_root):
