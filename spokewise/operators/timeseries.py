@@ -40,7 +40,7 @@ def store_month_calendar(lines: DataFrame, clean_stores: DataFrame) -> DataFrame
     if bounds[0] is None:
         return stores.select("store_id", F.lit(None).cast("string").alias("month"),
                              F.lit(0).cast("long").alias("lines"),
-                             F.lit(0.0).alias("revenue")).limit(0)
+                             F.lit(0.0).alias("revenue")).filter(F.lit(False))
     grid = stores.select("store_id", F.explode(F.sequence(F.lit(bounds[0]), F.lit(bounds[1])))
                          .alias("_m")).select("store_id", _month_text(F.col("_m")).alias("month"))
     j = grid.join(per, ["store_id", "month"], "left")

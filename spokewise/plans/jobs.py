@@ -45,6 +45,11 @@ CLEAN_TABLES = {
 }
 
 
+def _landed_as_is(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    """A landed table with its stored column names and values, unbound."""
+    return spark.read.parquet(f"{landing_dir.rstrip('/')}/{table}.parquet")
+
+
 def _store_clean(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     lake = Lake.for_run(spark, f"clean-{CLEAN_TABLES[table]}")
     clean = Inputs(spark, landing_dir).clean(table)
@@ -385,7 +390,7 @@ def monthly_revenue_pivot_by_store(spark: SparkSession, landing_dir: str) -> Dat
 # Quality -------------------------------------------------------------------
 
 def _landed_as_stored(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(f"{landing_dir.rstrip('/')}/{t}.parquet") for t in LANDED_TABLES}
+    return {t: _landed_as_is(spark, landing_dir, t) for t in LANDED_TABLES}
 
 
 def table_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -449,10 +454,6 @@ def approx_top_products(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # Bronze, silver upserts and the daily refresh -------------------------------
 
-def _landed_as_is(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{landing_dir.rstrip('/')}/{table}.parquet")
-
-
 def bronze_ingest_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Append newly landed order rows to the bronze orders table; return the table."""
     lake = Lake.for_run(spark, "bronze-orders")
