@@ -79,24 +79,34 @@ def _as_text(c: F.Column, dtype: T.DataType) -> F.Column:
 
 
 def profile(name: str, df: DataFrame) -> DataFrame:
-    """Rows, nulls, distinct values, minimum and maximum of every column, as text."""
+    """Rows, nulls, distinct values, minimum and maximum of every column, as text.
+
+    Two passes: one of counts and extremes, one of distinct counts alone.  Mixing
+    the two kinds in one aggregate would make Spark copy every column into each
+    distinct group; kept apart, each distinct group carries only its column.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).alias(f"_n{i}"), F.countDistinct(c).alias(f"_d{i}"),
-                 F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    wide = df.agg(*aggs)
+        aggs += [F.count(c).alias(f"_n{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+    basic = df.agg(*aggs)
     cols = [F.struct(F.lit(f.name).alias("column_name"),
                      (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
-                     F.col(f"_d{i}").alias("distinct_values"),
                      _as_text(F.col(f"_lo{i}"), f.dataType).alias("min_value"),
                      _as_text(F.col(f"_hi{i}"), f.dataType).alias("max_value"))
             for i, f in enumerate(fields)]
-    return (wide.select("_rows", F.explode(F.array(*cols)).alias("_c"))
-            .select(F.lit(name).alias("table_name"), "_c.column_name",
-                    F.col("_rows").alias("rows"), "_c.nulls", "_c.distinct_values",
-                    "_c.min_value", "_c.max_value"))
+    basic = (basic.select("_rows", F.explode(F.array(*cols)).alias("_c"))
+             .select("_c.column_name", F.col("_rows").alias("rows"), "_c.nulls", "_c.min_value",
+                     "_c.max_value"))
+    distinct = df.agg(*[F.countDistinct(F.col(f"`{f.name}`")).alias(f"_d{i}")
+                        for i, f in enumerate(fields)])
+    distinct = distinct.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"_d{i}").alias("distinct_values"))
+        for i, f in enumerate(fields)])).alias("_c")).select("_c.*")
+    return (basic.join(distinct, "column_name")
+            .select(F.lit(name).alias("table_name"), "column_name", "rows", "nulls",
+                    "distinct_values", "min_value", "max_value"))
 
 
 def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
