@@ -14,6 +14,15 @@ from spokewise.functions.money import PER_UNIT
 from spokewise.operators import cleaning
 from spokewise.operators.sales import current_orders, sales_lines
 from spokewise.sources.landing import read_landed
+from spokewise.sources.storage import read_table
+
+
+# Landed table name -> name of its clean table in the silver layer.
+SILVER_NAMES = {
+    "brands": "brands", "categories": "categories", "customers": "customers",
+    "store_orders": "orders", "order_items": "order_items", "products": "products",
+    "staffs": "staffs", "stocks": "stocks", "stores": "stores",
+}
 
 
 class Inputs:
@@ -26,6 +35,19 @@ class Inputs:
         self._raw: dict[str, DataFrame] = {}
         self._clean: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_silver(cls, spark: SparkSession, landing_dir: str, lake) -> "Inputs":
+        """Inputs whose clean tables are read from ``lake``'s silver layer.
+
+        Reports then run over the tables the daily refresh stored instead of
+        cleaning the landed tables again; landed tables still come from
+        ``landing_dir``.
+        """
+        src = cls(spark, landing_dir)
+        for landed, stored in SILVER_NAMES.items():
+            src._clean[landed] = read_table(spark, lake.silver(stored), lake.fmt)
+        return src
+
     def raw(self, table: str) -> DataFrame:
         """A landed table bound to its declared schema."""
         if table not in self._raw:

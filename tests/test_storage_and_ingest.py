@@ -153,3 +153,11 @@ def test_matches_reference_sql(spark, lake_root, name):
     from tests.helpers import assert_same_rows, duck
     d = data_dir("odd")
     assert_same_rows(getattr(jobs, name)(spark, d), duck(d), getattr(R, name.upper()))
+
+
+def test_reports_over_the_silver_layer_equal_reports_over_landed(spark, lake_root):
+    from spokewise.operators.reports import order_totals
+    d = data_dir("sf0.001")
+    jobs.daily_refresh(spark, d)
+    silver = Inputs.from_silver(spark, d, Lake(lake_root, "parquet"))
+    assert _rows(order_totals(silver.lines)) == _rows(order_totals(Inputs(spark, d).lines))
