@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.customers import rfm_scores
 from spokewise.operators.lineage import cut as _cut
+from spokewise.operators.ranking import global_row_number
 from spokewise.operators.reports import dim, order_rollup, product_dim
 
 # Customer segments ------------------------------------------------------------
@@ -221,66 +222,75 @@ def als_model(counts: DataFrame, rank: int = 10, seed: int = 11):
     return als.fit(counts)
 
 
-def _affinity(model) -> tuple[DataFrame, DataFrame, F.Column]:
-    uf = model.userFactors.select(F.col("id").cast("long").alias("customer_id"),
-                                  F.col("features").alias("_u"))
-    itf = model.itemFactors.select(F.col("id").cast("long").alias("product_id"),
-                                   F.col("features").alias("_v"))
-    dot = F.aggregate(F.zip_with("_u", "_v", lambda a, b: a * b), F.lit(0.0),
-                      lambda acc, x: acc + x)
-    return uf, itf, dot
+# Ranks up to this many are looked up through a broadcast of that many rows.
+BROADCAST_RANKS = 10_000
+# Candidate ranks of one customer are generated in chunks of this many, so a
+# customer who bought a large part of the catalogue spreads over many tasks.
+RANK_CHUNK = 1_024
+
+
+def popular_unbought(lines: DataFrame, k: int = 10) -> DataFrame:
+    """Each customer's ``k`` most-ordered products they have not bought, exactly.
+
+    Products are ranked once by the number of orders holding them (ties by
+    id).  A customer who bought ``n`` products finds their top ``k`` unbought
+    among ranks 1 .. k + n, so each customer gets exactly k + n candidate ranks:
+    the work is linear in purchases and no candidate list is capped.
+    """
+    spark = lines.sparkSession
+    bought = lines.filter(F.col("customer_id").isNotNull()) \
+        .select("customer_id", "product_id").distinct()
+    pop = lines.groupBy("product_id").agg(F.countDistinct("order_id").alias("orders_with_product"))
+    ranked = global_row_number(pop, [F.col("orders_with_product").desc(), F.col("product_id").asc()])
+    depth = bought.groupBy("customer_id").agg((F.count(F.lit(1)) + F.lit(k)).alias("_depth"))
+    chunks = (depth.select("customer_id", "_depth", F.explode(
+        F.sequence(F.lit(0), F.floor((F.col("_depth") - 1) / RANK_CHUNK).cast("int"))).alias("_c"))
+        .repartition("customer_id", "_c"))
+    cand = chunks.select("customer_id", F.explode(F.sequence(
+        (F.col("_c") * RANK_CHUNK + 1).cast("long"),
+        F.least(F.col("_depth"), (F.col("_c") + 1) * RANK_CHUNK).cast("long"))).alias("r"))
+    top = F.broadcast(ranked.filter(F.col("r") <= BROADCAST_RANKS))
+    found = (cand.filter(F.col("r") <= BROADCAST_RANKS).join(top, "r")
+             .unionByName(cand.filter(F.col("r") > BROADCAST_RANKS)
+                          .join(ranked.filter(F.col("r") > BROADCAST_RANKS), "r")))
+    unbought = found.join(bought, ["customer_id", "product_id"], "left_anti")
+    w = Window.partitionBy("customer_id").orderBy("r")
+    return (unbought.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .select("customer_id", F.col("rank").cast("int"), "product_id",
+                    F.col("orders_with_product").cast("long")))
 
 
 def product_recommendations(lines: DataFrame, products: DataFrame, k: int = 10,
                             method: str = "popular") -> DataFrame:
     """Top ``k`` products per customer among those the customer has not bought yet.
 
-    Both methods learn from all customers' purchases and are exact: no customer
-    loses a candidate to a cap.
-
-    * ``"popular"`` (default) ranks products by the number of orders holding
-      them and breaks ties by the customer's ALS affinity.  The candidates are
-      every product whose order count reaches that of the (k + m)-th product,
-      ``m`` being the most products any customer bought, so removing a
-      customer's own products still leaves their exact top ``k``.  On held-out
-      last orders of the sample data this beat pure ALS by a wide margin.
-    * ``"als"`` ranks by ALS affinity alone, taking each customer's top k + m
-      from ``recommendForAllUsers``.
+    * ``"popular"`` (default): the most-ordered products each customer has not
+      bought (:func:`popular_unbought`), exact and linear in purchases.  On
+      held-out last orders of the sample data it found far more of the bought
+      products than ALS.
+    * ``"als"``: ALS (implicit feedback) affinity; each customer's top k + m
+      from ``recommendForAllUsers``, m being the most products any customer
+      bought, which stays exact but grows with the heaviest buyer.
     """
-    counts = purchase_counts(lines).persist()
-    most_bought = counts.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
-    model = als_model(counts)
-    bought = counts.select("customer_id", "product_id")
-    if method == "als":
-        recs = model.recommendForAllUsers(k + most_bought).select(
-            "customer_id", F.explode("recommendations").alias("r")).select(
-            "customer_id", F.col("r.product_id").cast("long").alias("product_id"),
-            F.col("r.rating").cast("double").alias("score"), F.lit(0).alias("_orders"))
-    elif method == "popular":
-        pop = lines.groupBy("product_id").agg(F.countDistinct("order_id").alias("_orders"))
-        edge = (pop.orderBy(F.col("_orders").desc()).limit(k + most_bought)
-                .agg(F.min("_orders")).first()[0])
-        # Candidates: a short list of products, bounded by k + m plus ties at the edge.
-        cand = [(r.product_id, r._orders)
-                for r in pop.filter(F.col("_orders") >= F.lit(edge or 0)).collect()]
-        users = counts.select("customer_id").distinct()
-        cand_df = F.array(*[F.struct(F.lit(p).cast("long").alias("product_id"),
-                                     F.lit(n).cast("long").alias("_orders")) for p, n in cand])
-        uf, itf, dot = _affinity(model)
-        recs = (users.select("customer_id", F.explode(cand_df).alias("c"))
-                .select("customer_id", "c.product_id", "c._orders")
-                .join(uf, "customer_id", "left").join(F.broadcast(itf), "product_id", "left")
-                .select("customer_id", "product_id", "_orders",
-                        F.coalesce(dot, F.lit(0.0)).alias("score")))
+    if method == "popular":
+        recs = popular_unbought(lines, k).withColumn("affinity", F.lit(None).cast("double"))
+    elif method == "als":
+        counts = purchase_counts(lines).persist()
+        most_bought = counts.groupBy("customer_id").count().agg(F.max("count")).first()[0] or 0
+        model = als_model(counts)
+        raw = model.recommendForAllUsers(k + most_bought).select(
+            "customer_id", F.explode("recommendations").alias("x")).select(
+            "customer_id", F.col("x.product_id").cast("long").alias("product_id"),
+            F.col("x.rating").cast("double").alias("affinity"))
+        unbought = raw.join(counts.select("customer_id", "product_id"),
+                            ["customer_id", "product_id"], "left_anti")
+        w = Window.partitionBy("customer_id").orderBy(F.col("affinity").desc(), "product_id")
+        pop = lines.groupBy("product_id").agg(
+            F.countDistinct("order_id").alias("orders_with_product"))
+        recs = (unbought.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+                .join(pop, "product_id", "left"))
     else:
         raise ValueError(f"unknown method {method!r}")
-    unbought = recs.join(bought, ["customer_id", "product_id"], "left_anti")
-    w = Window.partitionBy("customer_id").orderBy(F.col("_orders").desc(), F.col("score").desc(),
-                                                  F.col("product_id"))
-    out = (unbought.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-           .join(product_dim(products, "product_name"), "product_id", "left")
-           .select("customer_id", F.col("rank").cast("int"), "product_id",
-                   F.col("_orders").cast("long").alias("orders_with_product"),
-                   F.col("score").cast("double").alias("affinity"), "product_name"))
-    counts.unpersist()
-    return out
+    return (recs.join(product_dim(products, "product_name"), "product_id", "left")
+            .select("customer_id", F.col("rank").cast("int"), "product_id",
+                    F.col("orders_with_product").cast("long"), "affinity", "product_name"))

@@ -47,3 +47,24 @@ def quintile_score(df: DataFrame, col: str, higher_is_better: bool, name: str) -
     better = (F.col("total") - F.col("below") - F.col("same")) if higher_is_better else F.col("below")
     c = c.select(col, (F.lit(1) + F.floor(F.lit(5) * better / F.col("total"))).cast("int").alias(name))
     return df.join(c, col, "left")
+
+
+def global_row_number(df: DataFrame, order: list, name: str = "r",
+                      ranges: int | None = None) -> DataFrame:
+    """Add ``name`` = 1-based position of each row in the total order ``order``.
+
+    ``order`` must be a total order (end it with a unique column).  Rows are
+    range-partitioned by it, numbered inside each range, and shifted by the
+    rows of all earlier ranges, so no single task sees every row.
+    """
+    if ranges is None:
+        ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut(df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = ranged.withColumn("_pos", F.row_number().over(
+        Window.partitionBy("_range").orderBy(*order)))
+    totals = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_in_range"))
+    # One row per range: a few hundred rows at most, so a global window here is cheap.
+    totals = totals.withColumn("_offset", F.coalesce(F.sum("_in_range").over(
+        Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (ranged.join(F.broadcast(totals.select("_range", "_offset")), "_range")
+            .select(*df.columns, (F.col("_offset") + F.col("_pos")).cast("long").alias(name)))

@@ -181,3 +181,35 @@ def test_table_profile_counts_and_text(spark):
     assert got[("order_items", "discount")].max_value == "0.2"
     lo = got[("store_orders", "landed_at")].min_value
     assert len(lo) == 26 and lo[10] == " " and lo[19] == "."
+
+
+def test_global_row_number_matches_sort(spark):
+    from spokewise.operators.ranking import global_row_number
+    # Made-up values with many ties.
+    rows = [(i, (i * 37) % 11) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, v long")
+    got = {r.id: r.r for r in global_row_number(
+        df, [F.col("v").desc(), F.col("id").asc()], ranges=7).collect()}
+    want = {i: n + 1 for n, (i, _) in enumerate(sorted(rows, key=lambda t: (-t[1], t[0])))}
+    assert got == want
+
+
+def test_popular_unbought_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(models, "RANK_CHUNK", 7)
+    monkeypatch.setattr(models, "BROADCAST_RANKS", 5)
+    lines = Inputs(spark, data_dir("odd")).lines
+    rows = lines.select("customer_id", "product_id", "order_id").collect()
+    orders_of = defaultdict(set)
+    bought = defaultdict(set)
+    for r in rows:
+        orders_of[r.product_id].add(r.order_id)
+        if r.customer_id is not None:
+            bought[r.customer_id].add(r.product_id)
+    ranking = sorted(orders_of, key=lambda p: (-len(orders_of[p]), p))
+    got = defaultdict(list)
+    for r in models.popular_unbought(lines, k=4).collect():
+        got[r.customer_id].append((r.rank, r.product_id))
+    assert set(got) == set(bought)
+    for c, items in bought.items():
+        want = [p for p in ranking if p not in items][:4]
+        assert [p for _, p in sorted(got[c])] == want
