@@ -49,9 +49,10 @@ def merge_latest(target: str, batch: DataFrame, key: str = "order_id",
         return
     batch = _with_range(batch, key, range_width)
     if table_exists(spark, target):
-        # The touched ranges: one small number per range, never per row.
-        touched = [r[0] for r in batch.select(RANGE_COL).distinct().collect()]
-        stored = spark.read.parquet(target).filter(F.col(RANGE_COL).isin(touched))
+        # A semi-join on the touched ranges; dynamic partition pruning reads
+        # only those partitions of the stored table.
+        touched = batch.select(RANGE_COL).distinct()
+        stored = spark.read.parquet(target).join(touched, RANGE_COL, "left_semi")
         batch = latest_per_key(stored.unionByName(batch), key, version_col)
     merged = cut(batch)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -161,3 +161,15 @@ def test_reports_over_the_silver_layer_equal_reports_over_landed(spark, lake_roo
     jobs.daily_refresh(spark, d)
     silver = Inputs.from_silver(spark, d, Lake(lake_root, "parquet"))
     assert _rows(order_totals(silver.lines)) == _rows(order_totals(Inputs(spark, d).lines))
+
+
+def test_merge_reads_only_touched_ranges(spark, tmp_path):
+    raw = Inputs(spark, data_dir("odd")).raw("store_orders")
+    parsed = cleaning.converted(raw, cleaning.orders_spec())
+    target = str(tmp_path / "cur")
+    merge.merge_latest(target, parsed, range_width=1000)
+    batch = merge._with_range(parsed.filter(F.col("order_id") < 1000), "order_id", 1000)
+    touched = batch.select(merge.RANGE_COL).distinct()
+    stored = spark.read.parquet(target).join(touched, merge.RANGE_COL, "left_semi")
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan.lower()
