@@ -173,3 +173,18 @@ def test_merge_reads_only_touched_ranges(spark, tmp_path):
     stored = spark.read.parquet(target).join(touched, merge.RANGE_COL, "left_semi")
     plan = stored._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan.lower()
+
+
+def test_lookback_picks_up_late_rows_once(spark, tmp_path):
+    src = spark.read.parquet(data_dir("odd") + "/store_orders.parquet")
+    cut_at = src.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+    target = str(tmp_path / "bronze")
+    first = src.filter(F.col("landed_at") <= F.lit(cut_at))
+    # Hold back some early rows: they land after the first run, below its mark.
+    early_late = first.filter(F.col("order_id") % 7 == 0)
+    ingest.ingest_increment(first.exceptAll(early_late), target)
+    ingest.ingest_increment(src, target)
+    assert read_table(spark, target).count() < src.count()
+    ingest.ingest_increment(src, target, lookback="3650 days")
+    assert _rows(read_table(spark, target)) == _rows(src)
+    assert ingest.ingest_increment(src, target, lookback="3650 days") is False
