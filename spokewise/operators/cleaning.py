@@ -115,8 +115,8 @@ def clean(df: DataFrame, spec: TableSpec) -> DataFrame:
 def orders_spec(required_from_shipped: bool = False) -> TableSpec:
     """Orders: strict dates, days to shipment and accounting month.
 
-    ``required_from_shipped`` reproduces the original job, which overwrote the
-    required date with the shipped date.
+    ``required_from_shipped`` copies the shipped date into the required date, for
+    compatibility with tables built that way.
     """
     convert = {
         "order_date": parse_date,

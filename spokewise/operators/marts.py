@@ -1,11 +1,11 @@
 """The four gold sales marts.
 
-They compute what the original jobs computed, including the two different
-revenue formulas: sales per location take the discount once per line, sales
-per category take it on every unit.  Each mart is ordered and small (its rows
-are bounded by the store, seller and category dimensions times the months), so
-sorting it is cheap.  The seller and store marts are written in SQL over
-session views, as the original jobs were.
+Their columns, names and formulas are the published definitions the sales
+reports rely on, including two different revenue readings: sales per location
+take the discount once per line, sales per category take it on every unit.
+Each mart is ordered and small (its rows are bounded by the store, seller and
+category dimensions times the months), so sorting it is cheap.  The seller and
+store marts are written in SQL over session views.
 """
 
 from __future__ import annotations
