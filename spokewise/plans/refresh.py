@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.operators import cleaning, marts
@@ -57,9 +58,11 @@ class Refresh:
 
     def _clean(self, landed: str, stored: str) -> int:
         clean = cleaning.CLEANERS[landed](read_landed(self.spark, self.landing_dir, landed))
-        path = self.lake.silver(stored)
-        write_table(clean, path, fmt=self.lake.fmt)
-        return read_table(self.spark, path, self.lake.fmt).count()
+        # The write itself counts the rows it stores; no second pass is needed.
+        written = Observation(f"rows_{stored}")
+        write_table(clean.observe(written, F.count(F.lit(1)).alias("rows")),
+                    self.lake.silver(stored), fmt=self.lake.fmt)
+        return written.get["rows"]
 
     def _silver(self, stored: str) -> DataFrame:
         return read_table(self.spark, self.lake.silver(stored), self.lake.fmt)
@@ -76,9 +79,11 @@ class Refresh:
         else:
             df = marts.units_by_store_month(o, i, self._silver("stores"))
         stored = marts.STORED_NAMES[name]
-        publish(df, [(self.lake.fmt, self.lake.gold(stored), True),
-                     ("parquet", self.lake.gold(stored, "parquet"), False)], keep_order=True)
-        return read_table(self.spark, self.lake.gold(stored), self.lake.fmt).count()
+        written = Observation(f"rows_{stored}")
+        publish(df.observe(written, F.count(F.lit(1)).alias("rows")),
+                [(self.lake.fmt, self.lake.gold(stored), True),
+                 ("parquet", self.lake.gold(stored, "parquet"), False)], keep_order=True)
+        return written.get["rows"]
 
     def run(self) -> list[tuple[str, int]]:
         """Run every step in order; raise :class:`RefreshFailed` at the first failure."""
