@@ -771,3 +771,23 @@ SELECT dn.store_id, dn.month, COUNT(*) AS orders,
   FROM op JOIN dn USING (order_id) WHERE completed > opened
  GROUP BY 1, 2
 """
+
+STORE_CATEGORY_MIX = CLEAN + f"""
+, pc AS (SELECT p.products_id, c.category_id FROM {_PRODUCTS1} p
+           JOIN clean_categories c ON c.category_id = p.category_id)
+, per AS (SELECT l.store_id, pc.category_id, COUNT(*) AS lines, SUM(l.amount) AS rev
+            FROM sales_lines l LEFT JOIN pc ON pc.products_id = l.product_id GROUP BY 1, 2)
+, st AS (SELECT store_id, SUM(rev) AS srev FROM per GROUP BY 1)
+SELECT per.store_id, per.category_id, per.lines, CAST(per.rev AS DOUBLE) AS revenue,
+       CASE WHEN st.srev <> 0 THEN CAST(per.rev AS DOUBLE) / CAST(st.srev AS DOUBLE) END
+           AS revenue_share
+  FROM per JOIN st USING (store_id)
+"""
+
+REPEAT_CUSTOMER_RATE_BY_STORE = CLEAN + """
+, per AS (SELECT store_id, customer_id, COUNT(DISTINCT order_id) AS n FROM sales_lines
+           WHERE customer_id IS NOT NULL GROUP BY 1, 2)
+SELECT store_id, COUNT(*) AS customers, COUNT(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       COUNT(*) FILTER (WHERE n >= 2) / COUNT(*) AS repeat_rate
+  FROM per GROUP BY 1
+"""

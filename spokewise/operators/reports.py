@@ -259,3 +259,22 @@ def seller_store_mismatch(lines: DataFrame, staffs: DataFrame) -> DataFrame:
         F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
         F.countDistinct("staff_id").alias("sellers"),
         F.countDistinct("_home").alias("home_stores"), money_sum().alias("revenue"))
+
+
+def store_category_mix(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each category's lines, revenue and share of the store's revenue, per store.
+
+    Lines whose product or category is unknown form the null category.  The
+    share is the category's revenue over the store's non-null revenue, null
+    when the store has none.
+    """
+    with_cat = lines.join(product_category(products, categories).select(
+        "product_id", "category_id"), "product_id", "left")
+    per = with_cat.groupBy("store_id", "category_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("_rev"))
+    store = per.groupBy("store_id").agg(F.sum("_rev").alias("_store_rev"))
+    return per.join(store, "store_id").select(
+        "store_id", "category_id", "lines", F.col("_rev").cast("double").alias("revenue"),
+        F.when(F.col("_store_rev") != 0,
+               F.col("_rev").cast("double") / F.col("_store_rev").cast("double"))
+        .alias("revenue_share"))

@@ -648,3 +648,14 @@ def order_open_duration(spark: SparkSession, landing_dir: str) -> DataFrame:
     parsed = cleaning.converted(Inputs(spark, landing_dir).raw("store_orders"),
                                 cleaning.orders_spec())
     return orders.order_open_duration(parsed)
+
+
+def store_category_mix(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Each category's share of every store's revenue."""
+    src, lines = _lines(spark, landing_dir)
+    return reports.store_category_mix(lines, src.clean("products"), src.clean("categories"))
+
+
+def repeat_customer_rate_by_store(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Share of each store's customers who ordered there more than once."""
+    return customers.repeat_customer_rate_by_store(_lines(spark, landing_dir)[1])

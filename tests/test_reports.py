@@ -19,6 +19,7 @@ NAMES = [
     "store_revenue_mom_growth", "category_yoy_growth", "store_running_revenue",
     "rolling_28d_store_revenue", "catalog_price_mismatch", "discount_outliers", "orphan_keys",
     "duplicate_keys", "product_tiers", "seller_store_mismatch", "order_open_duration",
+    "store_category_mix", "repeat_customer_rate_by_store",
 ]
 
 
