@@ -631,7 +631,7 @@ STREAM_ORDER_DEDUP = "SELECT DISTINCT * FROM store_orders"
 STREAM_DAILY_ORDERS_BY_STORE = f"""
 WITH o AS (SELECT DISTINCT order_id, landed_at, store_id, {_d("order_date")} AS order_date
              FROM store_orders),
-f AS (SELECT *, CAST(landed_at AS DATE) < order_date + 8 AS on_time FROM o
+f AS (SELECT *, CAST(timezone('UTC', landed_at) AS DATE) < order_date + 8 AS on_time FROM o
        WHERE order_date IS NOT NULL AND store_id IS NOT NULL)
 SELECT store_id, order_date, COUNT(DISTINCT order_id) FILTER (WHERE on_time) AS orders,
        COUNT(*) FILTER (WHERE NOT on_time) AS late_rows
@@ -639,7 +639,7 @@ SELECT store_id, order_date, COUNT(DISTINCT order_id) FILTER (WHERE on_time) AS
 """
 
 STREAM_DAILY_STORE_REVENUE = CLEAN + """
-SELECT o.store_id, CAST(i.landed_at AS DATE) AS landing_day, COUNT(*) AS lines,
+SELECT o.store_id, CAST(timezone('UTC', i.landed_at) AS DATE) AS landing_day, COUNT(*) AS lines,
        CAST(SUM(i.quantity) AS BIGINT) AS units,
        CAST(SUM(i.quantity * (i.list_price - i.discount)) AS DOUBLE) AS revenue
   FROM (SELECT DISTINCT * FROM clean_order_items) i JOIN current_orders o USING (order_id)
@@ -655,7 +655,7 @@ SELECT o.customer_id, COUNT(*) AS lines, CAST(SUM(i.quantity) AS BIGINT) AS unit
 """
 
 LANDING_LATENESS_BY_DAY = f"""
-WITH o AS (SELECT CAST(landed_at AS DATE) AS landing_day, {_d("order_date")} AS od
+WITH o AS (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_day, {_d("order_date")} AS od
              FROM store_orders)
 SELECT landing_day, COUNT(*) AS rows, COUNT(*) FILTER (WHERE od IS NULL) AS bad_dates,
        COUNT(*) FILTER (WHERE date_diff('day', od, landing_day) > 2) AS late_rows,

@@ -96,3 +96,17 @@ def test_same_results_with_ansi_on_and_off(spark, lake_root, name):
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
     assert on == off
+
+
+@pytest.mark.parametrize("name", ["table_profile", "dedupe_order_items", "order_open_duration",
+                                  "clean_orders"])
+def test_same_results_in_any_session_time_zone(spark, lake_root, name):
+    from tests.helpers import rows_of_spark
+    d = data_dir("odd")
+    utc = rows_of_spark(getattr(jobs, name)(spark, d))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = rows_of_spark(getattr(jobs, name)(spark, d))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
