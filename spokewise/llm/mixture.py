@@ -72,7 +72,7 @@ def apportion(cells: DataFrame, block_words: int) -> DataFrame:
 
 def mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source",
         weights: tuple[int, ...] = WEIGHTS, total_share: float = 1.5, max_repeats: int = 2,
-        block_words: int = 64, shard_words: int = 1 << 24, seed: int = 42,
+        block_words: int = 64, shard_words: int = 1 << 22, seed: int = 42,
         columns: list[str] | None = None) -> DataFrame:
     """Say how much of every document the mixture takes.
 

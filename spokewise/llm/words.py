@@ -101,3 +101,11 @@ def shingle_hashes(words_: np.ndarray, bounds: np.ndarray, size: int) -> tuple[n
         own = words_[bounds[t]:bounds[t + 1]]
         out[out_bounds[t]] = (own * powers[:len(own)]).sum(dtype=np.uint64)
     return mix(out), out_bounds
+
+
+def slices(texts: pa.Array, max_bytes: int = 1 << 21) -> list[tuple[int, int]]:
+    """Cut a column into runs of whole texts of about ``max_bytes``, to bound the arrays made of them."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    part = (np.cumsum(sizes) - sizes) // max_bytes
+    cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(texts)]
+    return [(int(a), int(b)) for a, b in zip(cuts[:-1], cuts[1:]) if b > a]
