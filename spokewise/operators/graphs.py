@@ -129,21 +129,25 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(out)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(e: DataFrame) -> tuple:
+    h = F.xxhash64("a", "b")
+    return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h % (1 << 31))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (the smallest node of its component) for every node on an edge.
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) turn each component into a star
-    around its smallest node in O(log^2 n) rounds.
+    around its smallest node in O(log^2 n) rounds, and stop when a round changes
+    no edge.
     """
     e = _cut(_undirected(edges.select(F.col(edges.columns[0]).alias("a"),
                                       F.col(edges.columns[1]).alias("b"))))
-    for _ in range(max_rounds):
-        nxt = _cut(_small_star(_large_star(e)))
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
-        e = nxt
-        if same:
-            break
+    before, now = None, _fingerprint(e)
+    while now != before:
+        e = _cut(_small_star(_large_star(e)))
+        before, now = now, _fingerprint(e)
     return (e.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(e.select(F.col("b").alias("node"), F.col("b").alias("component")))
             .groupBy("node").agg(F.min("component").alias("component")))
