@@ -21,8 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from spokewise.llm.word_bpe import WordEncoder
 from spokewise.llm.words import slices
 from spokewise.operators.lineage import cut
 
@@ -30,7 +30,7 @@ from spokewise.operators.lineage import cut
 CLASS_TOKENS, SPARE = 16, 64
 #: Words whose ids a process remembers, in some 200 MB.
 CACHE = 1_000_000
-_KNOWN: dict[str, tuple[Tokenizer, dict[str, bytes]]] = {}
+_KNOWN: dict[str, tuple[WordEncoder, dict[str, bytes]]] = {}
 
 
 def _encoder(path: str, end_id: int):
@@ -40,9 +40,8 @@ def _encoder(path: str, end_id: int):
     once and remembered, from one task of a process to the next.
     """
     if path not in _KNOWN:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        _KNOWN[path] = Tokenizer.from_file(path), {}
-    (tokenizer, known), end = _KNOWN[path], np.uint32(end_id).tobytes()
+        _KNOWN[path] = WordEncoder(path), {}
+    (encoder, known), end = _KNOWN[path], np.uint32(end_id).tobytes()
 
     def encode(texts: list[str | None]) -> list[bytes]:
         parted = [(t or "").replace("\n", " ").split(" ") for t in texts]
@@ -50,8 +49,7 @@ def _encoder(path: str, end_id: int):
         if len(known) + len(new) > CACHE:
             known.clear()
             new = list(set().union(*parted))
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+        known.update(zip(new, encoder.encode(new)))
         return [b"".join(map(known.__getitem__, words)) + end for words in parted]
     return encode
 
