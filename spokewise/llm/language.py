@@ -145,10 +145,13 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
     """
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"),
                        F.col(f"`{lang}`").alias("lang")).filter("text IS NOT NULL AND lang IS NOT NULL")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key"))
-    chosen = rows.select("key", "lang").withColumn("place", place).filter(F.col("place") <= sample)
-    rows = rows.drop("lang").join(chosen, "key")
-    grams = (rows.filter("place % 5 <> 0").select("lang", "text")
+    rows = rows.withColumn("place", F.xxhash64("key"))
+    first = Window.partitionBy("lang").orderBy("place")
+    chosen = rows.select("lang", "place").withColumn("_r", F.row_number().over(first)).filter(F.col("_r") <= sample)
+    # One row per language tells how far its sample reaches, so no text needs to move.
+    reach = chosen.groupBy("lang").agg(F.max("place").alias("_last"))
+    rows = rows.join(F.broadcast(reach), "lang").filter(F.col("place") <= F.col("_last"))
+    grams = (rows.filter("pmod(place, 5) <> 0").select("lang", "text")
              .mapInArrow(_counted, "lang string, gram bigint, n bigint")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())  # bounded by the sample
     if grams.empty:
@@ -156,7 +159,7 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "l
     models = fit_counts({x: (np.sort(g.gram.to_numpy().view(np.uint64)),
                              g.n.to_numpy()[np.argsort(g.gram.to_numpy().view(np.uint64))])
                          for x, g in grams.groupby("lang")})
-    held = rows.filter("place % 5 = 0").select("lang", "text").mapInArrow(
+    held = rows.filter("pmod(place, 5) = 0").select("lang", "text").mapInArrow(
         _own_entropies(models), "lang string, bits double").groupBy("lang").agg(
         F.max("bits").alias("most")).collect()
     most = {r["lang"]: r["most"] for r in held}

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.operators.lineage import cut
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 PROSE = INLINE | set("p h1 h2 h3 h4 h5 h6 blockquote pre li dd dt td th tr tbody".split())
@@ -169,7 +171,7 @@ def extract(pages: DataFrame, *, key: str = "page_id", url: str = "url", html: s
     key_type = pages.schema[key].dataType.simpleString()
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     placed = rows.select("key", host.alias("host"), "html").filter("key IS NOT NULL AND html IS NOT NULL AND host <> ''")
-    found = placed.mapInArrow(_subtrees, f"key {key_type}, host string, element bigint, content bigint")
+    found = cut(placed.mapInArrow(_subtrees, f"key {key_type}, host string, element bigint, content bigint"))
     shared = (found.groupBy("host", "element", "content").agg(F.lit(1).alias("_one")).groupBy("host", "element")
               .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages).select("host", "element"))
     template = found.select("key", "host", "element").join(shared, ["host", "element"]).groupBy("key").agg(
