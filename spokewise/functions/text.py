@@ -23,7 +23,7 @@ def blank_to_null(c: Column | str) -> Column:
 def digits_to_int(c: Column | str) -> Column:
     """Text made only of ASCII digits read as an int (leading zeros lost); else null."""
     col = _c(c)
-    return F.when(col.rlike(r"^[0-9]+$"), col.try_cast("int"))
+    return F.when(col.rlike(r"\A[0-9]+\z"), col.try_cast("int"))
 
 
 def strip_spaces(c: Column | str) -> Column:

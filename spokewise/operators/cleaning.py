@@ -39,35 +39,6 @@ class TableSpec:
     derive: Callable[[DataFrame], DataFrame] | None = None
 
 
-def require(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop a row if any listed column is null (NaN is a value, not a null)."""
-    if not cols:
-        return df
-    cond = F.col(cols[0]).isNotNull()
-    for c in cols[1:]:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
-
-
-def keep_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows whose listed values are all ``> 0``."""
-    for c in cols:
-        df = df.filter(F.col(c) > 0)
-    return df
-
-
-def keep_non_negative(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows whose listed values are all ``>= 0``."""
-    for c in cols:
-        df = df.filter(F.col(c) >= 0)
-    return df
-
-
-def keep_active(df: DataFrame, flag: str = "active") -> DataFrame:
-    """Keep rows whose flag is exactly 1."""
-    return df.filter(F.col(flag) == 1)
-
-
 def derive(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
     """Append columns, or replace same-named ones in place, keeping column order."""
     return df.withColumns(exprs)

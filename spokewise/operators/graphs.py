@@ -8,6 +8,8 @@ start.  Round counts are logarithmic in chain length or component diameter.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from spokewise.operators.lineage import cut as _cut
 
 # Management chains -----------------------------------------------------------
 
-def management_chains(staffs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def management_chains(staffs: DataFrame) -> DataFrame:
     """Chain of every staff member up to the top, by pointer jumping.
 
     Returns ``staff_id, depth, top_id, path, broken, in_cycle``.  A chain ends at
@@ -49,7 +51,7 @@ def management_chains(staffs: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.lit(False).alias("broken"))
     state = _cut(state)
     cols = state.columns
-    for _ in range(max_rounds):
+    while True:
         pend = state.filter(F.col("top_id").isNull())
         if pend.isEmpty():
             break
@@ -167,8 +169,7 @@ def star_edges(df: DataFrame, node: str, key: str) -> DataFrame:
 
 # Damped random walk rank ------------------------------------------------------
 
-def basket_rank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                max_rounds: int = 300) -> DataFrame:
+def basket_rank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank of the co-purchase graph, iterated through the baskets.
 
     ``baskets`` holds distinct ``(order_id, product_id)``.  The graph weight
@@ -187,7 +188,8 @@ def basket_rank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-12,
     if n == 0:
         return weights.select("product_id", F.lit(0.0).alias("rank"))
     rank = _cut(weights.select("product_id", "W", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_rounds):
+    last = math.inf
+    while True:
         share = rank.select("product_id", (F.col("rank") / F.col("W")).alias("_share"))
         with_share = member.join(share, "product_id")
         per_basket = with_share.groupBy("order_id").agg(F.sum("_share").alias("_basket_share"))
@@ -201,6 +203,8 @@ def basket_rank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-12,
         nxt = _cut(nxt)
         delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         rank = nxt.drop("_old")
-        if delta < tol:
+        # Rounding may keep the change above the tolerance; then it stops shrinking.
+        if delta < tol or delta >= last:
             break
+        last = delta
     return rank.select("product_id", "rank")

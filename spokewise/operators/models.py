@@ -44,6 +44,7 @@ def segment_features(lines: DataFrame) -> DataFrame:
 
 
 def _nearest(centres: list[list[float]]) -> F.Column:
+    """The nearest centre; a customer as near to its own, to within rounding, stays there."""
     dist = [sum((F.col(c) - F.lit(v)) ** 2 for c, v in zip(SEGMENT_FEATURES, ctr))
             for ctr in centres]
     best = F.lit(0)
@@ -51,10 +52,11 @@ def _nearest(centres: list[list[float]]) -> F.Column:
     for i in range(1, len(dist)):
         best = F.when(dist[i] < best_d, F.lit(i)).otherwise(best)
         best_d = F.least(best_d, dist[i])
-    return best
+    own = F.element_at(F.array(*dist), F.col("segment") + 1)
+    return F.when(own <= best_d + 1e-9, F.col("segment")).otherwise(best)
 
 
-def customer_segments(lines: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def customer_segments(lines: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Five behaviour segments: k-means on standardised features, refined to a fixed point.
 
     Spark ML's k-means gives the start; Lloyd rounds then move each customer to
@@ -67,7 +69,7 @@ def customer_segments(lines: DataFrame, k: int = 5, seed: int = 7, max_rounds: i
                    maxIter=30).fit(vec)
     cur = _cut(model.transform(vec).select("customer_id", *SEGMENT_FEATURES,
                                            F.col("segment").cast("int")))
-    for _ in range(max_rounds):
+    while True:
         means = cur.groupBy("segment").agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).collect()
         if len(means) < k:
             raise RuntimeError("a segment became empty; try another seed")

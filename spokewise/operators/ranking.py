@@ -41,7 +41,7 @@ def value_counts_below(df: DataFrame, col: str, ranges: int | None = None) -> Da
 def quintile_score(df: DataFrame, col: str, higher_is_better: bool, name: str) -> DataFrame:
     """Add ``name`` = 1 + floor(5 * b / n): b rows strictly better, n non-null rows.
 
-    Ties share a score, the best get 5 and a null value gets a null score.
+    Ties share a score, the best get 1 and a null value gets a null score.
     """
     c = value_counts_below(df, col)
     better = (F.col("total") - F.col("below") - F.col("same")) if higher_is_better else F.col("below")

@@ -458,16 +458,16 @@ def bronze_ingest_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Append newly landed order rows to the bronze orders table; return the table."""
     lake = Lake.for_run(spark, "bronze-orders")
     target = lake.bronze("store_orders")
-    ingest.ingest_increment(_landed_as_is(spark, landing_dir, "store_orders"), target)
-    return read_table(spark, target)
+    ingest.ingest_increment(_landed_as_is(spark, landing_dir, "store_orders"), target, fmt=lake.fmt)
+    return read_table(spark, target, lake.fmt)
 
 
 def bronze_ingest_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Append newly landed order lines to the bronze lines table; return the table."""
     lake = Lake.for_run(spark, "bronze-order-items")
     target = lake.bronze("order_items")
-    ingest.ingest_increment(_landed_as_is(spark, landing_dir, "order_items"), target)
-    return read_table(spark, target)
+    ingest.ingest_increment(_landed_as_is(spark, landing_dir, "order_items"), target, fmt=lake.fmt)
+    return read_table(spark, target, lake.fmt)
 
 
 DIMENSIONS = ("brands", "categories", "customers", "products", "staffs", "stocks", "stores")

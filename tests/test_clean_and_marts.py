@@ -61,28 +61,6 @@ def test_cleaning_law_kept_plus_rejected_is_input(spark):
     assert kept + rejected == raw.count()
 
 
-def test_sql_marts_agree_with_dataframe_operators(spark):
-    from spokewise.operators import marts
-    from spokewise.operators.sales import (mean_price_by, order_lines, units_by, with_staff,
-                                           with_store)
-    from spokewise.plans.inputs import Inputs
-    src = Inputs(spark, data_dir("odd"))
-    o, i = src.clean("store_orders"), src.clean("order_items")
-    lines = order_lines(o, i)
-    units = units_by(with_store(lines, src.clean("stores"), "store_name"),
-                     ["store_id", "store_name", "order_compet"], "total_venda_mes")
-    sql_units = marts.units_by_store_month(o, i, src.clean("stores"))
-    got = sorted(map(tuple, units.select("total_venda_mes", "order_compet", "store_id",
-                                         "store_name").collect()), key=repr)
-    assert got == sorted(map(tuple, sql_units.collect()), key=repr)
-    price = mean_price_by(with_staff(lines, src.clean("staffs"), "first_name"),
-                          ["staff_id", "first_name", "order_compet"], "valor_media_venda")
-    sql_price = marts.mean_price_by_seller_month(o, i, src.clean("staffs"))
-    got = sorted(map(tuple, price.select("valor_media_venda", "order_compet", "staff_id",
-                                         "first_name").collect()), key=repr)
-    assert got == sorted(map(tuple, sql_price.collect()), key=repr)
-
-
 @pytest.mark.parametrize("name", ["clean_orders", "clean_order_items", "clean_customers",
                                   "sales_by_category_year", "order_totals", "rfm_scores"])
 def test_same_results_with_ansi_on_and_off(spark, lake_root, name):

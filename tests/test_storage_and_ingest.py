@@ -188,3 +188,16 @@ def test_lookback_picks_up_late_rows_once(spark, tmp_path):
     ingest.ingest_increment(src, target, lookback="3650 days")
     assert _rows(read_table(spark, target)) == _rows(src)
     assert ingest.ingest_increment(src, target, lookback="3650 days") is False
+
+
+def test_half_finished_load_is_completed(spark, tmp_path):
+    src = spark.read.parquet(data_dir("odd") + "/store_orders.parquet")
+    cut_at = src.select(F.percentile_approx("landed_at", 0.5)).first()[0]
+    target = str(tmp_path / "bronze")
+    ingest.ingest_increment(src.filter(F.col("landed_at") <= F.lit(cut_at)), target)
+    # Some files of the next load are in place, among them the newest rows, but it never finished.
+    later = src.filter(F.col("landed_at") > F.lit(cut_at))
+    later.filter("order_id % 2 = 0").write.mode("append").parquet(target)
+    assert ingest.ingest_increment(src, target)
+    assert _rows(read_table(spark, target)) == _rows(src)
+    assert ingest.ingest_increment(src, target) is False
