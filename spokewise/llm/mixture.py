@@ -10,14 +10,18 @@ run are taken in part.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokewise.llm.words import SPACE_CLASS, SPACES, count_words
 from spokewise.operators.lineage import cut
 
 WEIGHTS = (3, 1, 2)
-_ALL = Window.partitionBy(F.lit(0))
+
+
+def _all() -> WindowSpec:
+    """All rows: only used on tables of one row per source or shard."""
+    return Window.partitionBy(F.lit(0))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_share: float,
@@ -33,13 +37,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], total_share: floa
     turn = (F.row_number().over(by_name) - 1) % len(weights)
     rows = sizes.withColumn("weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn + 1))
     rows = rows.withColumn("limit", max_repeats * F.col("source_size").cast("double"))
-    filling = _ALL.orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
+    filling = _all().orderBy(F.col("limit") / F.col("weight"), F.col("source").asc_nulls_last())
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
     onward = filling.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    level = ((total_share * F.sum("source_size").over(_ALL) - F.coalesce(F.sum("limit").over(before), F.lit(0.0)))
+    level = ((total_share * F.sum("source_size").over(_all()) - F.coalesce(F.sum("limit").over(before), F.lit(0.0)))
              / F.sum("weight").over(onward))
     rows = rows.withColumn("level", level).withColumn("open", F.col("limit") > F.col("level") * F.col("weight"))
-    first = F.min(F.when(F.col("open"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(_ALL)["level"]
+    first = F.min(F.when(F.col("open"), F.struct(F.col("limit") / F.col("weight"), "level"))).over(_all())["level"]
     return rows.select("source", "source_size",
                        F.when(F.col("open"), first * F.col("weight")).otherwise(F.col("limit")).alias("target"))
 
@@ -51,14 +55,14 @@ def apportion(cells: DataFrame, block_words: int) -> DataFrame:
     under any divisor the total allows are given at once; only the few around the
     margin are ranked.
     """
-    total = F.sum("goal").over(_ALL)
+    total = F.sum("goal").over(_all())
     blocks = F.round(total / block_words)
     due = F.when(total > 0, F.col("goal") / total * blocks).otherwise(0.0)
     # With C cells, rounding moves the divisor by at most C / 2 blocks in all.
-    slack = due * F.count(F.lit(1)).over(_ALL) / (2 * F.greatest(blocks, F.lit(1.0))) + 2
+    slack = due * F.count(F.lit(1)).over(_all()) / (2 * F.greatest(blocks, F.lit(1.0))) + 2
     rows = cells.withColumns({"_all": blocks.cast("long"), "_due": due, "_slack": slack}).withColumn(
         "_sure", F.greatest(F.lit(0), F.floor(F.col("_due") - F.col("_slack"))).cast("long"))
-    rows = rows.withColumn("_rest", F.col("_all") - F.sum("_sure").over(_ALL))
+    rows = rows.withColumn("_rest", F.col("_all") - F.sum("_sure").over(_all()))
     margin = (rows.filter("goal > 0").select(
         "source", "shard", "_rest", "goal",
         F.explode(F.sequence(F.col("_sure") + 1, F.ceil(F.col("_due") + F.col("_slack")))).alias("_k"))
