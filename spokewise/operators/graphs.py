@@ -111,6 +111,10 @@ def manager_team_sales(staffs: DataFrame, lines: DataFrame, chains: DataFrame) -
 
 # Connected components --------------------------------------------------------
 
+#: Edges per task: fewer would mostly write the file headers of shuffles.
+_EDGES_PER_TASK = 1 << 20
+
+
 def _undirected(e: DataFrame) -> DataFrame:
     return (e.filter(F.col("a") != F.col("b"))
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
@@ -148,7 +152,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
                                       F.col(edges.columns[1]).alias("b"))))
     before, now = None, _fingerprint(e)
     while now != before:
-        e = _cut(_small_star(_large_star(e)))
+        # Neither step adds edges, so the count before a round bounds both.
+        tasks = 1 + now[0] // _EDGES_PER_TASK
+        e = _cut(_small_star(_large_star(e.coalesce(tasks)).coalesce(tasks)).coalesce(tasks))
         before, now = now, _fingerprint(e)
     return (e.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(e.select(F.col("b").alias("node"), F.col("b").alias("component")))
