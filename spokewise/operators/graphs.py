@@ -9,11 +9,15 @@ start.  Round counts are logarithmic in chain length or component diameter.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.lineage import cut as _cut
+from spokewise.operators.lineage import forget
 
 
 # Management chains -----------------------------------------------------------
@@ -111,8 +115,42 @@ def manager_team_sales(staffs: DataFrame, lines: DataFrame, chains: DataFrame) -
 
 # Connected components --------------------------------------------------------
 
-#: Edges per task: fewer would mostly write the file headers of shuffles.
-_EDGES_PER_TASK = 1 << 20
+#: Edges that one task links on its own.
+EDGES_PER_TASK = 1 << 20
+
+
+def _linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the edges but the smallest of its component, and that smallest node."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends[:len(a)], ends[len(a):]
+    root = np.arange(len(nodes))
+    while (root[x] != root[y]).any():
+        np.minimum.at(root, np.maximum(root[x], root[y]), np.minimum(root[x], root[y]))
+        while (root[root] != root).any():
+            root = root[root]
+    inner = root != np.arange(len(nodes))
+    return nodes[inner], nodes[root[inner]]
+
+
+def _stars(edges_per_task: int):
+    """Replace each run of up to ``edges_per_task`` edges by one star per component of the run."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+
+        def linked() -> pa.RecordBatch:
+            ends = (pa.chunked_array([x.column(k) for x in held]) for k in "ab")
+            return pa.RecordBatch.from_arrays(
+                [pa.array(x, held[0].schema.field(0).type) for x in _linked(*(e.to_numpy() for e in ends))], names=["a", "b"])
+
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= edges_per_task:
+                yield linked()
+                held, n = [], 0
+        if held:
+            yield linked()
+    return run
 
 
 def _undirected(e: DataFrame) -> DataFrame:
@@ -140,21 +178,28 @@ def _fingerprint(e: DataFrame) -> tuple:
     return tuple(e.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h % (1 << 31))).first())
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node, component`` (the smallest node of its component) for every node on an edge.
 
-    Alternating large-star and small-star steps (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014) turn each component into a star
-    around its smallest node in O(log^2 n) rounds, and stop when a round changes
-    no edge.
+    Every task first links its own edges, which leaves at most one edge per node
+    and task.  Alternating large-star and small-star steps (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014) then link what the tasks
+    found, in O(log^2 n) rounds, until a round changes no edge or one task can link
+    all that is left.  Edges with a null end, or from a node to itself, are ignored.
     """
-    e = _cut(_undirected(edges.select(F.col(edges.columns[0]).alias("a"),
-                                      F.col(edges.columns[1]).alias("b"))))
+    a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
+    ends = edges.select(a.alias("a"), b.alias("b")).filter("a <> b")
+    kind = ", ".join(f"{c} {t}" for c, t in ends.dtypes)
+    link = _stars(edges_per_task)
+    e = _cut(ends.mapInArrow(link, kind))
     before, now = None, _fingerprint(e)
     while now != before:
-        # Neither step adds edges, so the count before a round bounds both.
-        tasks = 1 + now[0] // _EDGES_PER_TASK
-        e = _cut(_small_star(_large_star(e.coalesce(tasks)).coalesce(tasks)).coalesce(tasks))
+        tasks = 1 + now[0] // edges_per_task
+        stars = e.coalesce(tasks).mapInArrow(link, kind)
+        last, e = e, _cut(stars if tasks == 1 else _small_star(_large_star(stars)))
+        forget(last)
+        if tasks == 1:
+            break
         before, now = now, _fingerprint(e)
     return (e.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(e.select(F.col("b").alias("node"), F.col("b").alias("component")))

@@ -1,5 +1,6 @@
 """Hierarchy, identity components, baskets and rank against brute-force versions."""
 
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -181,3 +182,18 @@ def test_copurchase_rank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for v in nodes:
         assert got[v] == pytest.approx(r[idx[v]], rel=1e-6)
+
+
+@pytest.mark.parametrize("per_task", [5, 40, 1 << 20])
+def test_components_across_tasks(spark, per_task):
+    # Made-up random graph, with a self-link, a null end and repeated edges.
+    rng = random.Random(3)
+    edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(260)]
+    root = {i: i for e in edges for i in e if e[0] != e[1]}
+    for _ in root:
+        for a, b in edges:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    df = spark.createDataFrame([*edges, *edges[:20], (7, 7), (None, 3)], "a long, b long").repartition(7)
+    got = {r.node: r.component for r in graphs.connected_components(df, per_task).collect()}
+    assert got == root
