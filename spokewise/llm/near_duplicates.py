@@ -128,23 +128,21 @@ def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rare_shingles(sets: DataFrame, threshold: float, node_type: str) -> DataFrame:
     """Buckets that miss no similar pair: the rarest shingles of each document.
 
-    Two documents of similarity t share t / (1 + t) of all their shingles.  One of
-    them may therefore set aside its most common ones, up to one less than that, and
-    still shares one of the others.  How many follows from the partner's size, so
-    documents meet by size class, each 5% wider than the last.
+    Documents of similarity t share at least t of the larger one's shingles, so either
+    may set aside its most common ones, up to one less than that, and still shares one of
+    the others.  Their sizes differ by a factor of at most 1 / t, so only documents of the
+    same or neighbouring size classes of that width meet.
     """
     each = sets.mapInArrow(_exploded, f"node {node_type}, size bigint, bucket bigint")
     common = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("_n", F.lit(1)), "bucket"))
-    size, own = F.col("size"), F.floor(F.log("size") / math.log(1.05))
-    reach = math.ceil(-math.log(threshold) / math.log(1.05)) + 1
-    least = F.greatest(F.floor(F.pow(F.lit(1.05), F.col("_other")) - 1e-6), F.floor(size * threshold - 1e-6))
-    shared = F.ceil(threshold / (1 + threshold) * (size + least) - 1e-6)
-    return (each.join(common, "bucket", "left").withColumn("_r", place)
-            .filter((F.col("_r") <= size - F.ceil(size * threshold - 1e-6) + 1) & F.col("_n").isNotNull())
-            .withColumn("_other", F.explode(F.sequence(own - reach, own + reach)))
-            .filter(F.col("_r") <= size - shared + 1)
-            .select(F.xxhash64("bucket", F.least(own, "_other"), F.greatest(own, "_other")).alias("bucket"), "node"))
+    own = Window.partitionBy("node")
+    # A document's unique shingles come first; only their number matters.
+    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("_n", "bucket"))
+    size_class = F.floor(F.log("size") / (1e-6 - math.log(threshold)))
+    return (each.join(common, "bucket").withColumn("_r", place)
+            .filter(F.col("_r") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1)
+            .withColumn("_class", F.explode(F.array(size_class - 1, size_class)))
+            .select(F.xxhash64("bucket", "_class").alias("bucket"), "node"))
 
 
 def _similar(threshold: float):
@@ -225,6 +223,8 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
         if pivots == FEW:
             members = cut(_rare_shingles(sets.join(large.select("node").distinct(), "node", "left_semi"),
                                          threshold, node_type))
+        else:
+            members = large.select("bucket", "node")
         pivots *= 4
     texts = texts.join(found, "node", "left").select("copy", F.coalesce("component", "node").alias("class_id"))
     # A text's smallest key may be another row's, so copies are named by text.
