@@ -66,7 +66,7 @@ def test_mixture(docs):
 def test_near_duplicates(docs):
     r = by_id(near_duplicates.classes(docs))
     assert [r[k].class_id for k in range(1, 9)] == [1, 1, 1, 4, 5, 6, 7, 8]
-    assert [k for k in r if r[k].is_first] == [1, 4, 5, 6, 7, 8]
+    assert sorted(k for k in r if r[k].is_first) == [1, 4, 5, 6, 7, 8]
 
 
 def test_packing_keeps_every_token(docs):
