@@ -1,6 +1,6 @@
 """Iterative graph algorithms as DataFrame joins.
 
-Each round is a few joins and aggregations.  The state is checkpointed to the
+Each round is a few joins and aggregations.  The state is stored in the
 shared checkpoint folder every round, which keeps lineage short and lets a
 lost executor's work be recomputed from the last round rather than from the
 start.  Round counts are logarithmic in chain length or component diameter.
@@ -238,7 +238,7 @@ def basket_rank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-12) -
     n = weights.count()
     if n == 0:
         return weights.select("product_id", F.lit(0.0).alias("rank"))
-    rank = _cut(weights.select("product_id", "W", F.lit(1.0 / n).alias("rank")))
+    rank = stored = _cut(weights.select("product_id", "W", F.lit(1.0 / n).alias("rank")))
     last = math.inf
     while True:
         share = rank.select("product_id", (F.col("rank") / F.col("W")).alias("_share"))
@@ -252,6 +252,8 @@ def basket_rank(baskets: DataFrame, damping: float = 0.85, tol: float = 1e-12) -
             (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
             .alias("rank"), F.col("rank").alias("_old"))
         nxt = _cut(nxt)
+        forget(stored)
+        stored = nxt
         delta = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         rank = nxt.drop("_old")
         # Rounding may keep the change above the tolerance; then it stops shrinking.
