@@ -4,8 +4,9 @@ The counts of all documents' word pairs are partitioned by hash.  Every document
 go to the same partitions, are scored there and summed per document.  A pair seen once, which
 may be the document's own, backs off to the frequency of its second word.
 
-Words rarer than one in 2**20 count as one unknown word, so at most 2**20 word
-counts reach every task.  Pairs of the most frequent words occur in nearly every
+Every word and every pair keeps a count of its own.  The counts of the most
+frequent words, at most 2**20, are sent to every task.  Pairs with a rarer word are counted in a table, which is joined to the table of word counts and then to the
+documents' own pairs.  Pairs of the most frequent words occur in nearly every
 document; their counts, at most 4096, are also sent to every task instead of gathering
 a row per document in one partition.
 """
@@ -22,49 +23,70 @@ from pyspark.sql import functions as F
 from spokewise.llm.words import count_words, hashed_words, mix, slices
 from spokewise.operators.lineage import cut
 
-RAREST = 1 << 20
+USUAL = 1 << 20
 FREQUENT = 64
 BACKOFF = 0.4
 PAIRS_PER_PARTITION = 1 << 21
+#: Stands before each text's first word, and is counted once for each text with words.
+START = 0
 _BITS = np.uint64(21)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text")
-        found = [hashed_words(texts.slice(a, b - a))[0] for a, b in slices(texts)]
-        if found:
+        found, starts = [], 0
+        for a, b in slices(texts):
+            words, bounds = hashed_words(texts.slice(a, b - a))
+            found.append(words)
+            starts += int((np.diff(bounds) > 0).sum())
+        if starts:
             words, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.r_[START, words.view(np.int64)]), pa.array(np.r_[starts, n])],
+                                             names=["word", "n"])
 
 
 class Vocabulary:
-    """Word numbers by falling frequency; 0 is the unknown word, as each text's start is."""
+    """Numbers of the usual words by falling frequency; 0 is the start of a text."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, starts: int):
         order = np.lexsort((words, -counts))
-        self.counts = np.r_[max(1, total - int(counts.sum())), counts[order]].astype(np.float64)
+        self.counts = np.r_[max(1, starts), counts[order]].astype(np.float64)
         self.total = total
         by_hash = np.argsort(words[order])
         self.words, self.numbers = words[order][by_hash], by_hash + 1
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's pair with the one before it, as one number, and its text's index."""
+    def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Hash and number of each word and the one before it, whether both are usual, and the text's index."""
         words, bounds = hashed_words(texts)
-        number = np.zeros(len(words), np.uint64)
+        number, usual = np.zeros(len(words), np.uint64), np.zeros(len(words), bool)
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-            number = np.where(self.words[at] == words, self.numbers[at], 0).astype(np.uint64)
-        before = np.r_[np.zeros(1, np.uint64), number[:-1]][:len(number)]
-        before[bounds[:-1][bounds[:-1] < len(before)]] = 0
-        return (before << _BITS) | number, np.repeat(np.arange(len(texts)), np.diff(bounds))
+            usual = self.words[at] == words
+            number = np.where(usual, self.numbers[at], 0).astype(np.uint64)
+        first = bounds[:-1][np.diff(bounds) > 0]
+        before = []
+        for own, start in ((words, START), (number, 0), (usual, True)):
+            before.append(np.roll(own, 1))
+            before[-1][first] = start
+        return words, number, *before[:2], usual & before[2], np.repeat(np.arange(len(texts)), np.diff(bounds))
+
+    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each usual word's pair with a usual one before it, as one number, and its text's index."""
+        _, number, _, before, usual, doc = self._numbered(texts)
+        return (before[usual] << _BITS) | number[usual], doc[usual]
+
+    def rare_pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The hashes of all other pairs, and their texts' indices."""
+        word, _, before, _, usual, doc = self._numbered(texts)
+        return before[~usual], word[~usual], doc[~usual]
 
     def scores(self, pair: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of pairs seen so often, and whether they back off."""
         first, second = (pair >> _BITS).astype(np.int64), (pair & np.uint64((1 << 21) - 1)).astype(np.int64)
         off = count < 2
         return np.log(np.where(off, BACKOFF * self.counts[second] / self.total,
-                               np.maximum(count, 1) / np.maximum(self.counts[first], count))), off
+                               np.maximum(count, 1) / self.counts[first])), off
 
 
 def _frequent(pair: np.ndarray) -> np.ndarray:
@@ -117,6 +139,30 @@ def _dealt(vocabulary: Vocabulary, frequent: np.ndarray, parts: int):
     return run
 
 
+def _rare_pairs(vocabulary: Vocabulary):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            for a, b in slices(texts):
+                before, word, doc = vocabulary.rare_pairs(texts.slice(a, b - a))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").slice(a, b - a).take(pa.array(doc)), pa.array(before.view(np.int64)),
+                     pa.array(word.view(np.int64))], names=["key", "before", "word"])
+    return run
+
+
+def _rare_sums(pairs: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """What the pairs with a rare word add to each document's score."""
+    off = F.col("n") < 2
+    known = (pairs.groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("_of", F.when(off, F.col("word")).otherwise(F.col("before")))
+             .join(counts.select(F.col("word").alias("_of"), F.col("n").alias("_n")), "_of")
+             .select("before", "word", off.cast("double").alias("off"),
+                     F.log(F.when(off, BACKOFF * F.col("_n") / total).otherwise(F.col("n") / F.col("_n"))).alias("log")))
+    return pairs.join(known, ["before", "word"]).groupBy("key").agg(
+        F.sum("log").alias("log_sum"), F.sum("off").alias("backed_off"))
+
+
 def _summed(vocabulary: Vocabulary, key_type: pa.DataType):
     def run(table: pa.Table) -> pa.Table:
         pairs = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("pairs")])
@@ -145,9 +191,14 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     key_type = docs.schema[key].dataType.simpleString()
     counts = cut(rows.select("text").mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    usual = counts.filter(F.col("n") * RAREST >= total).toPandas()  # at most RAREST rows
-    vocabulary = Vocabulary(usual.word.to_numpy().astype(np.int64).view(np.uint64), usual.n.to_numpy().astype(np.int64), max(1, total))
+    is_start = F.col("word") == START
+    starts = counts.filter(is_start).agg(F.sum("n")).first()[0] or 0
+    sizes = counts.filter(~is_start).groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("n", ascending=False)
+    total = int((sizes.n * sizes.words).sum())
+    least = min(sizes.n[sizes.words.cumsum() <= USUAL], default=total + 1)
+    usual = counts.filter(~is_start & (F.col("n") >= int(least))).toPandas()  # at most USUAL rows
+    vocabulary = Vocabulary(usual.word.to_numpy().astype(np.int64).view(np.uint64), usual.n.to_numpy().astype(np.int64),
+                            max(1, total), starts)
     frequent = np.zeros(FREQUENT * FREQUENT)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     for r in (rows.select("text").mapInArrow(lambda b: _frequent_counts(shared.value)(b), "pair bigint, n bigint")
@@ -159,6 +210,8 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     arrow_type = pa.int64() if key_type == "bigint" else pa.int32() if key_type == "int" else pa.string()
     sums = dealt.groupBy("part").applyInArrow(lambda t: _summed(shared.value, arrow_type)(t),
                                               f"key {key_type}, log_sum double, backed_off double")
+    rare = cut(rows.mapInArrow(lambda b: _rare_pairs(shared.value)(b), f"key {key_type}, before bigint, word bigint"))
+    sums = sums.unionByName(_rare_sums(rare, counts, max(1, total)))
     sizes = rows.select("key", F.lit(0.0).alias("log_sum"), F.lit(0.0).alias("backed_off"), count_words(F.col("text")).alias("n_words"))
     both = sums.withColumn("n_words", F.lit(0).cast("bigint")).unionByName(sizes).groupBy("key").agg(
         F.sum("n_words").alias("n_words"), F.sum("backed_off").alias("backed_off"), F.sum("log_sum").alias("log_sum"))

@@ -1,7 +1,9 @@
 """The training-data operators on small made-up rows, odd ones among them."""
 
+import math
 import os
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -110,6 +112,21 @@ def test_fluency(docs):
     assert r[1].log_score > r[7].log_score
 
 
+@pytest.mark.parametrize("usual", [0, 20, 1 << 20])
+def test_every_word_keeps_its_own_counts(spark, monkeypatch, usual):
+    monkeypatch.setattr(fluency, "USUAL", usual)
+    texts = [PROSE, PROSE.replace("stone", "brick"), "rare odd words", "rare odd stone3 and", "the", ""]
+    pairs = [list(zip(["", *t.split()], t.split())) for t in texts]
+    both, before = Counter(p for own in pairs for p in own), Counter(a for own in pairs for a, _ in own if not a)
+    single = Counter(w for t in texts for w in t.split())
+    total, before = single.total(), before + single
+    r = by_id(fluency.score(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    for k, own in enumerate(pairs):
+        logs = [math.log(both[p] / before[p[0]] if both[p] > 1 else 0.4 * single[p[1]] / total) for p in own]
+        assert (r[k].n_words, r[k].n_backed_off) == (len(own), sum(both[p] < 2 for p in own))
+        assert r[k].log_score == (pytest.approx(sum(logs) / len(own)) if own else None)
+
+
 def test_vectors(spark):
     rows = [(i, [float(i % 5), 1.0, -float(i % 3)]) for i in range(1, 30)]
     rows += [(100, None), (101, [1.0, None, 0.0]), (102, [float("nan"), 0.0, 0.0]), (103, [])]
