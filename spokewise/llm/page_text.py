@@ -1,8 +1,8 @@
 """Main text of web pages, without the parts that a site repeats on many of them.
 
 Every element of a page is hashed with all that it holds.  Spark counts on how many
-different pages of a host each hash occurs, and elements that recur on many are the
-site's template.  They are deleted, as are those whose tag or class names a menu, form, advert
+different pages of a host each hash occurs, and elements that recur on a good share of them
+are the site's template.  They are deleted, as are those whose tag or class names a menu, form, advert
 and the like.
 """
 
@@ -104,12 +104,17 @@ class Page(HTMLParser):
     def candidates(self) -> list[int]:
         """Hashes of the elements that may belong to the site's template.
 
-        Those around the article do not, nor does its running text or the bulk of it.
+        Those around the article do not, nor does its running text or the bulk of it.  A page
+        without an article is one as a whole, but a menu may be up to half of it.
         """
         whole = max((e.size for e in self.elements if e.tag in MAIN), default=self.elements[0].size)
+        bulk = whole / 3 if self.elements[0].has_main else whole / 2
         return [int.from_bytes(e.digest, "big", signed=True) for e in self.elements[1:]
                 if e.size and not e.has_main and e.tag not in ("html", "body")
-                and not (e.in_main and (e.tag in PROSE or 3 * e.size > whole))]
+                and not (self._in_article(e) and (e.tag in PROSE or e.size > bulk))]
+
+    def _in_article(self, element: Element) -> bool:
+        return element.in_main or not self.elements[0].has_main
 
     def content(self) -> int:
         """A hash of the article, by which copies of a page count as one."""
@@ -126,7 +131,7 @@ class Page(HTMLParser):
             if isinstance(item, str):
                 out.append(item)
             elif not item.unwanted and (item.has_main or int.from_bytes(item.digest, "big", signed=True) not in recurring
-                                        or item.in_main and item.tag in PROSE):
+                                        or self._in_article(item) and item.tag in PROSE):
                 edge = [] if item.tag in INLINE else [" "]
                 todo += edge + item.items[::-1] + edge
         return " ".join("".join(out).split())
@@ -144,7 +149,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for key, host, html in zip(*(c.to_pylist() for c in batch.columns)):
             page = Page(html)
             content = page.content()
-            rows += [(key, host, x, content) for x in set(page.candidates())]
+            rows += [(key, host, x, content) for x in {None, *page.candidates()}]  # None counts the page itself
         columns = zip(*rows) if rows else [[]] * 4
         types = [batch.schema.field(0).type, pa.string(), pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -160,11 +165,11 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract(pages: DataFrame, *, key: str = "page_id", url: str = "url", html: str = "html",
-            min_pages: int = 5) -> DataFrame:
+            min_pages: int = 5, min_share: float = 0.2) -> DataFrame:
     """``key, url, text, n_chars`` of every page: its article, or all that is left if none is marked.
 
-    Elements on at least ``min_pages`` pages of a host with different articles are its template.  White
-    space becomes one space.  A null or empty page has an empty text.  Pages with a null key, or without a
+    Elements on at least ``min_pages`` pages of a host with different articles, and on at least
+    ``min_share`` of all such pages, are its template.  White space becomes one space.  A null or empty page has an empty text.  Pages with a null key, or without a
     host in the address, are cleaned by tags and classes only.  Rows that share a key share a template.
     """
     rows = pages.select(F.col(f"`{key}`").alias("key"), F.col(f"`{url}`").alias("url"), F.col(f"`{html}`").alias("html"))
@@ -172,8 +177,11 @@ def extract(pages: DataFrame, *, key: str = "page_id", url: str = "url", html: s
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     placed = rows.select("key", host.alias("host"), "html").filter("key IS NOT NULL AND html IS NOT NULL AND host <> ''")
     found = cut(placed.mapInArrow(_subtrees, f"key {key_type}, host string, element bigint, content bigint"))
-    shared = (found.groupBy("host", "element", "content").agg(F.lit(1).alias("_one")).groupBy("host", "element")
-              .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages).select("host", "element"))
+    counts = (found.groupBy("host", "element", "content").agg(F.lit(1).alias("_one")).groupBy("host", "element")
+              .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_pages))
+    hosts = counts.filter("element IS NULL").select("host", F.col("n").alias("pages"))
+    shared = (counts.filter("element IS NOT NULL").join(hosts, "host")
+              .filter(F.col("n") >= min_share * F.col("pages")).select("host", "element"))
     template = found.select("key", "host", "element").join(shared, ["host", "element"]).groupBy("key").agg(
         F.collect_set("element").alias("template"))
     texts = rows.join(template, "key", "left").mapInArrow(_texts, f"key {key_type}, url string, text string")

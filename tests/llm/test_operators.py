@@ -158,6 +158,17 @@ def test_page_text(spark):
     assert r[10].text == r[11].text == "" and r[12].text == "T c" and r[12].n_chars == 3
 
 
+def test_what_a_few_pages_share_is_not_the_template(spark):
+    menu, table = "<div><ul><li>Home<li>Shops</ul></div>", "<table><tr><td>Sizes S to XL</table>"
+    story = "<div><div>A long text that was published at several addresses of the site.</div></div>"
+    rows = [(i, "http://h.example/x", f"<body>{menu}<article>{table * (i < 6)}<p>Story {i} of the many that this site tells"
+                                      f"</article></body>") for i in range(40)]
+    rows += [(100 + i, "http://copies.example/x", f"<body><h1>Title {i}</h1>{story}</body>") for i in range(6)]
+    r = by_id(page_text.extract(spark.createDataFrame(rows, "page_id int, url string, html string")), "page_id")
+    assert r[3].text == "Sizes S to XL Story 3 of the many that this site tells"
+    assert r[102].text == "Title 2 A long text that was published at several addresses of the site."
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for df in (quality.assess(none), private.find(none), mixture.mix(none), near_duplicates.classes(none),
