@@ -27,19 +27,27 @@ UNWANTED = set("head script style noscript template nav footer aside form iframe
 UNWANTED_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer header masthead menu nav navbar navigation newsletter notice notices popup promo related share
     sharing sidebar social sponsor sponsored subscribe widget""".split())
+#: What is named so may hold articles that are not the page's own.
+OTHERS = {"comment", "comments", "disqus", "related"}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "items", "unwanted", "in_main", "digest", "size", "has_main")
+    __slots__ = ("tag", "parent", "items", "names", "unwanted", "in_main", "digest", "size", "has_main")
 
     def __init__(self, tag: str, parent: Element | None, names: str = ""):
         self.tag, self.parent, self.items = tag, parent, []
         self.in_main = parent is not None and (parent.in_main or parent.tag in MAIN)
-        named = tag not in MAIN and tag not in ("html", "body") and not UNWANTED_NAMES.isdisjoint(
-            re.split(r"[^a-z]+", names.lower()))
-        self.unwanted = tag in UNWANTED or named or tag == "header" and not self.in_main
+        self.names = UNWANTED_NAMES.intersection(re.split(r"[^a-z]+", names.lower()))
+        if tag in MAIN or tag in ("html", "body"):
+            self.names = set()
+        elif self.in_main:
+            self.names.discard("header")  # an article's own holds its title
+        self.unwanted = bool(self.names) or self.unwanted_tag()
         self.digest, self.size, self.has_main = b"", 0, tag in MAIN
 
+    def unwanted_tag(self) -> bool:
+        return self.tag in UNWANTED or self.tag == "header" and not self.in_main
+
 
 class Page(HTMLParser):
     """The elements of a page, each before those within it; odd markup is closed where it must end."""
@@ -51,6 +59,7 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self._digest()
+        self._keep_articles()
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -101,6 +110,17 @@ class Page(HTMLParser):
                     own.update(item.digest)
             element.digest = own.digest()
 
+    def _keep_articles(self):
+        """What holds an article is not unwanted by name, but for comments and the like beside the largest one."""
+        element = max((e for e in self.elements if e.tag in MAIN), key=lambda e: (e.tag == "article", e.size), default=None)
+        around = set()
+        while element is not None:
+            around.add(element)
+            element = element.parent
+        for e in self.elements:
+            if e.names and e.has_main and (e in around or e.names.isdisjoint(OTHERS)):
+                e.unwanted = e.unwanted_tag()
+
     def candidates(self) -> list[int]:
         """Hashes of the elements that may belong to the site's template.
 

@@ -169,6 +169,15 @@ def test_what_a_few_pages_share_is_not_the_template(spark):
     assert r[102].text == "Title 2 A long text that was published at several addresses of the site."
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<div class='content-with-sidebar'><article>Story</article><div class='sidebar'>b</div></div>", "Story"),
+    ("<main><div class='no-comments'><article>Story</article></div></main>", "Story"),
+    ("<article><header class='entry-header'><h1>Title</h1></header>Story</article>", "Title Story"),
+    ("<main><article>Story</article><div id='comments'><article>Yes</article></div></main>", "Story")])
+def test_names_do_not_remove_the_article(html, text):
+    assert page_text.Page(html).text(set()) == text
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for df in (quality.assess(none), private.find(none), mixture.mix(none), near_duplicates.classes(none),
