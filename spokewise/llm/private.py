@@ -27,6 +27,17 @@ def _mod_97(found: Column) -> Column:
         .otherwise((acc * 10 + F.ascii(c) - 48) % 97)) == 1
 
 
+#: Countries by the length of their account numbers, without spaces.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = r"\b(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items()) + r")\b"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -55,7 +66,7 @@ KINDS = (
          r"card|visa|credit|debit|payment", 0.7),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]",
          lambda m: F.length(_digits(m)).between(10, 15), r"phone|call|tel|fax|mobile", 0.8, "+"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b", _mod_97,
+    Kind("iban", _IBAN, _mod_97,
          r"iban|account|bank|transfer", 0.7),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), r"social|security|\bssn\b|identity", 0.4, "-"),

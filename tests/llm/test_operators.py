@@ -53,6 +53,14 @@ def test_checksums_and_context_decide(spark, text, kinds):
     assert [s.kind for s in private.find(df).first().spans] == kinds
 
 
+@pytest.mark.parametrize("text, end", [
+    ("DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", 27), ("GB82 WEST 1234 5698 7654 32 2024", 27)])
+def test_an_account_number_ends_where_its_country_says(spark, text, end):
+    # Published sample numbers, with made-up words after them.
+    spans = private.find(spark.createDataFrame([(text,)], "text string")).first().spans
+    assert [(s.start, s.end) for s in spans if s.kind == "iban"] == [(0, end)]
+
+
 def test_mixture(docs):
     r = by_id(mixture.mix(docs, block_words=4))
     assert all(x.taken <= 2 * x.size for x in r.values())
