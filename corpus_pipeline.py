@@ -21,9 +21,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each class of near-duplicates."""
-    first = near_duplicates.classes(docs).filter("is_first").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the first document of each class of near-duplicates, and one of rows that repeat it.
+
+    Documents without an id go by their text, after all that have one.
+    """
+    by_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    named = docs.withColumn("_key", F.coalesce("doc_id", by_text)).withColumn("_copy", F.md5("text"))
+    first = near_duplicates.classes(named, "_key").filter("is_first").select("_key").distinct()
+    kept = named.select("_key", F.coalesce("_copy", F.lit("")).alias("_copy")).distinct().join(first, "_key", "left_semi")
+    once = named.fillna("", ["_copy"]).dropDuplicates(["_key", "_copy"])
+    return once.join(kept, ["_key", "_copy"], "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from spokewise.llm import (fluency, language, mixture, near_duplicates, packing, page_text, private, quality,
                            vector_search, warc)
 
@@ -79,6 +80,14 @@ def test_near_duplicates(docs):
     assert sorted(k for k in r if r[k].is_first) == [1, 4, 5, 6, 7, 8]
 
 
+def test_one_of_each_document_stays(spark):
+    other, third = (" ".join(f"{w}{i}" for i in range(30)) for w in ("other", "third"))
+    rows = [(1, PROSE), (1, PROSE), (2, PROSE), (None, PROSE), (None, other), (None, other), (3, third)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(kept, key=lambda r: r.text) == sorted([(1, PROSE), (None, other), (3, third)], key=lambda r: r[1])
+
+
 def test_packing_keeps_every_token(docs):
     encode = packing._encoder(packing.default_tokenizer(), 2)
     texts = {r.doc_id: encode([r.text])[0] for r in docs.collect()}
