@@ -156,18 +156,14 @@ def orphan_link(child: DataFrame, column: str, parent: DataFrame, parent_column:
     """Child rows whose non-null reference names no parent row, and null references."""
     parent_keys = (parent.select(F.col(parent_column).alias("_k"))
                    .filter(F.col("_k").isNotNull()).distinct())
-    refs = child.select(F.col(column).alias("_k"))
-    orphans = (refs.filter(F.col("_k").isNotNull()).join(parent_keys, "_k", "left_anti")
-               .agg(F.count(F.lit(1)).alias("orphan_rows"),
-                    F.countDistinct("_k").alias("orphan_values"),
-                    F.lit(None).cast("long").alias("null_refs")))
-    nulls = refs.agg(F.lit(None).cast("long").alias("orphan_rows"),
-                     F.lit(None).cast("long").alias("orphan_values"),
-                     F.count_if(F.col("_k").isNull()).alias("null_refs"))
-    return (orphans.unionByName(nulls)
-            .agg(F.max("orphan_rows").alias("orphan_rows"),
-                 F.max("orphan_values").alias("orphan_values"),
-                 F.max("null_refs").alias("null_refs"))
+    # Rows are counted per value first, so a frequent value reaches the join as one row.
+    # A null reference names no parent and stays too.
+    refs = child.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
+    null, rows = F.col("_k").isNull(), F.col("_rows")
+    return (refs.join(parent_keys, "_k", "left_anti")
+            .agg(F.coalesce(F.sum(F.when(~null, rows)), F.lit(0)).alias("orphan_rows"),
+                 F.count("_k").alias("orphan_values"),
+                 F.coalesce(F.sum(F.when(null, rows)), F.lit(0)).alias("null_refs"))
             .select(F.lit(label).alias("link"), "orphan_rows", "orphan_values", "null_refs"))
 
 

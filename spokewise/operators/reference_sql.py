@@ -791,3 +791,36 @@ SELECT store_id, COUNT(*) AS customers, COUNT(*) FILTER (WHERE n >= 2) AS repeat
        COUNT(*) FILTER (WHERE n >= 2) / COUNT(*) AS repeat_rate
   FROM per GROUP BY 1
 """
+
+# Tables kept current run by run ----------------------------------------------
+
+INCREMENTAL_SALES_MART = CLEAN + f"""
+SELECT l.store_id, p.category_id, l.order_compet AS month, COUNT(DISTINCT l.order_id) AS orders,
+       CAST(SUM(l.quantity) AS BIGINT) AS units, CAST(SUM(l.amount) AS DOUBLE) AS revenue
+  FROM sales_lines l LEFT JOIN {_PRODUCTS1} p ON p.products_id = l.product_id
+ GROUP BY 1, 2, 3
+"""
+
+ORDER_HISTORY = CLEAN + """
+, landings AS (
+  SELECT DISTINCT order_id, customer_id, order_status, order_date, required_date, shipped_date, store_id,
+         staff_id, landed_at FROM raw_orders),
+compared AS (
+  SELECT *, ROW(customer_id, order_status, order_date, required_date, shipped_date, store_id, staff_id) AS now,
+         lag(now) OVER landed AS before, row_number() OVER landed AS n
+    FROM landings WINDOW landed AS (PARTITION BY order_id ORDER BY landed_at))
+SELECT order_id, CAST(row_number() OVER versions AS INTEGER) AS version, customer_id, order_status, order_date,
+       required_date, shipped_date, store_id, staff_id, landed_at AS valid_from,
+       lead(landed_at) OVER versions AS valid_to, lead(landed_at) OVER versions IS NULL AS is_current
+  FROM compared WHERE n = 1 OR now IS DISTINCT FROM before
+WINDOW versions AS (PARTITION BY order_id ORDER BY landed_at)
+"""
+
+STREAM_SALES_LINES = CLEAN + """
+SELECT i.order_id, i.item_id, i.product_id, i.quantity, i.list_price, i.discount, i.landed_at, o.customer_id,
+       o.store_id, o.staff_id, o.order_date, o.landed_at AS order_landed_at,
+       CAST(i.quantity * (i.list_price - i.discount) AS DOUBLE) AS amount
+  FROM (SELECT DISTINCT * FROM clean_order_items) i
+  JOIN (SELECT DISTINCT * FROM clean_orders) o ON o.order_id = i.order_id
+   AND o.landed_at BETWEEN i.landed_at - INTERVAL 7 DAY AND i.landed_at + INTERVAL 7 DAY
+"""

@@ -28,7 +28,7 @@ SILVER_NAMES = {
 class Inputs:
     """Landed tables of ``landing_dir`` and the clean tables derived from them."""
 
-    def __init__(self, spark: SparkSession, landing_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, landing_dir: str, fmt: str | None = None):
         self.spark = spark
         self.landing_dir = landing_dir
         self.fmt = fmt

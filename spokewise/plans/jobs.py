@@ -27,10 +27,12 @@ from spokewise.operators import (
     stock,
     timeseries,
 )
-from spokewise.plans import refresh
+from spokewise.operators import order_history as history
+from spokewise.plans import refresh, sales_mart
 from spokewise.plans.inputs import Inputs
 from spokewise.plans.lake import Lake
 from spokewise.sources import ingest, merge
+from spokewise.sources.landing import read_as_landed
 from spokewise.sources.storage import publish, read_table, write_table
 from spokewise.streaming import jobs as streams
 from spokewise.streaming.jobs import StreamPaths
@@ -45,11 +47,6 @@ CLEAN_TABLES = {
 }
 
 
-def _landed_as_is(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    """A landed table with its stored column names and values, unbound."""
-    return spark.read.parquet(f"{landing_dir.rstrip('/')}/{table}.parquet")
-
-
 def _store_clean(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
     lake = Lake.for_run(spark, f"clean-{CLEAN_TABLES[table]}")
     clean = Inputs(spark, landing_dir).clean(table)
@@ -390,7 +387,7 @@ def monthly_revenue_pivot_by_store(spark: SparkSession, landing_dir: str) -> Dat
 # Quality -------------------------------------------------------------------
 
 def _landed_as_stored(spark: SparkSession, landing_dir: str) -> dict[str, DataFrame]:
-    return {t: _landed_as_is(spark, landing_dir, t) for t in LANDED_TABLES}
+    return {t: read_as_landed(spark, landing_dir, t) for t in LANDED_TABLES}
 
 
 def table_profile(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -458,7 +455,7 @@ def bronze_ingest_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Append newly landed order rows to the bronze orders table; return the table."""
     lake = Lake.for_run(spark, "bronze-orders")
     target = lake.bronze("store_orders")
-    ingest.ingest_increment(_landed_as_is(spark, landing_dir, "store_orders"), target, fmt=lake.fmt)
+    ingest.ingest_increment(read_as_landed(spark, landing_dir, "store_orders"), target, fmt=lake.fmt)
     return read_table(spark, target, lake.fmt)
 
 
@@ -466,7 +463,7 @@ def bronze_ingest_order_items(spark: SparkSession, landing_dir: str) -> DataFram
     """Append newly landed order lines to the bronze lines table; return the table."""
     lake = Lake.for_run(spark, "bronze-order-items")
     target = lake.bronze("order_items")
-    ingest.ingest_increment(_landed_as_is(spark, landing_dir, "order_items"), target, fmt=lake.fmt)
+    ingest.ingest_increment(read_as_landed(spark, landing_dir, "order_items"), target, fmt=lake.fmt)
     return read_table(spark, target, lake.fmt)
 
 
@@ -476,7 +473,7 @@ DIMENSIONS = ("brands", "categories", "customers", "products", "staffs", "stocks
 def bronze_copy_dimensions(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Replace the bronze copy of each of the seven smaller tables; rows per copy."""
     lake = Lake.for_run(spark, "bronze-dimensions")
-    counts = [(t, ingest.copy_whole(_landed_as_is(spark, landing_dir, t), lake.bronze(t)))
+    counts = [(t, ingest.copy_whole(read_as_landed(spark, landing_dir, t), lake.bronze(t), fmt=lake.fmt))
               for t in DIMENSIONS]
     return spark.createDataFrame(counts, "table_name string, rows long")
 
@@ -505,7 +502,7 @@ def partitioned_orders_write(spark: SparkSession, landing_dir: str) -> DataFrame
 
 def dedupe_order_items(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Order lines landed more than once, collapsed; reused line numbers flagged."""
-    return dedupe.dedupe_order_items(_landed_as_is(spark, landing_dir, "order_items"))
+    return dedupe.dedupe_order_items(read_as_landed(spark, landing_dir, "order_items"))
 
 
 def daily_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -513,6 +510,35 @@ def daily_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
     return refresh.daily_refresh(spark, landing_dir, Lake.for_run(spark, "daily-refresh"))
 
 
+def layered_refresh(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Copy the landed files to bronze, clean the copies, then build the marts; rows per table."""
+    return refresh.layered_refresh(spark, landing_dir, Lake.for_run(spark, "layered-refresh"))
+
+
+def incremental_sales_mart(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Sales per store, category and month, kept current by what landed since the last run.
+
+    The first load works through the landed feeds in three runs, so that a stop costs one.
+    """
+    lake = Lake.for_run(spark, "incremental-sales-mart")
+    mart = sales_mart.SalesMart(spark, lake.gold("sales_by_store_category_month"))
+    src = Inputs(spark, landing_dir)
+    feeds = src.raw("store_orders"), src.raw("order_items"), src.raw("products")
+    first_load = mart.tables.last() is None
+    for until in sales_mart.landing_slices(feeds[0], 3 if first_load else 1):
+        mart.apply(*feeds, until=until)
+    return mart.read()
+
+
+def order_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Merge the landed orders into the stored history of all order versions; return it."""
+    lake = Lake.for_run(spark, "order-history")
+    target = lake.silver("order_history")
+    landed = history.landings(Inputs(spark, landing_dir).raw("store_orders"))
+    merge.merge_ranges(target, landed, "order_id", history.versions, lake.fmt)
+    return history.history(merge.read_current(spark, target, lake.fmt))
+
+
 # Streams over the landing folder --------------------------------------------
 
 def _stream_paths(spark: SparkSession, name: str) -> StreamPaths:
@@ -520,9 +546,10 @@ def _stream_paths(spark: SparkSession, name: str) -> StreamPaths:
 
 
 def orders_stream_ingest(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Stream landed order files through the cleaning rules into the silver table."""
-    return streams.orders_stream_ingest(spark, landing_dir, _stream_paths(spark, "orders-stream"),
-                                        glob="store_orders.parquet")
+    """Stream landed order files through the cleaning rules into the silver layer."""
+    lake = Lake.for_run(spark, "orders-stream")
+    paths = StreamPaths(lake.silver("orders_streamed"), lake.state("orders_streamed"))
+    return streams.orders_stream_ingest(spark, landing_dir, paths, glob="store_orders.parquet")
 
 
 def stream_order_dedup(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -553,6 +580,12 @@ def stream_customer_running_spend(spark: SparkSession, landing_dir: str) -> Data
         glob="order_items.parquet")
 
 
+def stream_sales_lines(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Join the order and order-line feeds as both land."""
+    return streams.stream_sales_lines(spark, landing_dir, _stream_paths(spark, "sales-lines"),
+                                      orders_glob="store_orders.parquet", items_glob="order_items.parquet")
+
+
 def landing_lateness_by_day(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Streaming monitor of rows, late rows and bad order dates per landing day."""
     return streams.landing_lateness_by_day(spark, landing_dir, _stream_paths(spark, "lateness"),

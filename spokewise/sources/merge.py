@@ -1,23 +1,26 @@
-"""Upsert of landed order rows into a table holding the current version of each order.
+"""Merges of landed rows into stored tables that are partitioned by key range.
 
-The merge keeps, per key, the row with the latest ``landed_at``; rows tied on
+:func:`merge_latest` upserts landed order rows into a table holding the current
+version of each order.  The merge keeps, per key, the row with the latest ``landed_at``; rows tied on
 key and ``landed_at`` are identical, so ties collapse to one.  Merging is
 therefore order-independent and idempotent: batches can arrive in any order,
 and merging a batch twice changes nothing.
 
-With the Delta connector the merge is a Delta ``MERGE``.  On Parquet the table
-is partitioned by key range (``key div range_width``).  Keys grow over time, so
-a daily batch touches only the newest ranges: the merge reads just those
-partitions, computes their merged rows, checkpoints them to the shared
-checkpoint folder and overwrites only those partitions.
+With the Delta connector the upsert is a Delta ``MERGE``.  Otherwise, and for merges
+that do more than keep the latest row, :func:`merge_ranges` partitions the table by key
+range (``key div range_width``).  Keys grow over time, so a daily batch touches only the
+newest ranges: the merge reads just those partitions, computes their merged rows,
+stores them in the shared checkpoint folder and overwrites only those partitions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.operators.lineage import cut
+from spokewise.operators.lineage import cut, forget
 from spokewise.operators.sales import latest_per_key
 from spokewise.sources.storage import read_table, table_exists
 
@@ -29,6 +32,23 @@ def _with_range(df: DataFrame, key: str, width: int) -> DataFrame:
     return df.withColumn(RANGE_COL, F.floor(F.col(key) / F.lit(width)).cast("long"))
 
 
+def merge_ranges(target: str, batch: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame],
+                 fmt: str = "parquet", range_width: int = RANGE_WIDTH) -> None:
+    """Replace the key ranges that ``batch`` touches by ``combine`` of their stored and new rows."""
+    spark = batch.sparkSession
+    if table_exists(spark, target):
+        # A semi-join on the touched ranges; dynamic partition pruning reads
+        # only those partitions of the stored table.
+        touched = _with_range(batch, key, range_width).select(RANGE_COL).distinct()
+        stored = read_table(spark, target, fmt).join(touched, RANGE_COL, "left_semi").drop(RANGE_COL)
+        batch = stored.unionByName(batch, allowMissingColumns=True)
+    # Rebalanced, a range gets one file or several of a good size, not one per task.
+    merged = cut(_with_range(combine(batch), key, range_width).hint("rebalance", RANGE_COL))
+    (merged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(RANGE_COL).save(target))
+    forget(merged)
+
+
 def merge_latest(target: str, batch: DataFrame, key: str = "order_id",
                  version_col: str = "landed_at", fmt: str = "parquet",
                  range_width: int = RANGE_WIDTH) -> None:
@@ -47,16 +67,7 @@ def merge_latest(target: str, batch: DataFrame, key: str = "order_id",
     if fmt == "delta":
         batch.write.format("delta").save(target)
         return
-    batch = _with_range(batch, key, range_width)
-    if table_exists(spark, target):
-        # A semi-join on the touched ranges; dynamic partition pruning reads
-        # only those partitions of the stored table.
-        touched = batch.select(RANGE_COL).distinct()
-        stored = spark.read.parquet(target).join(touched, RANGE_COL, "left_semi")
-        batch = latest_per_key(stored.unionByName(batch), key, version_col)
-    merged = cut(batch)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(RANGE_COL).parquet(target))
+    merge_ranges(target, batch, key, lambda rows: latest_per_key(rows, key, version_col), fmt, range_width)
 
 
 def read_current(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
