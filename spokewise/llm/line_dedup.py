@@ -13,6 +13,7 @@ same, and at worst 24 bytes for every line are shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,11 +25,6 @@ from spokewise.operators.lineage import cut
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: The filters have SLICES * SLICE_BITS bits, 64 MB each.
-SLICE_BITS = 1 << 22
-SLICES = 128
-#: Lines whose bits a task gathers before it hands them on.
-CHUNK = 1 << 21
 #: A line found in very many documents is confirmed in this many groups.
 SALTS = 16
 
@@ -38,91 +34,108 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(SPACES)), UPPER, LOWER)
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    """The two filter bits of each 64-bit hash."""
-    h = hashes.view(np.uint64)
-    return np.concatenate([h % np.uint64(SLICES * SLICE_BITS), (h >> np.uint64(32)) % np.uint64(SLICES * SLICE_BITS)])
+@dataclass(frozen=True)
+class Filters:
+    """Both Bloom filters: ``slices`` times ``slice_bits`` bits each, 64 MB if not said otherwise."""
+
+    slices: int = 128
+    slice_bits: int = 1 << 22
+    #: Lines whose bits a task gathers before it hands them on.
+    chunk: int = 1 << 21
+
+    def bits(self, hashes: np.ndarray) -> np.ndarray:
+        """The two bits of each 64-bit hash: those of the first kind, then those of the second."""
+        h, size = hashes.view(np.uint64), np.uint64(self.slices * self.slice_bits)
+        return np.concatenate([h % size, (h >> np.uint64(32)) % size]).astype(np.int64)
+
+    def pack(self, places: np.ndarray) -> bytes:
+        """Set bits of a slice, as places while they are few, else as a bitmap."""
+        if len(places) < self.slice_bits // 32:
+            return places.astype(np.uint32).tobytes()
+        bits = np.zeros(self.slice_bits, np.bool_)
+        bits[places] = True
+        return np.packbits(bits).tobytes()
+
+    def places(self, packed: bytes) -> np.ndarray:
+        """The set bits of a packed slice."""
+        if len(packed) < self.slice_bits // 8:
+            return np.frombuffer(packed, np.uint32)
+        return np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8)))
+
+    def gather(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Bits that the lines of a task set, and those that they set again, by slice."""
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch.column(0).to_numpy())
+            size += len(waiting[-1])
+            if size >= self.chunk:
+                yield self._slices(np.concatenate(waiting))
+                waiting, size = [], 0
+        if size:
+            yield self._slices(np.concatenate(waiting))
+
+    def _slices(self, hashes: np.ndarray) -> pa.RecordBatch:
+        bits, times = np.unique(self.bits(hashes), return_counts=True)
+        edges = np.searchsorted(bits, np.arange(self.slices + 1) * self.slice_bits)
+        found = [(s, bits[a:b] - s * self.slice_bits, times[a:b])
+                 for s, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        return pa.RecordBatch.from_arrays([
+            pa.array([s for s, _, _ in found], pa.int32()),
+            pa.array([self.pack(own) for _, own, _ in found], pa.binary()),
+            pa.array([self.pack(own[n > 1]) for _, own, n in found], pa.binary())], names=["slice", "once", "twice"])
 
+    def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Slices of the second filter: a bit is in it if one task set it twice or two tasks set it."""
+        once: dict[int, np.ndarray] = {}
+        twice: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for s, seen, again in zip(*(c.to_pylist() for c in batch.columns)):
+                if s not in once:
+                    once[s], twice[s] = (np.zeros(self.slice_bits // 8, np.uint8) for _ in range(2))
+                own = self.places(seen)
+                add(twice[s], own[held(once[s], own)])
+                add(once[s], own)
+                add(twice[s], self.places(again))
+        for s, bits in twice.items():
+            packed = self.pack(np.flatnonzero(np.unpackbits(bits)))
+            yield pa.RecordBatch.from_arrays([pa.array([s], pa.int32()), pa.array([packed], pa.binary())],
+                                             names=["slice", "twice"])
 
-def _packed(places: np.ndarray) -> bytes:
-    """Set bits of a slice, as places while they are few, else as a bitmap."""
-    if len(places) < SLICE_BITS // 32:
-        return places.astype(np.uint32).tobytes()
-    bits = np.zeros(SLICE_BITS, np.bool_)
-    bits[places] = True
-    return np.packbits(bits).tobytes()
 
+def _bit(places: np.ndarray) -> np.ndarray:
+    return np.uint8(128) >> (places & 7).astype(np.uint8)
 
-def _places(packed: bytes) -> np.ndarray:
-    if len(packed) < SLICE_BITS // 8:
-        return np.frombuffer(packed, np.uint32)
-    return np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8)))
 
+def held(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which ``places`` are set in a bitmap."""
+    return (bits[places >> 3] & _bit(places)) > 0
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bits that the lines of a task set once, and those that they set again."""
-    def rows(chunk: list[np.ndarray]) -> pa.RecordBatch:
-        bits, times = np.unique(_bits(np.concatenate(chunk)), return_counts=True)
-        edges = np.searchsorted(bits, np.arange(SLICES + 1) * SLICE_BITS)
-        found = [(s, bits[a:b] - s * SLICE_BITS, times[a:b]) for s, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-        return pa.RecordBatch.from_arrays([
-            pa.array([s for s, _, _ in found], pa.int32()),
-            pa.array([_packed(own) for _, own, _ in found], pa.binary()),
-            pa.array([_packed(own[n > 1]) for _, own, n in found], pa.binary())], names=["slice", "once", "twice"])
-
-    chunk, size = [], 0
-    for batch in batches:
-        chunk.append(batch.column(0).to_numpy())
-        size += len(chunk[-1])
-        if size >= CHUNK:
-            yield rows(chunk)
-            chunk, size = [], 0
-    if size:
-        yield rows(chunk)
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The second filter's slices: a bit is in it if one task set it twice or two tasks set it."""
-    once: dict[int, np.ndarray] = {}
-    twice: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for s, seen, again in zip(*(c.to_pylist() for c in batch.columns)):
-            if s not in once:
-                once[s], twice[s] = np.zeros(SLICE_BITS // 8, np.uint8), np.zeros(SLICE_BITS // 8, np.uint8)
-            own = _places(seen)
-            byte, bit = own >> 3, np.uint8(128) >> (own & 7).astype(np.uint8)
-            held = (once[s][byte] & bit) > 0
-            np.bitwise_or.at(twice[s], byte[held], bit[held])
-            np.bitwise_or.at(once[s], byte, bit)
-            own = _places(again)
-            np.bitwise_or.at(twice[s], own >> 3, np.uint8(128) >> (own & 7).astype(np.uint8))
-    for s, bits in twice.items():
-        packed = _packed(np.flatnonzero(np.unpackbits(bits)))
-        yield pa.RecordBatch.from_arrays([pa.array([s], pa.int32()), pa.array([packed], pa.binary())], names=["slice", "twice"])
-
-
-def _suspects(lines: DataFrame) -> DataFrame:
+
+def add(bits: np.ndarray, places: np.ndarray) -> None:
+    """Set ``places`` in a bitmap."""
+    np.bitwise_or.at(bits, places >> 3, _bit(places))
+
+
+def _suspects(lines: DataFrame, filters: Filters) -> DataFrame:
     """Lines whose bits other lines set too; every repeat is among them."""
-    spark = lines.sparkSession
-    slices = (lines.select("hash").mapInArrow(_gather, "slice int, once binary, twice binary")
-              .repartition("slice").mapInArrow(_merge, "slice int, twice binary"))
-    # At most SLICES rows of half a megabyte.
-    filter_ = spark.sparkContext.broadcast({r["slice"]: bytes(r["twice"]) for r in slices.collect()})
+    slices = (lines.select("hash").mapInArrow(filters.gather, "slice int, once binary, twice binary")
+              .repartition("slice").mapInArrow(filters.merge, "slice int, twice binary"))
+    # One row per slice, of half a megabyte at most.
+    twice = lines.sparkSession.sparkContext.broadcast({r["slice"]: bytes(r["twice"]) for r in slices.collect()})
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = np.zeros(SLICES * SLICE_BITS // 8, np.uint8)
-        for s, packed in filter_.value.items():
-            own = _places(packed).astype(np.int64) + s * SLICE_BITS
-            np.bitwise_or.at(twice, own >> 3, np.uint8(128) >> (own & 7).astype(np.uint8))
+        bits = np.zeros(filters.slices * filters.slice_bits // 8, np.uint8)
+        for s, packed in twice.value.items():
+            add(bits, filters.places(packed).astype(np.int64) + s * filters.slice_bits)
         for batch in batches:
-            bits = _bits(batch.column("hash").to_numpy()).astype(np.int64)
-            held = (twice[bits >> 3] & (np.uint8(128) >> (bits & 7).astype(np.uint8))) > 0
-            yield batch.filter(pa.array(held[:len(held) // 2] & held[len(held) // 2:]))
+            set_ = held(bits, filters.bits(batch.column("hash").to_numpy()))
+            yield batch.filter(pa.array(set_[:batch.num_rows] & set_[batch.num_rows:]))
 
     return lines.mapInArrow(keep, lines.schema)
 
 
-def drop_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_chars: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_chars: int = 10,
+                        filters: Filters = Filters()) -> DataFrame:
     """``<key>, <text>, n_lines, n_dropped`` of every row, its text without lines of earlier documents.
 
     A line goes if its :func:`line_key` has at least ``min_chars`` characters and a document
@@ -137,7 +150,7 @@ def drop_repeated_lines(docs: DataFrame, *, key: str = "doc_id", text: str = "te
     line = line_key(F.col("line"))
     hashed = split.withColumn("line", line).filter(F.char_length("line") >= min_chars).select(
         "id", "own", "place", F.xxhash64("line").alias("hash"), F.xxhash64("line", F.lit(1)).alias("more"))
-    suspects = cut(_suspects(hashed))
+    suspects = cut(_suspects(hashed, filters))
 
     # A line is in two documents if their keys differ or if only some have one.
     shared = (F.min("id") < F.max("id")) | F.count("id").between(1, F.count(F.lit(1)) - 1)
