@@ -4,15 +4,21 @@ A basket is the set of distinct products of one order.  Pair counting prunes
 products bought in fewer than ``min_orders`` baskets before pairing (a pair
 cannot be more frequent than either product), then pairs the survivors with
 a self-join on the order, which Spark can split when one order is very large.
+
+Purchase sequences look at the categories that customers buy one after another.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from fractions import Fraction
+
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.graphs import basket_rank
+from spokewise.operators.lineage import cut
+from spokewise.operators.reports import product_dim
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -70,3 +76,26 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.002) -> DataFrame
 def product_copurchase_rank(lines: DataFrame) -> DataFrame:
     """Stationary rank of the damped random walk on the co-purchase graph."""
     return basket_rank(baskets(lines))
+
+
+def frequent_purchase_sequences(lines: DataFrame, products: DataFrame, min_support: str = "0.1") -> DataFrame:
+    """Sequences of category sets that at least ``min_support`` of the customers bought on different days.
+
+    A customer's history has one set of categories per order date, so its length is
+    bounded by the days and categories on sale.  Patterns may have any length, and other
+    purchases may lie between their sets.  ``min_support`` is text or a fraction: a share
+    such as 0.1 has no exact binary form.
+    """
+    dated = lines.filter("order_date IS NOT NULL AND customer_id IS NOT NULL").join(
+        product_dim(products, "category_id").filter("category_id IS NOT NULL"), "product_id")
+    days = dated.groupBy("customer_id", "order_date").agg(F.collect_set("category_id").alias("bought"))
+    histories = cut(days.groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("order_date", "bought"))).alias("days")).select(F.col("days.bought").alias("sequence")))
+    n, support = histories.count(), Fraction(min_support)
+    least = -(-n * support.numerator // support.denominator)
+    # The miner rounds its bound up from a double, so it gets one half a customer lower.
+    found = PrefixSpan(minSupport=max(least - 0.5, 0.0) / max(n, 1), maxPatternLength=2**31 - 1,
+                       maxLocalProjDBSize=32_000_000).findFrequentSequentialPatterns(histories)
+    return found.filter(F.col("freq") >= least).select(
+        F.transform("sequence", lambda bought: F.sort_array(bought)).alias("pattern"), F.col("freq").alias("customers"),
+        (F.col("freq") / n).alias("support"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.dates import year_of
 from spokewise.functions.money import PER_LINE, PER_UNIT, line_amount
+from spokewise.operators.cleaning import SPECS, converted, kept_condition
 from spokewise.operators.sales import (
     mean_price_by,
     order_lines,
@@ -24,6 +25,7 @@ from spokewise.operators.sales import (
     with_staff,
     with_store,
 )
+from spokewise.sources.storage import query
 
 # Stored names of the marts.
 STORED_NAMES = {
@@ -97,3 +99,53 @@ def units_by_store_month(orders: DataFrame, items: DataFrame, stores: DataFrame)
     return label(units.orderBy(F.col("units").desc_nulls_last(), F.col("store_name").asc_nulls_first()),
                  {"units": "total_venda_mes", "order_compet": "ano_mes_venda",
                   "store_id": "loja_codigo", "store_name": "Loja"})
+
+
+# How often a line meets clean rows at each join, and the first step of each mart that loses
+# it.  Rows are counted per key before the joins, so no line is multiplied.
+RECONCILE = """
+WITH per_order AS (
+  SELECT order_id, count(*) AS orders, sum(coalesce(s.n, 0)) AS stores, sum(coalesce(f.n, 0)) AS sellers
+    FROM orders
+    LEFT JOIN (SELECT store_id, count(*) AS n FROM stores GROUP BY store_id) s USING (store_id)
+    LEFT JOIN (SELECT staff_id, count(*) AS n FROM staffs GROUP BY staff_id) f USING (staff_id)
+   GROUP BY order_id),
+per_product AS (
+  SELECT products_id AS product_id, count(*) AS products, sum(coalesce(c.n, 0)) AS categories
+    FROM products
+    LEFT JOIN (SELECT category_id, count(*) AS n FROM categories GROUP BY category_id) c USING (category_id)
+   GROUP BY products_id),
+lines AS (
+  SELECT order_id, product_id, kept, discount IS NOT NULL AS discounted, count(*) AS lines
+    FROM items GROUP BY ALL),
+traced AS (
+  SELECT lines, explode(array(
+    named_struct('mart', 'sales_by_location', 'times', stores, 'outcome', CASE
+      WHEN NOT kept THEN 'rejected' WHEN orders IS NULL THEN 'no order' WHEN stores = 0 THEN 'no store'
+      WHEN NOT discounted THEN 'no discount' ELSE 'counted' END),
+    named_struct('mart', 'sales_by_category_year', 'times', orders * categories, 'outcome', CASE
+      WHEN NOT kept THEN 'rejected' WHEN orders IS NULL THEN 'no order' WHEN products IS NULL THEN 'no product'
+      WHEN categories = 0 THEN 'no category' WHEN NOT discounted THEN 'no discount' ELSE 'counted' END),
+    named_struct('mart', 'mean_price_by_seller_month', 'times', sellers, 'outcome', CASE
+      WHEN NOT kept THEN 'rejected' WHEN orders IS NULL THEN 'no order' WHEN sellers = 0 THEN 'no seller'
+      ELSE 'counted' END),
+    named_struct('mart', 'units_by_store_month', 'times', stores, 'outcome', CASE
+      WHEN NOT kept THEN 'rejected' WHEN orders IS NULL THEN 'no order' WHEN stores = 0 THEN 'no store'
+      ELSE 'counted' END))) AS t
+    FROM lines LEFT JOIN per_order USING (order_id) LEFT JOIN per_product USING (product_id))
+SELECT t.mart, t.outcome, sum(lines) AS lines, sum(if(t.outcome = 'counted', lines * t.times, 0)) AS mart_lines
+  FROM traced GROUP BY ALL
+"""
+
+
+def mart_reconciliation(raw_items: DataFrame, clean: dict[str, DataFrame]) -> DataFrame:
+    """For each mart, how many landed order lines it counts and where it loses the others.
+
+    ``clean`` holds the clean ``orders``, ``stores``, ``staffs``, ``products`` and
+    ``categories``.  ``mart_lines`` is how often the lines enter the mart's figures: once
+    for every combination of matching clean rows.
+    """
+    spec = SPECS["order_items"]
+    kept = F.coalesce(kept_condition(spec), F.lit(False))
+    items = converted(raw_items, spec).select("order_id", "product_id", "discount", kept.alias("kept"))
+    return query(raw_items.sparkSession, RECONCILE, {"items": items, **clean})

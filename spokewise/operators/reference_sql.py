@@ -824,3 +824,105 @@ SELECT i.order_id, i.item_id, i.product_id, i.quantity, i.list_price, i.discount
   JOIN (SELECT DISTINCT * FROM clean_orders) o ON o.order_id = i.order_id
    AND o.landed_at BETWEEN i.landed_at - INTERVAL 7 DAY AND i.landed_at + INTERVAL 7 DAY
 """
+
+# Stock and customers -----------------------------------------------------------
+
+STOCK_TRANSFER_PLAN = CLEAN + _ON_HAND + """
+, recent AS (SELECT store_id, product_id, SUM(quantity) AS need FROM sales_lines
+              WHERE order_date > (SELECT MAX(order_date) FROM sales_lines) - 90 GROUP BY 1, 2)
+, balance AS (SELECT COALESCE(oh.store_id, r.store_id) AS store_id, COALESCE(oh.product_id, r.product_id) AS product_id,
+                     COALESCE(oh.on_hand, 0) - COALESCE(r.need, 0) AS units
+                FROM oh FULL JOIN recent r ON r.store_id = oh.store_id AND r.product_id = oh.product_id)
+, placed AS (SELECT *, abs(units) AS size, SUM(abs(units)) OVER (
+                      PARTITION BY product_id, sign(units) ORDER BY abs(units) DESC, store_id) AS upto
+               FROM balance WHERE units <> 0)
+SELECT a.product_id, a.store_id AS from_store_id, b.store_id AS to_store_id,
+       CAST(least(a.upto, b.upto) - greatest(a.upto - a.size, b.upto - b.size) AS BIGINT) AS units
+  FROM placed a JOIN placed b ON a.product_id = b.product_id AND a.units > 0 AND b.units < 0
+   AND least(a.upto, b.upto) > greatest(a.upto - a.size, b.upto - b.size)
+"""
+
+STOCK_TURNOVER = CLEAN + f"""
+, counts AS (SELECT store_id, product_id, {_d("snapshot_date")} AS day, quantity, landed_at FROM stock_snapshots
+              WHERE quantity IS NOT NULL AND day IS NOT NULL)
+, held AS (SELECT c.*, p.category_id FROM counts c LEFT JOIN {_PRODUCTS1} p ON p.products_id = c.product_id
+            QUALIFY row_number() OVER (PARTITION BY store_id, product_id, day ORDER BY landed_at DESC) = 1)
+, ends AS (SELECT CAST(unnest(generate_series(date_trunc('month', MIN(day)), MAX(day), INTERVAL 1 MONTH)) AS DATE) AS m FROM held)
+, levels AS (SELECT e.m, h.store_id, h.product_id, h.category_id, arg_max(h.quantity, h.day) AS level
+               FROM ends e JOIN held h ON h.day < e.m + INTERVAL 1 MONTH GROUP BY ALL)
+, on_hand AS (SELECT m, store_id, category_id, SUM(level) AS units FROM levels GROUP BY ALL)
+, sold AS (SELECT date_trunc('month', order_date) AS m, store_id, category_id, SUM(quantity) AS units
+             FROM sales_lines l LEFT JOIN {_PRODUCTS1} p ON p.products_id = l.product_id GROUP BY ALL)
+, periods AS (SELECT a.m, a.store_id, a.category_id, AVG(b.units) AS mean_on_hand
+                FROM on_hand a JOIN on_hand b ON b.store_id = a.store_id AND b.category_id IS NOT DISTINCT FROM a.category_id
+                 AND b.m BETWEEN a.m - INTERVAL 2 MONTH AND a.m
+               WHERE a.m IN (SELECT date_trunc('month', day) FROM held) GROUP BY ALL HAVING COUNT(*) = 3)
+SELECT a.store_id, a.category_id, strftime(a.m, '%Y/%m') AS month, CAST(COALESCE(SUM(s.units), 0) AS BIGINT) AS units_sold,
+       a.mean_on_hand, CASE WHEN a.mean_on_hand > 0 THEN COALESCE(SUM(s.units), 0) / a.mean_on_hand END AS turnover
+  FROM periods a LEFT JOIN sold s ON s.store_id = a.store_id AND s.category_id IS NOT DISTINCT FROM a.category_id
+   AND s.m BETWEEN a.m - INTERVAL 2 MONTH AND a.m
+ GROUP BY a.store_id, a.category_id, a.m, a.mean_on_hand
+"""
+
+MART_RECONCILIATION = CLEAN + """
+, numbered AS (
+  SELECT row_number() OVER () AS line, i.*, quantity > 0 AND TRY_CAST(list_price AS DECIMAL(12,2)) > 0
+         AND order_id IS NOT NULL AND item_id IS NOT NULL AND product_id IS NOT NULL AS kept FROM order_items i)
+, priced AS (
+  SELECT n.line, n.kept, n.discount, o.order_id AS o, p.products_id AS p, c.category_id AS c
+    FROM numbered n LEFT JOIN clean_orders o ON o.order_id = n.order_id
+    LEFT JOIN clean_products p ON p.products_id = n.product_id LEFT JOIN clean_categories c ON c.category_id = p.category_id)
+, stores_met AS (SELECT line, any_value(kept) AS kept, any_value(discount) AS discount, COUNT(o) AS o,
+                        COUNT(s) AS s FROM (
+                   SELECT n.line, n.kept, n.discount, o.order_id AS o, s.store_id AS s FROM numbered n
+                     LEFT JOIN clean_orders o ON o.order_id = n.order_id LEFT JOIN clean_stores s ON s.store_id = o.store_id)
+                  GROUP BY line)
+, sellers_met AS (SELECT line, any_value(kept) AS kept, COUNT(o) AS o, COUNT(f) AS f FROM (
+                   SELECT n.line, n.kept, o.order_id AS o, f.staff_id AS f FROM numbered n
+                     LEFT JOIN clean_orders o ON o.order_id = n.order_id LEFT JOIN clean_staffs f ON f.staff_id = o.staff_id)
+                  GROUP BY line)
+, products_met AS (SELECT line, any_value(kept) AS kept, any_value(discount) AS discount, COUNT(o) AS o, COUNT(p) AS p,
+                          COUNT(*) FILTER (WHERE o IS NOT NULL AND c IS NOT NULL) AS c FROM priced GROUP BY line)
+, outcomes AS (
+  SELECT 'sales_by_location' AS mart, CASE WHEN kept IS NOT TRUE THEN 'rejected' WHEN o = 0 THEN 'no order'
+         WHEN s = 0 THEN 'no store' WHEN discount IS NULL THEN 'no discount' ELSE 'counted' END AS outcome, s AS times
+    FROM stores_met
+  UNION ALL SELECT 'units_by_store_month', CASE WHEN kept IS NOT TRUE THEN 'rejected' WHEN o = 0 THEN 'no order'
+         WHEN s = 0 THEN 'no store' ELSE 'counted' END, s FROM stores_met
+  UNION ALL SELECT 'mean_price_by_seller_month', CASE WHEN kept IS NOT TRUE THEN 'rejected' WHEN o = 0 THEN 'no order'
+         WHEN f = 0 THEN 'no seller' ELSE 'counted' END, f FROM sellers_met
+  UNION ALL SELECT 'sales_by_category_year', CASE WHEN kept IS NOT TRUE THEN 'rejected' WHEN o = 0 THEN 'no order'
+         WHEN p = 0 THEN 'no product' WHEN c = 0 THEN 'no category' WHEN discount IS NULL THEN 'no discount'
+         ELSE 'counted' END, c FROM products_met)
+SELECT mart, outcome, COUNT(*) AS lines, CAST(COALESCE(SUM(times) FILTER (WHERE outcome = 'counted'), 0) AS BIGINT) AS mart_lines
+  FROM outcomes GROUP BY ALL
+"""
+
+def _most_frequent(*cols: str) -> str:
+    c = ", ".join(cols)
+    return f"""
+    SELECT person_id, {c} FROM c WHERE coalesce({c}) IS NOT NULL GROUP BY person_id, {c}
+    QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY COUNT(*) DESC, MIN(customer_id)) = 1"""
+
+
+# Persons are the ids linked by e-mail or by a phone of seven digits or more.
+CUSTOMER_MASTER = CLEAN.replace("WITH", "WITH RECURSIVE", 1) + _ORDER_ROLLUP + f"""
+, contacts AS ({CONTACT_NORMALIZATION})
+, links AS (SELECT a.customer_id AS a, b.customer_id AS b FROM contacts a JOIN contacts b ON a.email = b.email
+            UNION SELECT a.customer_id, b.customer_id FROM contacts a JOIN contacts b
+                      ON a.phone_digits = b.phone_digits AND length(a.phone_digits) >= 7)
+, reached AS (SELECT customer_id, customer_id AS other FROM contacts
+              UNION SELECT r.customer_id, l.b FROM reached r JOIN links l ON l.a = r.other)
+, persons AS (SELECT customer_id, MIN(other) AS person_id FROM reached GROUP BY 1)
+, c AS (SELECT * FROM contacts JOIN persons USING (customer_id))
+, names AS ({_most_frequent("first_name", "last_name")})
+, places AS ({_most_frequent("city", "state", "zip5")})
+, emails AS ({_most_frequent("email")})
+, phones AS ({_most_frequent("phone_digits")})
+SELECT p.person_id, COUNT(*) AS customer_ids, first_name, last_name, city, state, zip5, email, phone_digits,
+       CAST(COALESCE(SUM(pp.orders), 0) AS BIGINT) AS orders, SUM(pp.spend) AS spend
+  FROM persons p LEFT JOIN pp ON pp.customer_id = p.customer_id LEFT JOIN names ON names.person_id = p.person_id
+  LEFT JOIN places ON places.person_id = p.person_id LEFT JOIN emails ON emails.person_id = p.person_id
+  LEFT JOIN phones ON phones.person_id = p.person_id
+ GROUP BY p.person_id, first_name, last_name, city, state, zip5, email, phone_digits
+"""

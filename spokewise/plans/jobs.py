@@ -300,6 +300,38 @@ def contact_normalization(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # Orders --------------------------------------------------------------------
 
+def mart_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Which landed order lines each mart counts, and where it loses the others."""
+    src = Inputs(spark, landing_dir)
+    clean = {t: src.clean(t) for t in ("stores", "staffs", "products", "categories")}
+    return marts.mart_reconciliation(src.raw("order_items"), clean | {"orders": src.clean("store_orders")})
+
+
+def stock_transfer_plan(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Units to move from stores with spare stock to stores that lack it."""
+    src, lines = _lines(spark, landing_dir)
+    return stock.stock_transfer_plan(src.clean("stocks"), lines)
+
+
+def stock_turnover(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Units sold per unit on hand, per store and category over three months."""
+    src, lines = _lines(spark, landing_dir)
+    return stock.stock_turnover(src.raw("stock_snapshots"), lines, src.clean("products"))
+
+
+def customer_master(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """One record per person, with all that the person bought."""
+    src, lines = _lines(spark, landing_dir)
+    persons = customer_identity_components(spark, landing_dir)
+    return customers.customer_master(src.raw("customers"), persons, lines)
+
+
+def frequent_purchase_sequences(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Product categories that a tenth of the customers buy one after another."""
+    src, lines = _lines(spark, landing_dir)
+    return baskets.frequent_purchase_sequences(lines, src.clean("products"))
+
+
 def _current_versions(spark: SparkSession, landing_dir: str) -> DataFrame:
     return orders.current_versions(Inputs(spark, landing_dir).raw("store_orders"))
 

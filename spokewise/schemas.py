@@ -1,4 +1,4 @@
-"""Declared schemas of the nine landed tables.
+"""Declared schemas of the landed tables.
 
 Landed files are bound to these schemas by position, as the shop system's
 export does: the n-th stored column becomes the n-th declared column. That is
@@ -53,13 +53,16 @@ STAFFS = _schema(
 
 STOCKS = _schema(("store_id", _L), ("product_id", _L), ("quantity", _I))
 
+STOCK_SNAPSHOTS = _schema(("store_id", _L), ("product_id", _L), ("snapshot_date", _S), ("quantity", _I),
+                          ("landed_at", _TS))
+
 STORES = _schema(
     ("store_id", _L), ("store_name", _S), ("phone", _S), ("email", _S), ("street", _S),
     ("city", _S), ("state", _S), ("zip_code", _S),
 )
 
-# Landed table name -> declared schema.  ``store_orders`` is the landed name of
-# the orders table.
+# Landed table name -> declared schema of the nine tables with a clean version.
+# ``store_orders`` is the landed name of the orders table.
 LANDED = {
     "brands": BRANDS,
     "categories": CATEGORIES,
@@ -72,5 +75,8 @@ LANDED = {
     "stores": STORES,
 }
 
+# The store-wide stock counts are landed too, but have no clean table.
+ALL_LANDED = LANDED | {"stock_snapshots": STOCK_SNAPSHOTS}
+
 # Money is held exactly, in cents.
 MONEY = T.DecimalType(12, 2)

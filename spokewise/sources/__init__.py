@@ -4,13 +4,13 @@ from spokewise.sources.landing import bind_schema, read_landed, read_raw
 from spokewise.sources.storage import (
     delta_available,
     publish,
+    query,
     read_table,
-    register_views,
     table_exists,
     write_table,
 )
 
 __all__ = [
-    "bind_schema", "delta_available", "publish", "read_landed", "read_raw", "read_table",
-    "register_views", "table_exists", "write_table",
+    "bind_schema", "delta_available", "publish", "query", "read_landed", "read_raw", "read_table",
+    "table_exists", "write_table",
 ]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.functions.text import blank_to_null
-from spokewise.schemas import LANDED
+from spokewise.schemas import ALL_LANDED
 
 LANDING_FORMAT_CONF = "spokewise.landing.format"
 
@@ -80,9 +80,9 @@ def landed_path(landing_dir: str, table: str, fmt: str = "parquet") -> str:
 def read_as_landed(spark: SparkSession, landing_dir: str, table: str, fmt: str | None = None) -> DataFrame:
     """Landed table ``table`` with every value unchanged, as the bronze copies keep it."""
     fmt = fmt or landing_format(spark)
-    return read_files(spark, landed_path(landing_dir, table, fmt), LANDED[table], fmt)
+    return read_files(spark, landed_path(landing_dir, table, fmt), ALL_LANDED[table], fmt)
 
 
 def read_landed(spark: SparkSession, landing_dir: str, table: str, fmt: str | None = None) -> DataFrame:
     """Landed table ``table`` bound to its declared schema."""
-    return bind_schema(read_as_landed(spark, landing_dir, table, fmt), LANDED[table])
+    return bind_schema(read_as_landed(spark, landing_dir, table, fmt), ALL_LANDED[table])

@@ -117,7 +117,19 @@ def publish(df: DataFrame, targets: Iterable[tuple[str, str, bool]],
     return df
 
 
-def register_views(tables: Mapping[str, DataFrame]) -> None:
-    """Name DataFrames as session temp views for SQL."""
-    for name, frame in tables.items():
-        frame.createOrReplaceTempView(name)
+def query(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of a SQL statement over ``tables``, which it may use by name.
+
+    The names exist only for the statement.  Views of the session that have the same
+    names are back afterwards.
+    """
+    own = {t.name: spark.table(t.name) for t in spark.catalog.listTables(pattern="|".join(tables)) if t.isTemporary}
+    try:
+        for name, frame in tables.items():
+            frame.createOrReplaceTempView(name)
+        return spark.sql(statement)
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
+        for name, frame in own.items():
+            frame.createOrReplaceTempView(name)

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 LANDED = ("brands", "categories", "customers", "store_orders", "order_items", "products",
-          "staffs", "stocks", "stores")
+          "staffs", "stocks", "stores", "stock_snapshots")
 
 
 def data_dir(name: str) -> str:
