@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.lineage import cut
 from spokewise.operators.reports import order_totals
 
 
@@ -40,8 +41,8 @@ def approx_top_products(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counting per product is a partial aggregate, as cheap as a sketch, so the
     counts reported are exact.
     """
-    total = lines.count()
-    per = lines.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("lines_approx"))
+    per = cut(lines.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("lines_approx")))
+    total = per.agg(F.sum("lines_approx")).first()[0] or 0.0
     return (per.filter(F.col("lines_approx") >= F.lit(min_share * total))
             .select("product_id", "lines_approx",
-                    (F.col("lines_approx") / F.lit(float(total))).alias("share_approx")))
+                    (F.col("lines_approx") / F.lit(total)).alias("share_approx")))

@@ -116,7 +116,7 @@ def monthly_demand_forecast(lines: DataFrame, products: DataFrame, horizon: int
     months (zero-filled), computed from sums in one aggregation; forecasts are
     floored at zero.
     """
-    h = monthly_units(lines, products)
+    h = _cut(monthly_units(lines, products))
     last = h.agg(F.max("m")).first()[0]
     recent = h.filter(F.col("m") > last - window).withColumn("t", (F.col("m") - last).cast("double"))
     fit = recent.groupBy("store_id", "category_id").agg(
@@ -195,6 +195,9 @@ def churn_risk_model(lines: DataFrame, customers: DataFrame, horizon_days: int =
     last sale (label: no order after the cutoff) and scores every customer on
     the full history.
     """
+    # Training set and scores both start from whole orders; store one row for each.
+    lines = _cut(order_rollup(lines).select("order_id", "customer_id", "store_id", "order_date",
+                                           F.col("units").alias("quantity"), F.col("order_total").alias("amount")))
     train, last = churn_training_set(lines, customers, horizon_days)
     model = churn_pipeline().fit(train)
     now = churn_features(lines, customers, last)

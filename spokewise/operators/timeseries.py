@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokewise.operators.lineage import cut
 from spokewise.operators.reports import product_category
 from spokewise.operators.sales import money_sum
 
@@ -30,11 +31,14 @@ def _growth(cur: str, prev: str) -> F.Column:
     return F.when(F.col(prev) != 0, F.col(cur) / F.col(prev) - 1)
 
 
+def _store_months(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("store_id", F.col("order_compet").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue"))
+
+
 def store_month_calendar(lines: DataFrame, clean_stores: DataFrame) -> DataFrame:
     """Lines and revenue for every clean store and every month of the sales period."""
-    per = lines.filter(F.col("order_compet").isNotNull()).groupBy(
-        "store_id", F.col("order_compet").alias("month")).agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("revenue"))
+    per = cut(_store_months(lines.filter(F.col("order_compet").isNotNull())))
     bounds = per.agg(F.min(_month_index("month")), F.max(_month_index("month"))).first()
     stores = clean_stores.select("store_id").distinct()
     if bounds[0] is None:
@@ -102,11 +106,10 @@ def rolling_28d_store_revenue(lines: DataFrame, days: int = 28) -> DataFrame:
 def monthly_revenue_pivot_by_store(lines: DataFrame) -> DataFrame:
     """Revenue per accounting month laid out wide: one ``store_<id>`` column per store.
 
-    The store ids are listed first (one small aggregate), so the pivot needs no
-    extra pass to discover them.
+    The list of stores and the columns come from the same stored rows, one per store and
+    month.
     """
-    stores = sorted(r[0] for r in lines.select("store_id").distinct().collect()
-                    if r[0] is not None)
-    wide = (lines.groupBy(F.col("order_compet").alias("month"))
-            .pivot("store_id", stores).agg(F.sum("amount").cast("double")))
+    per = cut(_store_months(lines))
+    stores = sorted(r[0] for r in per.select("store_id").distinct().collect() if r[0] is not None)
+    wide = per.groupBy("month").pivot("store_id", stores).agg(F.sum("revenue").cast("double"))
     return wide.select("month", *[F.col(f"`{s}`").alias(f"store_{s}") for s in stores])

@@ -28,6 +28,7 @@ from spokewise.operators import (
     timeseries,
 )
 from spokewise.operators import order_history as history
+from spokewise.operators.lineage import cut
 from spokewise.plans import refresh, sales_mart
 from spokewise.plans.inputs import Inputs
 from spokewise.plans.lake import Lake
@@ -598,7 +599,8 @@ def stream_daily_orders_by_store(spark: SparkSession, landing_dir: str) -> DataF
 
 def stream_daily_store_revenue(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Streaming revenue per store and landing day from arriving order lines."""
-    current = Inputs(spark, landing_dir).current_orders
+    # Stored once, so that no micro-batch has to rank the orders again.
+    current = cut(Inputs(spark, landing_dir).current_orders.select("order_id", "store_id"))
     return streams.stream_daily_store_revenue(
         spark, landing_dir, current, _stream_paths(spark, "daily-revenue"),
         glob="order_items.parquet")
@@ -606,7 +608,7 @@ def stream_daily_store_revenue(spark: SparkSession, landing_dir: str) -> DataFra
 
 def stream_customer_running_spend(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Streaming running spend per customer from arriving order lines."""
-    current = Inputs(spark, landing_dir).current_orders
+    current = cut(Inputs(spark, landing_dir).current_orders.select("order_id", "customer_id"))
     return streams.stream_customer_running_spend(
         spark, landing_dir, current, _stream_paths(spark, "running-spend"),
         glob="order_items.parquet")

@@ -19,7 +19,8 @@ from tests.helpers import assert_same_rows, data_dir, duck
 SKEW_JOBS = ["order_totals", "sales_by_product", "purchase_patterns", "customer_order_sessions",
              "top_products_per_store", "store_running_revenue", "product_pair_counts",
              "dedupe_order_items", "revenue_by_store_month", "sales_fact_wide",
-             "cohort_retention", "discount_outliers"]
+             "cohort_retention", "discount_outliers", "orphan_keys", "mart_reconciliation",
+             "stock_transfer_plan", "stock_turnover", "order_history", "incremental_sales_mart"]
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +28,7 @@ def skewed(tmp_path_factory):
     rnd = random.Random(5)
     folder = tmp_path_factory.mktemp("skewed")
     odd = data_dir("odd")
-    for t in ("brands", "categories", "customers", "products", "staffs", "stocks", "stores"):
+    for t in ("brands", "categories", "customers", "products", "staffs", "stocks", "stores", "stock_snapshots"):
         pq.write_table(pq.read_table(f"{odd}/{t}.parquet"), folder / f"{t}.parquet")
     base = dt.datetime(2017, 1, 1, tzinfo=dt.timezone.utc)
     orders, items = [], []
