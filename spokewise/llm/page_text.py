@@ -9,6 +9,7 @@ and the like.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -27,23 +28,31 @@ UNWANTED = set("head script style noscript template nav footer aside form iframe
 UNWANTED_NAMES = set("""ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disqus footer header masthead menu nav navbar navigation newsletter notice notices popup promo related share
     sharing sidebar social sponsor sponsored subscribe widget""".split())
+#: Words that say nothing on their own.  Within an article a name is unwanted if it has no others:
+#: "related-posts" is, "related-work" is not.
+FILLERS = set("""area article articles bar block box button buttons container content form group icons inner item items
+    link links list outer post posts row section signup slot text top unit wrap wrapper""".split())
 #: What is named so may hold articles that are not the page's own.
 OTHERS = {"comment", "comments", "disqus", "related"}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "items", "names", "unwanted", "in_main", "digest", "size", "has_main")
+    __slots__ = ("tag", "parent", "items", "names", "unwanted", "in_main", "digest", "size", "has_main", "gone")
 
     def __init__(self, tag: str, parent: Element | None, names: str = ""):
         self.tag, self.parent, self.items = tag, parent, []
         self.in_main = parent is not None and (parent.in_main or parent.tag in MAIN)
-        self.names = UNWANTED_NAMES.intersection(re.split(r"[^a-z]+", names.lower()))
+        self.names = set()
+        for name in names.lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if not self.in_main or words <= UNWANTED_NAMES | FILLERS:
+                self.names |= words & UNWANTED_NAMES
         if tag in MAIN or tag in ("html", "body"):
             self.names = set()
         elif self.in_main:
             self.names.discard("header")  # an article's own holds its title
         self.unwanted = bool(self.names) or self.unwanted_tag()
-        self.digest, self.size, self.has_main = b"", 0, tag in MAIN
+        self.digest, self.size, self.has_main, self.gone = b"", 0, tag in MAIN, False
 
     def unwanted_tag(self) -> bool:
         return self.tag in UNWANTED or self.tag == "header" and not self.in_main
@@ -56,10 +65,13 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.at = Element("", None)
         self.elements = [self.at]
+        self.open: Counter[str] = Counter()
         self.feed(html)
         self.close()
         self._digest()
         self._keep_articles()
+        for element in self.elements[1:]:
+            element.gone = element.unwanted or element.parent.gone
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
@@ -72,6 +84,7 @@ class Page(HTMLParser):
         element = Element(tag, self.at, names)
         self.at.items.append(element)
         self.elements.append(element)
+        self.open[tag] += 1
         self.at = element
 
     def handle_startendtag(self, tag, attrs):
@@ -81,17 +94,18 @@ class Page(HTMLParser):
 
     def _end_paragraph(self):
         element = self.at
-        while element.tag in INLINE:
+        while self.open["p"] and element.tag in INLINE:
             element = element.parent
         if element.tag == "p":
-            self.at = element.parent
+            self.handle_endtag("p")
 
     def handle_endtag(self, tag):
-        element = self.at
-        while element is not None and element.tag != tag:
-            element = element.parent
-        if element is not None and element.parent is not None:
-            self.at = element.parent
+        if self.open[tag]:  # else nothing to close, however deep the page is
+            closed = ""
+            while closed != tag:
+                closed = self.at.tag
+                self.open[closed] -= 1
+                self.at = self.at.parent
 
     def handle_data(self, data):
         self.at.items.append(data)
@@ -111,7 +125,10 @@ class Page(HTMLParser):
             element.digest = own.digest()
 
     def _keep_articles(self):
-        """What holds an article is not unwanted by name, but for comments and the like beside the largest one."""
+        """What holds an article is not unwanted by name, but for comments and the like beside the largest one.
+
+        A form around the article, or around most of a page without one, is no form to fill in.
+        """
         element = max((e for e in self.elements if e.tag in MAIN), key=lambda e: (e.tag == "article", e.size), default=None)
         around = set()
         while element is not None:
@@ -120,17 +137,19 @@ class Page(HTMLParser):
         for e in self.elements:
             if e.names and e.has_main and (e in around or e.names.isdisjoint(OTHERS)):
                 e.unwanted = e.unwanted_tag()
+            if e.tag == "form" and (e in around or not around and 2 * e.size > self.elements[0].size):
+                e.unwanted = bool(e.names)
 
     def candidates(self) -> list[int]:
         """Hashes of the elements that may belong to the site's template.
 
-        Those around the article do not, nor does its running text or the bulk of it.  A page
+        What goes anyway is left out.  Those around the article do not, nor does its running text or the bulk of it.  A page
         without an article is one as a whole, but a menu may be up to half of it.
         """
         whole = max((e.size for e in self.elements if e.tag in MAIN), default=self.elements[0].size)
         bulk = whole / 3 if self.elements[0].has_main else whole / 2
         return [int.from_bytes(e.digest, "big", signed=True) for e in self.elements[1:]
-                if e.size and not e.has_main and e.tag not in ("html", "body")
+                if e.size and not e.gone and not e.has_main and e.tag not in ("html", "body")
                 and not (self._in_article(e) and (e.tag in PROSE or e.size > bulk))]
 
     def _in_article(self, element: Element) -> bool:
@@ -142,7 +161,7 @@ class Page(HTMLParser):
         return int.from_bytes(main.digest, "big", signed=True)
 
     def text(self, template: set[int]) -> str:
-        top = [e for e in self.elements if e.tag in MAIN and not e.in_main and not self._within_unwanted(e)]
+        top = [e for e in self.elements if e.tag in MAIN and not e.in_main and not e.gone]
         out: list[str] = []
         todo: list = list(reversed(top or self.elements[:1]))
         recurring = set(template) & set(self.candidates()) if template else set()
@@ -156,12 +175,6 @@ class Page(HTMLParser):
                 todo += edge + item.items[::-1] + edge
         return " ".join("".join(out).split())
 
-    @staticmethod
-    def _within_unwanted(element: Element) -> bool:
-        while element is not None and not element.unwanted:
-            element = element.parent
-        return element is not None
-
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -189,8 +202,9 @@ def extract(pages: DataFrame, *, key: str = "page_id", url: str = "url", html: s
     """``key, url, text, n_chars`` of every page: its article, or all that is left if none is marked.
 
     Elements on at least ``min_pages`` pages of a host with different articles, and on at least
-    ``min_share`` of all such pages, are its template.  White space becomes one space.  A null or empty page has an empty text.  Pages with a null key, or without a
-    host in the address, are cleaned by tags and classes only.  Rows that share a key share a template.
+    ``min_share`` of all such pages, are its template.  White space becomes one space.  A null or
+    empty page has an empty text.  Pages with a null key, or without a host in the address, are
+    cleaned by tags and classes only.  Rows that share a key share a template.
     """
     rows = pages.select(F.col(f"`{key}`").alias("key"), F.col(f"`{url}`").alias("url"), F.col(f"`{html}`").alias("html"))
     key_type = pages.schema[key].dataType.simpleString()

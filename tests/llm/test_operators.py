@@ -202,3 +202,26 @@ def test_empty_tables(spark, docs):
         assert df.count() == 0
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
     assert vector_search.top_products(vectors, vectors).count() == 0
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<form id='aspnet'><nav>Menu</nav><article>Story</article><form><input>Search</form></form>", "Story"),
+    ("<form><p>A page that has no article of its own</p></form><form>Log in</form>", "A page that has no article of its own"),
+    ("<article>Story<section id='related-work'>Others</section><section class='social-impact'>Good</section></article>",
+     "Story Others Good"),
+    ("<article>Story<div class='related-posts'>More</div><ul class='share buttons'>Tell</ul></article>", "Story")])
+def test_forms_around_a_page_and_sections_of_an_article_stay(html, text):
+    assert page_text.Page(html).text(set()) == text
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    import time
+    start = time.perf_counter()
+    page = page_text.Page("<article>" + "<b>a</i>" * 40_000 + "<div>x</div></u>" * 20_000)
+    assert len(page.text(set())) == 40_000 + 2 * 20_000
+    assert time.perf_counter() - start < 10
+
+
+def test_what_goes_anyway_is_not_counted():
+    page = page_text.Page("<nav><ul><li>Home</li></ul></nav><div>Shops</div><article>Story</article>")
+    assert len(page.candidates()) == 1
