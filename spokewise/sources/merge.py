@@ -54,8 +54,12 @@ def merge_latest(target: str, batch: DataFrame, key: str = "order_id",
                  range_width: int = RANGE_WIDTH) -> None:
     """Insert new keys and replace rows whose batch version is later."""
     spark = batch.sparkSession
-    batch = latest_per_key(batch.filter(F.col(key).isNotNull()), key, version_col)
-    if fmt == "delta" and table_exists(spark, target):
+    batch = batch.filter(F.col(key).isNotNull())
+    if fmt != "delta":
+        merge_ranges(target, batch, key, lambda rows: latest_per_key(rows, key, version_col), fmt, range_width)
+        return
+    batch = latest_per_key(batch, key, version_col)
+    if table_exists(spark, target):
         from delta.tables import DeltaTable  # available when the connector is installed
 
         (DeltaTable.forPath(spark, target).alias("t")
@@ -63,11 +67,8 @@ def merge_latest(target: str, batch: DataFrame, key: str = "order_id",
          .whenMatchedUpdateAll(condition=f"s.{version_col} > t.{version_col}")
          .whenNotMatchedInsertAll()
          .execute())
-        return
-    if fmt == "delta":
+    else:
         batch.write.format("delta").save(target)
-        return
-    merge_ranges(target, batch, key, lambda rows: latest_per_key(rows, key, version_col), fmt, range_width)
 
 
 def read_current(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
