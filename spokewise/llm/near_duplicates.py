@@ -9,14 +9,16 @@ earliest point of each component is its value.  Two signatures agree in a compon
 with a probability equal to the weighted Jaccard similarity.
 
 Documents that agree in a whole band of components meet in a bucket.  There they are
-compared with pivots, not all with all: members already connected need no further
-comparison.  Buckets that stay large and unconnected, as those of a passage that many
-documents quote, are dealt out anew by their documents' rarest shingles, which misses
-no similar pair, until every pair of a bucket is either connected or compared.
+compared with one pivot, not all with all, and the links are joined to classes.  A bucket
+is settled once few of its members lie outside its largest class and these are compared
+with everyone in it.  Members of other buckets are dealt out anew by longer bands, of
+which there are more, so similar documents still meet while the buckets shrink.  The work
+in a bucket thus grows with its members, not with their pairs.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -31,8 +33,10 @@ from spokewise.operators.lineage import cut
 
 SHINGLE = 5
 BANDS, ROWS = 24, 6
-#: Members of a bucket that all others are compared with before it is dealt out anew.
+#: Members outside a bucket's largest class that are compared with all of it.
 FEW = 8
+#: Bands find a pair at the threshold with a probability of one less this.
+MISSED = 1e-3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,24 +86,44 @@ def bag_min_hash(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_doc
     return earliest
 
 
-def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's signature, 16 bits of every component; null where it has no word."""
     for batch in batches:
         texts = batch.column("text")
         for a, b in slices(texts):
             part = batch.slice(a, b - a)
             doc, shingle, weight = _bags(*shingle_hashes(*hashed_words(texts.slice(a, b - a)), SHINGLE))
             times = bag_min_hash(doc, shingle, weight, b - a, BANDS * ROWS)
-            rows = times.view(np.uint64).reshape(b - a, BANDS, ROWS)
-            keys = np.broadcast_to(salt, (b - a, BANDS)).copy()
-            for k in range(ROWS):
-                keys = mix(keys + rows[:, :, k])
-            empty = np.isinf(times[:, 0])
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.arange(0, (b - a + 1) * BANDS, BANDS, dtype=np.int32)),
-                pa.array(keys.reshape(-1).view(np.int64)), mask=pa.array(empty))
-            yield pa.RecordBatch.from_arrays([part.column("node"), part.column("copy"), lists],
-                                             names=["node", "copy", "bands"])
+            short = mix(times.view(np.uint64)).astype(np.uint16)
+            own = [None if empty else row.tobytes() for row, empty in zip(short, np.isinf(times[:, 0]))]
+            yield pa.RecordBatch.from_arrays([part.column("node"), part.column("copy"), pa.array(own, pa.binary())],
+                                             names=["node", "copy", "sketch"])
+
+
+def bands(rows: int, threshold: float) -> np.ndarray:
+    """The components of every band of ``rows`` components, one line per band."""
+    if rows == ROWS:
+        return np.arange(BANDS * ROWS).reshape(BANDS, ROWS)
+    n = math.ceil(math.log(MISSED) / math.log1p(-threshold**rows))
+    return np.random.default_rng(rows).random((n, BANDS * ROWS)).argsort(axis=1)[:, :rows]
+
+
+def _buckets(rows: int, threshold: float):
+    """A row for every document and band; equal buckets mean equal components."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = bands(rows, threshold)
+        salt = mix(np.arange(1, len(chosen) + 1, dtype=np.uint64) + np.full(len(chosen), rows, np.uint64) * _STEP)
+        step = max(1, (1 << 20) // len(chosen))
+        for batch in batches:
+            for part in (batch.slice(k, step) for k in range(0, batch.num_rows, step)):
+                sketch = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint16).reshape(part.num_rows, -1)
+                keys = np.broadcast_to(salt, (part.num_rows, len(chosen)))
+                for k in range(rows):
+                    keys = mix(keys + sketch[:, chosen[:, k]])
+                nodes = part.column("node").take(pa.array(np.repeat(np.arange(part.num_rows), len(chosen))))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), nodes],
+                                                 names=["bucket", "node"])
+    return run
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,35 +140,6 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                              names=["node", "shingles"])
 
 
-def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for node, own in zip(batch.column("node"), batch.column("shingles")):
-            marks = np.frombuffer(own.as_buffer(), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(node, len(marks)), pa.repeat(pa.scalar(len(marks), pa.int64()), len(marks)), pa.array(marks)],
-                names=["node", "size", "bucket"])
-
-
-def _rare_shingles(sets: DataFrame, threshold: float, node_type: str) -> DataFrame:
-    """Buckets that miss no similar pair: the rarest shingles of each document.
-
-    Documents of similarity t share at least t of the larger one's shingles, so either
-    may set aside its most common ones, up to one less than that, and still shares one of
-    the others.  Their sizes differ by a factor of at most 1 / t, so only documents of the
-    same or neighbouring size classes of that width meet.
-    """
-    each = sets.mapInArrow(_exploded, f"node {node_type}, size bigint, bucket bigint")
-    common = each.groupBy("bucket").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    own = Window.partitionBy("node")
-    # A document's unique shingles come first; only their number matters.
-    place = F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("_n", "bucket"))
-    size_class = F.floor(F.log("size") / (1e-6 - math.log(threshold)))
-    return (each.join(common, "bucket").withColumn("_r", place)
-            .filter(F.col("_r") <= F.col("size") - F.ceil(F.col("size") * threshold - 1e-6) + 1)
-            .withColumn("_class", F.explode(F.array(size_class - 1, size_class)))
-            .select(F.xxhash64("bucket", "_class").alias("bucket"), "node"))
-
-
 def _similar(threshold: float):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,56 +171,55 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     rows = docs.select(F.col(f"`{key}`").alias("node"), F.md5(F.col(f"`{text}`")).alias("copy"),
                        F.col(f"`{text}`").alias("text"))
     node_type = docs.schema[key].dataType.simpleString()
-    signed = cut(rows.mapInArrow(_band_keys, f"node {node_type}, copy string, bands array<bigint>"))
+    signed = cut(rows.mapInArrow(_sketches, f"node {node_type}, copy string, sketch binary"))
     # Equal texts are one member from here on, under their smallest key.
-    texts = cut(signed.filter("bands IS NOT NULL AND node IS NOT NULL").groupBy("copy").agg(
-        F.min("node").alias("node"), F.any_value("bands").alias("bands")))
-    buckets = texts.select(F.explode("bands").alias("bucket"), "node")
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = cut(buckets.join(shared.select("bucket"), "bucket", "left_semi"))
-    nodes = members.select("node").distinct()
-    sets = cut(rows.select("node", "text").join(nodes, "node", "left_semi")
-               .mapInArrow(_shingle_sets, f"node {node_type}, shingles binary")
-               .dropDuplicates(["node"]))
-
-    def compare(pairs: DataFrame) -> DataFrame:
+    texts = cut(signed.filter("sketch IS NOT NULL AND node IS NOT NULL").groupBy("copy").agg(
+        F.min("node").alias("node"), F.any_value("sketch").alias("sketch")))
+    no_pairs = f"a {node_type}, b {node_type}, linked boolean"
+    seen = rows.sparkSession.createDataFrame([], no_pairs)
+    found = seen.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    sets, left = None, texts
+
+    def in_parts(members: DataFrame) -> DataFrame:
+        """Members of buckets that hold more than one class, with their class as ``part``."""
+        named = (members.join(found, "node", "left")
+                 .select("bucket", "node", F.coalesce("component", "node").alias("part")))
+        mixed = named.groupBy("bucket").agg(F.min("part").alias("_lo"), F.max("part").alias("_hi"),
+                                            F.min("node").alias("pivot")).filter("_lo < _hi")
+        return named.join(mixed.select("bucket", "pivot"), "bucket")
+
+    def link(pairs: DataFrame) -> None:
+        """Compare the pairs that are new and join the classes of those that are similar."""
+        nonlocal seen, found
+        new = pairs.distinct().join(seen.select("a", "b"), ["a", "b"], "left_anti")
         x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
         y = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-        return cut(pairs.join(y, "b").join(x, "a").select("a", "b", "x", "y")
-                   .mapInArrow(_similar(threshold), f"a {node_type}, b {node_type}, linked boolean"))
-
-    first = (shared.join(buckets, "bucket").filter("node > pivot")
-             .select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct())
-    seen = compare(first)
-    found = connected_components(seen.filter("linked"))
-    pivots = FEW
-    while True:
-        # What is left are buckets whose members are not all connected.
-        group = found.select("node", F.col("component").alias("_c"))
-        named = members.join(group, "node", "left").select("bucket", "node", F.coalesce("_c", "node").alias("part"))
-        split = (named.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi"),
-                                             F.count(F.lit(1)).alias("n")).filter("lo < hi"))
-        named = cut(named.join(split.select("bucket", "n"), "bucket"))
-        order = Window.partitionBy("bucket").orderBy("node")
-        chosen = named.withColumn("_r", F.row_number().over(order)).filter(F.col("_r") <= pivots)
-        pairs = (chosen.select("bucket", F.col("node").alias("a"), F.col("part").alias("_p"))
-                 .join(named, "bucket").filter("a < node AND _p <> part")
-                 .select("a", F.col("node").alias("b")).distinct()
-                 .join(seen.select("a", "b"), ["a", "b"], "left_anti"))
-        new = compare(pairs)
+        new = cut(new.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInArrow(_similar(threshold), no_pairs))
         seen = seen.unionByName(new)
-        if not new.filter("linked").isEmpty():
-            links = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            found = connected_components(links.unionByName(new.filter("linked").select("a", "b")))
-        large = named.filter(F.col("n") > pivots)
-        if large.isEmpty():
+        known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = connected_components(known.unionByName(new.filter("linked").select("a", "b")))
+
+    for n_rows in itertools.count(ROWS, ROWS):
+        dealt = left.select("node", "sketch").mapInArrow(_buckets(n_rows, threshold), f"bucket bigint, node {node_type}")
+        members = cut(in_parts(dealt))
+        if sets is None:
+            sets = cut(rows.select("node", "text").join(members.select("node").distinct(), "node", "left_semi")
+                       .mapInArrow(_shingle_sets, f"node {node_type}, shingles binary").dropDuplicates(["node"]))
+        link(members.join(members.select(F.col("node").alias("pivot"), F.col("part").alias("_p")).distinct(), "pivot")
+             .filter("part <> _p").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+        # What is left are buckets whose members are not all in one class.
+        members = cut(in_parts(members.select("bucket", "node")))
+        sizes = members.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
+        largest = sizes.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"),
+                                              (F.sum("n") - F.max("n")).alias("outside"))
+        members = members.join(largest, "bucket")
+        others = members.filter((F.col("outside") <= FEW) & (F.col("part") != F.col("main")))
+        link(others.select("bucket", F.col("node").alias("_n"), F.col("part").alias("_p")).join(members, "bucket")
+             .filter("part <> _p").select(F.least("_n", "node").alias("a"), F.greatest("_n", "node").alias("b")))
+        open_ = in_parts(members.filter(F.col("outside") > FEW).select("bucket", "node"))
+        left = cut(texts.join(open_.select("node").distinct(), "node", "left_semi"))
+        if left.isEmpty():
             break
-        if pivots == FEW:
-            members = cut(_rare_shingles(sets.join(large.select("node").distinct(), "node", "left_semi"),
-                                         threshold, node_type))
-        else:
-            members = large.select("bucket", "node")
-        pivots *= 4
     texts = texts.join(found, "node", "left").select("copy", F.coalesce("component", "node").alias("class_id"))
     # A text's smallest key may be another row's, so copies are named by text.
     return (signed.join(texts, "copy", "left")
