@@ -133,22 +133,33 @@ def mix(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str
         .alias("part_from"), part.cast("long").alias("part_words"))
 
 
-def mixed_texts(docs: DataFrame, *, text: str = "text", **options) -> DataFrame:
-    """The mixture itself: the rows of ``docs``, repeated or with a part of the text as it takes them."""
-    parts = mix(docs, text=text, columns=docs.columns, **options)
-    full = parts.filter("copies > 0 OR part_words = size AND part_words > 0").withColumn(
-        "_copy", F.explode(F.array_repeat(F.lit(0), (F.col("copies") + F.when(
-            F.col("part_words") == F.col("size"), F.least(F.col("size"), F.lit(1))).otherwise(0)).cast("int"))))
+def mixed_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source",
+                **options) -> DataFrame:
+    """The mixture itself: the rows of ``docs``, repeated or with a part of the text as it takes them.
+
+    What to take is decided on narrow rows that name each row by a 128-bit hash, so the texts
+    are shuffled once.  Equal rows have one name and are interchangeable.  Columns may
+    have any name and any type but a map.
+    """
+    own = [F.col(f"`{c}`") for c in docs.columns]
+    name = F.struct(*[F.xxhash64(F.lit(k), *own, *[c.isNull() for c in own]).alias(f"h{k}") for k in (1, 2)])
+    parts = mix(docs.select(*dict.fromkeys([key, text, source]), name.alias("_name")),
+                key=key, text=text, source=source, columns=["_name"], **options)
+    texts = docs.select(name.alias("_name"), F.struct(*own).alias("_doc")).dropDuplicates(["_name"])
+    whole = F.col("copies") + F.when((F.col("part_words") == F.col("size")) & (F.col("size") > 0), 1).otherwise(0)
+    cut_off = F.when((F.col("part_words") > 0) & (F.col("part_words") < F.col("size")), 1).otherwise(0)
+    rows = (parts.join(texts, "_name").withColumn("_cut", F.explode(F.concat(
+        F.array_repeat(F.lit(False), whole.cast("int")), F.array_repeat(F.lit(True), cut_off)))))
     # Cutting before each word keeps the white space that follows the words.
-    pieces = F.split(F.btrim(F.col(f"`{text}`"), F.lit(SPACES)), f"(?<={SPACE_CLASS})(?!{SPACE_CLASS})")
+    full = F.col("_doc")[text]
+    pieces = F.split(F.btrim(full, F.lit(SPACES)), f"(?<={SPACE_CLASS})(?!{SPACE_CLASS})")
     start, n = F.col("part_from").cast("int"), F.col("part_words").cast("int")
     around = F.greatest(F.lit(0), start + n - F.col("size").cast("int"))
     later, first = F.slice(pieces, start + 1, n), F.slice(pieces, F.lit(1), around)
     taken = F.concat(F.array_join(later, ""), F.when(around > 0, F.concat(
         F.lit(" "), F.array_join(first, ""))).otherwise(""))
-    cut_ = parts.filter("part_words > 0 AND part_words < size").withColumn(text, taken)
-    own = [F.col(f"`{c}`") for c in docs.columns]
-    return full.select(*own).unionByName(cut_.select(*own))
+    return rows.select(*[(F.when(F.col("_cut"), taken).otherwise(full) if c == text else F.col("_doc")[c]).alias(c)
+                         for c in docs.columns])
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
