@@ -4,11 +4,13 @@ The counts of all documents' word pairs are partitioned by hash.  Every document
 go to the same partitions, are scored there and summed per document.  A pair seen once, which
 may be the document's own, backs off to the frequency of its second word.
 
-Every word and every pair keeps a count of its own.  The counts of the most
-frequent words, at most 2**20, are sent to every task.  Pairs with a rarer word are counted in a table, which is joined to the table of word counts and then to the
-documents' own pairs.  Pairs of the most frequent words occur in nearly every
-document; their counts, at most 4096, are also sent to every task instead of gathering
-a row per document in one partition.
+Every word and every pair keeps a count of its own.  All pairs that begin with the same word
+go to the same partition, which so also counts that word, unless it is one of the
+``USUAL`` most frequent: their counts are sent to every task and their pairs
+spread over all partitions.  A pair that backs off to a word not among them is joined to
+the table of word counts.  So no key holds more than one in ``USUAL`` of all words, and
+what tasks are sent has a fixed size.  Pairs of the most frequent words occur in nearly
+every document; their counts, at most 4096, are also sent to every task.
 """
 
 from __future__ import annotations
@@ -23,13 +25,14 @@ from pyspark.sql import functions as F
 from spokewise.llm.words import count_words, hashed_words, mix, slices
 from spokewise.operators.lineage import cut
 
-USUAL = 1 << 20
+USUAL = 1 << 16
 FREQUENT = 64
 BACKOFF = 0.4
 PAIRS_PER_PARTITION = 1 << 21
-#: Stands before each text's first word, and is counted once for each text with words.
-START = 0
-_BITS = np.uint64(21)
+#: Stand before each text's first word and after its last; START is counted once for each text with words.
+START, END = 0, 1
+#: Set in the hashes of words, so that they differ from the numbers of usual words.
+_HASH = np.uint64(1 << 63)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,56 +44,60 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found.append(words)
             starts += int((np.diff(bounds) > 0).sum())
         if starts:
-            words, n = np.unique(np.concatenate(found), return_counts=True)
+            words, n = np.unique(np.concatenate(found) | _HASH, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.r_[START, words.view(np.int64)]), pa.array(np.r_[starts, n])],
                                              names=["word", "n"])
 
 
 class Vocabulary:
-    """Numbers of the usual words by falling frequency; 0 is the start of a text."""
+    """Numbers of the usual words by falling frequency, from 2 on, and their counts."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, total: int, starts: int):
         order = np.lexsort((words, -counts))
-        self.counts = np.r_[max(1, starts), counts[order]].astype(np.float64)
+        self.counts = np.r_[max(1, starts), 0, counts[order]].astype(np.float64)
         self.total = total
         by_hash = np.argsort(words[order])
-        self.words, self.numbers = words[order][by_hash], by_hash + 1
+        self.words, self.numbers = words[order][by_hash], (by_hash + 2).astype(np.uint64)
 
-    def _numbered(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """Hash and number of each word and the one before it, whether both are usual, and the text's index."""
+    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word and the one before it, as numbers or else hashes, and its text's index.
+
+        Pairs of a text's last word and END come after all others.
+        """
         words, bounds = hashed_words(texts)
-        number, usual = np.zeros(len(words), np.uint64), np.zeros(len(words), bool)
+        words = words | _HASH
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-            usual = self.words[at] == words
-            number = np.where(usual, self.numbers[at], 0).astype(np.uint64)
-        first = bounds[:-1][np.diff(bounds) > 0]
-        before = []
-        for own, start in ((words, START), (number, 0), (usual, True)):
-            before.append(np.roll(own, 1))
-            before[-1][first] = start
-        return words, number, *before[:2], usual & before[2], np.repeat(np.arange(len(texts)), np.diff(bounds))
-
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each usual word's pair with a usual one before it, as one number, and its text's index."""
-        _, number, _, before, usual, doc = self._numbered(texts)
-        return (before[usual] << _BITS) | number[usual], doc[usual]
-
-    def rare_pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hashes of all other pairs, and their texts' indices."""
-        word, _, before, _, usual, doc = self._numbered(texts)
-        return before[~usual], word[~usual], doc[~usual]
-
-    def scores(self, pair: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log probability of pairs seen so often, and whether they back off."""
-        first, second = (pair >> _BITS).astype(np.int64), (pair & np.uint64((1 << 21) - 1)).astype(np.int64)
+            words = np.where(self.words[at] == words, self.numbers[at], words)
+        filled = np.flatnonzero(np.diff(bounds))
+        before = np.roll(words, 1)
+        before[bounds[filled]] = START
+        last = words[bounds[filled + 1] - 1]
+        return (np.r_[before, last], np.r_[words, np.full(len(last), END, np.uint64)],
+                np.r_[np.repeat(np.arange(len(texts)), np.diff(bounds)), filled])
+
+    def scores(self, before: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Log probability of pairs seen so often, and whether they back off.
+
+        All pairs of a first word that isn't usual must be given.  Backing off to a word that isn't usual adds 0.
+        """
+        of, backed = np.ones(len(before)), np.ones(len(before))
+        usual = before < _HASH
+        of[usual] = self.counts[before[usual].astype(np.int64)]
+        _, which, n = np.unique(before[~usual], return_inverse=True, return_counts=True)
+        of[~usual] = n[which]
+        known = word < _HASH
+        backed[known] = BACKOFF * np.maximum(self.counts[word[known].astype(np.int64)], 1) / self.total
         off = count < 2
-        return np.log(np.where(off, BACKOFF * self.counts[second] / self.total,
-                               np.maximum(count, 1) / self.counts[first])), off
+        return np.log(np.where(off, backed, np.maximum(count, 1) / of)), off
+
 
+def _square(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before * np.uint64(FREQUENT) + word).astype(np.int64)
 
-def _frequent(pair: np.ndarray) -> np.ndarray:
-    return ((pair >> _BITS) < FREQUENT) & ((pair & np.uint64((1 << 21) - 1)) < FREQUENT)
+
+def _frequent(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before < FREQUENT) & (word < FREQUENT)
 
 
 def _frequent_counts(vocabulary: Vocabulary):
@@ -99,29 +106,28 @@ def _frequent_counts(vocabulary: Vocabulary):
         for batch in batches:
             texts = batch.column("text")
             for a, b in slices(texts):
-                pair = vocabulary.pairs(texts.slice(a, b - a))[0]
-                total += np.bincount(_square(pair[_frequent(pair)]), minlength=len(total))
+                before, word, _ = vocabulary.pairs(texts.slice(a, b - a))
+                both = _frequent(before, word)
+                total += np.bincount(_square(before[both], word[both]), minlength=len(total))
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["pair", "n"])
     return run
 
 
-def _square(pair: np.ndarray) -> np.ndarray:
-    return ((pair >> _BITS) * np.uint64(FREQUENT) + (pair & np.uint64(FREQUENT - 1))).astype(np.int64)
-
-
 def _dealt(vocabulary: Vocabulary, frequent: np.ndarray, parts: int):
     """Each run of texts' pairs by partition, with what frequent pairs add to each text's score."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
             for a, b in slices(texts, 1 << 22):
-                pair, doc = vocabulary.pairs(texts.slice(a, b - a))
-                usual = _frequent(pair)
-                logs, off = vocabulary.scores(pair[usual], frequent[_square(pair[usual])])
-                known = [np.bincount(doc[usual], weights=w, minlength=b - a) for w in (logs, off)]
-                pair, doc = pair[~usual], doc[~usual]
-                part = (mix(pair) % np.uint64(parts)).astype(np.int64)
+                before, word, doc = vocabulary.pairs(texts.slice(a, b - a))
+                known = _frequent(before, word) & (word != END)
+                logs, off = vocabulary.scores(before[known], word[known], frequent[_square(before[known], word[known])])
+                sums = [np.bincount(doc[known], weights=w, minlength=b - a) for w in (logs, off)]
+                # The ends of texts only matter to the counts of words that are not usual.
+                rest = ~known & ((word != END) | (before >= _HASH))
+                before, word, doc = before[rest], word[rest], doc[rest].astype(np.int32)
+                part = (mix(np.where(before < _HASH, mix(before) + word, before)) % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 ends = np.searchsorted(part[order], np.arange(parts + 1))
                 keys = batch.column("key").slice(a, b - a)
@@ -129,55 +135,39 @@ def _dealt(vocabulary: Vocabulary, frequent: np.ndarray, parts: int):
                 for p in range(parts):
                     at = order[ends[p]:ends[p + 1]]
                     if len(at) or p == first:
-                        own, index = np.unique(doc[at] if p != first else np.r_[np.arange(b - a), doc[at]], return_inverse=True)
-                        index = index[-len(at):] if len(at) else index[:0]
-                        extra = [k[own] if p == first else np.zeros(len(own)) for k in known]
+                        # One partition gets all texts of the run, with their sums so far.
+                        own = np.arange(b - a) if p == first else np.unique(doc[at])
+                        extra = sums if p == first else [np.zeros(len(own))] * 2
+                        index = np.searchsorted(own, doc[at]).astype(np.int32)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([p]), pa.array([keys.take(pa.array(own)).to_pylist()], pa.list_(keys.type)),
-                             pa.array([index.astype(np.int32).tobytes()]), pa.array([pair[at].tobytes()]),
-                             pa.array([np.concatenate(extra).tobytes()])], names=["part", "keys", "index", "pairs", "extra"])
-    return run
-
-
-def _rare_pairs(vocabulary: Vocabulary):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text")
-            for a, b in slices(texts):
-                before, word, doc = vocabulary.rare_pairs(texts.slice(a, b - a))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("key").slice(a, b - a).take(pa.array(doc)), pa.array(before.view(np.int64)),
-                     pa.array(word.view(np.int64))], names=["key", "before", "word"])
+                             *[pa.array([x.tobytes()]) for x in (index, before[at], word[at], np.concatenate(extra))]],
+                            names=["part", "keys", "index", "before", "word", "extra"])
     return run
 
 
-def _rare_sums(pairs: DataFrame, counts: DataFrame, total: int) -> DataFrame:
-    """What the pairs with a rare word add to each document's score."""
-    off = F.col("n") < 2
-    known = (pairs.groupBy("before", "word").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("_of", F.when(off, F.col("word")).otherwise(F.col("before")))
-             .join(counts.select(F.col("word").alias("_of"), F.col("n").alias("_n")), "_of")
-             .select("before", "word", off.cast("double").alias("off"),
-                     F.log(F.when(off, BACKOFF * F.col("_n") / total).otherwise(F.col("n") / F.col("_n"))).alias("log")))
-    return pairs.join(known, ["before", "word"]).groupBy("key").agg(
-        F.sum("log").alias("log_sum"), F.sum("off").alias("backed_off"))
-
-
 def _summed(vocabulary: Vocabulary, key_type: pa.DataType):
+    """Each text's sums over a partition's pairs, and a row for each word to look up."""
     def run(table: pa.Table) -> pa.Table:
-        pairs = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("pairs")])
-        _, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        logs, off = vocabulary.scores(pairs, counts[which])
-        keys, sums, backed, at = [], [], [], 0
+        before, word = (np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column(c)])
+                        for c in ("before", "word"))
+        _, which, counts = np.unique(mix(before) + word, return_inverse=True, return_counts=True)
+        logs, off = vocabulary.scores(before, word, counts[which])
+        logs[word == END], off[word == END] = 0, False
+        unknown = off & (word >= _HASH)
+        keys, sums, backed, words, at = [], [], [], [], 0
         for own, index, extra in zip(table.column("keys"), table.column("index"), table.column("extra")):
             index, more = np.frombuffer(index.as_buffer(), np.int32), np.frombuffer(extra.as_buffer()).reshape(2, -1)
             here = slice(at, at + len(index))
-            keys.append(own.values)
-            sums.append(more[0] + np.bincount(index, weights=logs[here], minlength=more.shape[1]))
-            backed.append(more[1] + np.bincount(index, weights=off[here], minlength=more.shape[1]))
+            look_up = unknown[here]
+            n, n_more = more.shape[1], int(look_up.sum())
+            keys += [own.values, own.values.take(pa.array(index[look_up]))]
+            sums += [more[0] + np.bincount(index, weights=logs[here], minlength=n), np.zeros(n_more)]
+            backed += [more[1] + np.bincount(index, weights=off[here], minlength=n), np.zeros(n_more)]
+            words += [np.full(n, START), word[here][look_up].view(np.int64)]
             at += len(index)
-        return pa.table([pa.chunked_array(keys, key_type), pa.array(np.concatenate(sums)),
-                         pa.array(np.concatenate(backed))], names=["key", "log_sum", "backed_off"])
+        return pa.table([pa.chunked_array(keys, key_type), *[pa.array(np.concatenate(x)) for x in (sums, backed, words)]],
+                        names=["key", "log_sum", "backed_off", "word"])
     return run
 
 
@@ -192,26 +182,25 @@ def score(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame
     key_type = docs.schema[key].dataType.simpleString()
     counts = cut(rows.select("text").mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
     is_start = F.col("word") == START
-    starts = counts.filter(is_start).agg(F.sum("n")).first()[0] or 0
-    sizes = counts.filter(~is_start).groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("n", ascending=False)
-    total = int((sizes.n * sizes.words).sum())
-    least = min(sizes.n[sizes.words.cumsum() <= USUAL], default=total + 1)
-    usual = counts.filter(~is_start & (F.col("n") >= int(least))).toPandas()  # at most USUAL rows
+    starts, total = counts.agg(F.sum(F.when(is_start, F.col("n"))), F.sum(F.when(~is_start, F.col("n")))).first()
+    total = max(1, total or 0)
+    usual = counts.filter(~is_start).orderBy(F.desc("n"), "word").limit(USUAL).toPandas()
     vocabulary = Vocabulary(usual.word.to_numpy().astype(np.int64).view(np.uint64), usual.n.to_numpy().astype(np.int64),
-                            max(1, total), starts)
+                            total, starts or 0)
     frequent = np.zeros(FREQUENT * FREQUENT)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     for r in (rows.select("text").mapInArrow(lambda b: _frequent_counts(shared.value)(b), "pair bigint, n bigint")
               .groupBy("pair").agg(F.sum("n").alias("n")).collect()):
         frequent[r["pair"]] = r["n"]
-    parts = max(1, -(-total // PAIRS_PER_PARTITION))
+    parts = -(-total // PAIRS_PER_PARTITION)
     dealt = rows.mapInArrow(lambda b: _dealt(shared.value, frequent, parts)(b),
-                            f"part bigint, keys array<{key_type}>, index binary, pairs binary, extra binary")
+                            f"part bigint, keys array<{key_type}>, index binary, before binary, word binary, extra binary")
     arrow_type = pa.int64() if key_type == "bigint" else pa.int32() if key_type == "int" else pa.string()
-    sums = dealt.groupBy("part").applyInArrow(lambda t: _summed(shared.value, arrow_type)(t),
-                                              f"key {key_type}, log_sum double, backed_off double")
-    rare = cut(rows.mapInArrow(lambda b: _rare_pairs(shared.value)(b), f"key {key_type}, before bigint, word bigint"))
-    sums = sums.unionByName(_rare_sums(rare, counts, max(1, total)))
+    sums = cut(dealt.groupBy("part").applyInArrow(lambda t: _summed(shared.value, arrow_type)(t),
+                                                  f"key {key_type}, log_sum double, backed_off double, word bigint"))
+    looked_up = (sums.filter(~is_start).select("key", "word").join(counts, "word")
+                 .select("key", F.log(BACKOFF * F.col("n") / total).alias("log_sum"), F.lit(0.0).alias("backed_off")))
+    sums = sums.filter(is_start).drop("word").unionByName(looked_up)
     sizes = rows.select("key", F.lit(0.0).alias("log_sum"), F.lit(0.0).alias("backed_off"), count_words(F.col("text")).alias("n_words"))
     both = sums.withColumn("n_words", F.lit(0).cast("bigint")).unionByName(sizes).groupBy("key").agg(
         F.sum("n_words").alias("n_words"), F.sum("backed_off").alias("backed_off"), F.sum("log_sum").alias("log_sum"))

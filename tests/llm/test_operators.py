@@ -225,3 +225,50 @@ def test_unclosed_elements_take_time_in_proportion():
 def test_what_goes_anyway_is_not_counted():
     page = page_text.Page("<nav><ul><li>Home</li></ul></nav><div>Shops</div><article>Story</article>")
     assert len(page.candidates()) == 1
+
+
+def _edited(words, places, mark):
+    return " ".join(f"{mark}{i}" if i in places else w for i, w in enumerate(words))
+
+
+def test_large_groups_keep_every_link(spark):
+    """Edited copies of one text, half of them too far from it, texts that share a passage, and odd rows."""
+    base, rest = [f"base{i}" for i in range(120)], [f"rest{i}" for i in range(60)]
+    texts = [_edited(base, {(7 * k) % 120}, f"one{k}x") for k in range(60)]
+    texts += [_edited(base, {(7 * k) % 120, (7 * k + 40) % 120, (7 * k + 80) % 120}, f"three{k}x") for k in range(60)]
+    texts += [" ".join(rest + [f"own{k}x{i}" for i in range(20 + k % 7)]) for k in range(60)]
+    texts += [texts[0], "a b", "a b", "A  b", "", None]
+
+    def shingles(t):
+        w = t.lower().split()
+        return Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if w else Counter()
+
+    own, root = [shingles(t or "") for t in texts], list(range(len(texts)))
+    for i, x in enumerate(own):
+        for j, y in enumerate(own[:i]):
+            if x and y and (x & y).total() >= 0.8 * (x | y).total() and root[i] != root[j]:
+                a, b = sorted((root[i], root[j]))
+                root = [a if r == b else r for r in root]
+    r = by_id(near_duplicates.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    assert [r[k].class_id for k in range(len(texts))] == root
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["spans", "size", "kept", "n_words", "_key", "copies", "document", "_name"]
+    texts = [PROSE, PROSE, " ".join(f"the other{i} and that" for i in range(40)), None, ""]
+    rows = [(i, t, "en", "ab"[i % 2], len(t or ""), *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(
+        rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"{n} string" for n in names))
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        for own in (docs, docs.limit(0)):
+            out = stage(spark, own, "")
+            assert out.columns == docs.columns
+            got = out.collect()
+            assert bool(got) == (own is docs), name
+            assert all(r[n] == f"{n}{r.doc_id}" for r in got for n in names), name
+
+
+def test_repeated_rows_are_mixed_one_by_one(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x")] * 7 + [(None, "e f", None)] * 3, "doc_id bigint, text string, source string")
+    taken = sum(r.taken for r in mixture.mix(docs, block_words=2).collect())
+    assert sum(len(r.text.split()) for r in mixture.mixed_texts(docs, block_words=2).collect()) == taken > 0
