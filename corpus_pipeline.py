@@ -8,41 +8,60 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm import mixture, near_duplicates, packing, private, quality
 from spokewise.plans.lake import checkpoint_dir
 
 
+def _whole(docs: DataFrame) -> Column:
+    """All columns as one, so that those an operator adds can't clash with them."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
+
+
+def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of ``document``, with the new ``text`` and its length."""
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast("bigint")}
+    return docs.select(*[new.get(c, F.col("document")[c]).alias(c) for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return quality.assess(docs).filter("kept").select(*docs.columns)
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Repeated rows all stay or all go.
+    """
+    rows = docs.select(_whole(docs), "text", "lang")
+    return quality.assess(rows, columns=["document"]).filter("kept").select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each class of near-duplicates, and one of rows that repeat it.
 
-    Documents without an id go by their text, after all that have one.
+    Documents without an id go by their text, after all that have one.  Texts without a
+    word are no duplicates of others.
     """
     by_text = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
-    named = docs.withColumn("_key", F.coalesce("doc_id", by_text)).withColumn("_copy", F.md5("text"))
+    named = docs.select(_whole(docs), "text", F.coalesce("doc_id", by_text).alias("_key"),
+                        F.coalesce(F.md5("text"), F.lit("")).alias("_copy"))
     first = near_duplicates.classes(named, "_key").filter("is_first").select("_key").distinct()
-    kept = named.select("_key", F.coalesce("_copy", F.lit("")).alias("_copy")).distinct().join(first, "_key", "left_semi")
-    once = named.fillna("", ["_copy"]).dropDuplicates(["_key", "_copy"])
-    return once.join(kept, ["_key", "_copy"], "left_semi").select(*docs.columns)
+    kept = named.select("_key", "_copy").distinct().join(first, "_key", "left_semi")
+    once = named.drop("text").dropDuplicates(["_key", "_copy"])
+    return once.join(kept, ["_key", "_copy"], "left_semi").select("document.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace personal data by its kind."""
-    clean = private.redact(private.find(docs))
-    return clean.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    """Replace personal data by its kind; null texts stay null."""
+    return _with_text(private.redact(private.find(docs.select(_whole(docs), "text"))), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or cut the sources' documents until each has its share of the words."""
+    """Repeat or cut the sources' documents until each has its share of the words.
+
+    Documents without a source are a source of their own; repeated rows count one by one.
+    """
     mixed = mixture.mixed_texts(docs)
-    return mixed.withColumn("n_chars", F.char_length("text").cast("bigint")).select(*docs.columns)
+    return _with_text(mixed.select(_whole(mixed), "text"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
