@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.llm.columns import chunks, excerpt, let, running
+
 
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
@@ -81,27 +83,23 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
 
     def placed(matches: Column) -> Column:
         # Matches and the pieces between them alternate, so lengths give the places.
-        def step(at: Column, pair: Column) -> Column:
-            start = at["pos"] + F.char_length(pair["gap"])
-            return F.struct((start + F.char_length(pair["match"])).alias("pos"),
-                            F.array_append(at["starts"], start).alias("starts"))
-
-        pairs = F.zip_with(F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches)), matches,
-                           lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-        starts = F.aggregate(pairs, F.struct(F.lit(0).alias("pos"), F.array().cast("array<int>").alias("starts")),
-                             step)["starts"]
-        return F.filter(F.zip_with(starts, matches, lambda start, match: F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"),
-            (start + F.char_length(match)).alias("end"), F.lit(kind.name).alias("kind"),
-            match.alias("match"))), lambda s: kind.valid(s["match"]))
-
-    def scored(s: Column) -> Column:
-        before = F.greatest(s["start"] - NEARBY, F.lit(0))
-        near = F.lower(F.substr(text, before + 1, s["end"] - before + NEARBY))
-        return F.struct(s["start"], s["rank"], s["end"], s["kind"],
-                        (F.lit(kind.score) + F.when(near.rlike(kind.context), 0.2).otherwise(0.0)).alias("score"))
-
-    some = F.transform(F.element_at(F.transform(F.array(found), placed), 1), scored)
+        gaps = F.transform(F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches)), F.char_length)
+        lengths = F.transform(matches, F.char_length)
+        steps = F.zip_with(gaps, lengths, lambda gap, length: gap + length)
+        ends = let(steps, lambda own: F.slice(running(own, lambda x, y: x + y), F.lit(2), F.size(own)))
+        return F.filter(F.zip_with(ends, matches, lambda end, match: F.struct(
+            (end - F.char_length(match)).alias("start"), F.lit(rank).alias("rank"),
+            end.alias("end"), F.lit(kind.name).alias("kind"), match.alias("match"))), lambda s: kind.valid(s["match"]))
+
+    def scored(spans: Column) -> Column:
+        def score(pieces: Column, s: Column) -> Column:
+            near = F.lower(excerpt(pieces, F.greatest(s["start"] - NEARBY, F.lit(0)), s["end"] + NEARBY))
+            return F.struct(s["start"], s["rank"], s["end"], s["kind"],
+                            (F.lit(kind.score) + F.when(near.rlike(kind.context), 0.2).otherwise(0.0)).alias("score"))
+
+        return let(chunks(text), lambda pieces: F.transform(spans, lambda s: score(pieces, s)))
+
+    some = scored(let(found, placed))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,score:double>>")
     possible = F.size(found) > 0
     return F.when(F.contains(text, F.lit(kind.hint)) & possible if kind.hint else possible, some).otherwise(none)
@@ -130,17 +128,18 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     raw = F.col(f"`{text}`")
 
-    def step(at: Column, s: Column) -> Column:
-        apart = s["start"] >= at["pos"]
-        piece = F.concat(F.substr(raw, at["pos"] + 1, s["start"] - at["pos"]),
-                         F.lit("<"), F.upper(s["kind"]), F.lit(">"))
-        return F.struct(F.greatest(at["pos"], s["end"]).alias("pos"),
-                        F.when(apart, F.array_append(at["out"], piece)).otherwise(at["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("pos"), F.array().cast("array<string>").alias("out"))
-    covered = F.aggregate("spans", start, step, lambda at: F.concat(
-        F.array_join(at["out"], ""), F.substr(raw, at["pos"] + 1)))
-    return docs.withColumn(text, F.when(F.size("spans") > 0, covered).otherwise(raw)).drop("spans")
+    def covered(spans: Column) -> Column:
+        # Where the text before each span, and after the last one, is covered up to.
+        reach = let(F.transform(spans, lambda s: s["end"]), lambda ends: running(ends, F.greatest))
+
+        def piece(pieces: Column, s: Column, at: Column) -> Column:
+            return F.when(s.isNull(), excerpt(pieces, at, F.char_length(raw))).when(s["start"] >= at, F.concat(
+                excerpt(pieces, at, s["start"]), F.lit("<"), F.upper(s["kind"]), F.lit(">"))).otherwise("")
+
+        return let(chunks(raw), lambda pieces: F.array_join(
+            F.zip_with(spans, reach, lambda s, at: piece(pieces, s, at)), ""))
+
+    return docs.withColumn(text, F.when(F.size("spans") > 0, covered(F.col("spans"))).otherwise(raw)).drop("spans")
 
 
 def _count(kind: str) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.llm.columns import let
 from spokewise.llm.words import words
 from spokewise.operators.lineage import cut
 
@@ -28,11 +29,6 @@ CHARACTER_CLASSES = (r"\p{Ll}+", r"\p{Lu}+", r"\p{Nd}+", r"""[.,;:'"()?!-]+""")
 WINDOW = 8
 
 
-def let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once, however often the body names it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _covered(hashes: Column) -> Column:
     """Words covered by windows whose hash occurs twice or more."""
     def neighbours(s):
