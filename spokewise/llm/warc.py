@@ -30,8 +30,8 @@ _RECORD = ("record_id string, record_type string, target_uri string, refers_to s
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a URI or an absolute local path."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    """The file system and path of a URI or an absolute local path; ``s3a`` is Spark's name for ``s3``."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", path)))
 
 
 def digest(payload: bytes) -> str:
@@ -166,8 +166,13 @@ def _read(with_payload: bool):
             with system.open_input_file(path) as source:
                 at = _next_member(source, split["start"], split["end"])
                 while at is not None:
-                    record, at = _member(source, at)
-                    rows.append(_parsed(record))
+                    try:
+                        record, after = _member(source, at)
+                        rows.append(_parsed(record))
+                    except (zlib.error, ValueError):
+                        record, after = b"", at + 1
+                        rows.append((None, "damaged", f"{split['path']}#{at}", None, None, None, None))
+                    at = after
                     held += len(record) if with_payload else 100
                     if held > 16 * _READ:
                         yield batch(rows)
@@ -178,12 +183,15 @@ def _read(with_payload: bool):
     return run
 
 
-def read(spark: SparkSession, folder: str, *, split_bytes: int = 16 << 20, with_payload: bool = True) -> DataFrame:
+def read(spark: SparkSession, folder: str, *, split_bytes: int = 16 << 20, with_payload: bool = True,
+         most_tasks: int = 20_000) -> DataFrame:
     """The records of all ``*.warc.gz`` files in a folder, read in ranges of ``split_bytes``.
 
     Returns ``record_id, record_type, target_uri, refers_to, payload_bytes, payload_digest`` and, if
     asked for, ``payload``.  Length and digest are those of the payload as read; a revisit has
-    none, so its length is null and its digest the one it states.  An archive stored uncompressed
+    none, so its length is null and its digest the one it states.  A member that can't be
+    decoded gives a row of type ``damaged`` with its file and place as ``target_uri``, and reading
+    goes on at the next member.  A task reads several ranges where there are more than ``most_tasks``.  An archive stored uncompressed
     inside a record could be taken for records of its own.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
@@ -191,7 +199,7 @@ def read(spark: SparkSession, folder: str, *, split_bytes: int = 16 << 20, with_
     splits = files.withColumn("start", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1,
                                                             F.lit(split_bytes).cast("bigint"))))
     splits = splits.select("path", "start", F.least("length", F.col("start") + split_bytes).alias("end"))
-    return splits.repartition(max(1, splits.count())).mapInArrow(
+    return splits.repartition(min(most_tasks, max(1, splits.count()))).mapInArrow(
         _read(with_payload), _RECORD + (", payload binary" if with_payload else ""))
 
 
