@@ -1,30 +1,26 @@
 """Quality rules: how far a document's characters and words stray from its language's usual ones.
 
-The profile of a language is the mean share of each character class and of
-each common word over all of its documents.  A document is compared with every
-profile by the Jensen-Shannon distance and judged by the nearest; each
-comparison only counts from a minimum length on, as short texts stray by
-chance.  Repetition is judged by rules on the counts themselves.
+The reference of a language is learned from its own documents: the short words that most of
+them hold, and the mean share of each of these words and of each character class.  A
+document is compared with the reference of its language by the Jensen-Shannon distance; each
+comparison only counts from a minimum length on, as short texts stray by chance.  Repetition
+is judged by rules on the counts themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.columns import let
 from spokewise.llm.words import words
 from spokewise.operators.lineage import cut
 
-#: The most frequent function words of each language, most frequent first.
-COMMON_WORDS = {
-    "de": "der die und in den von zu das mit sich des auf".split(),
-    "en": "the of and to a in is that it for was on".split(),
-    "es": "de la que el en y los se del las un por".split(),
-    "fr": "de la le et les des en un du une que est".split(),
-}
-#: Character classes counted within words; what is left are other symbols.
-CHARACTER_CLASSES = (r"\p{Ll}+", r"\p{Lu}+", r"\p{Nd}+", r"""[.,;:'"()?!-]+""")
+#: How many common words a language's reference has, and their most characters.
+COMMON, SHORT = 12, 5
+#: Character classes counted within words; what is left are other symbols.  Letters of scripts
+#: without capitals, and the marks that belong to letters, count as small ones.
+CHARACTER_CLASSES = (r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", r"\p{Lu}+", r"\p{Nd}+", r"""[.,;:'"()?!-]+""")
 
 WINDOW = 8
 
@@ -45,8 +41,18 @@ def _covered(hashes: Column) -> Column:
     return let(F.sort_array(repeated), total)
 
 
+def common_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``_of, _common``: the short words that most documents of each language hold."""
+    short = F.filter(words(F.lower(F.col(f"`{text}`"))), lambda w: F.char_length(w) <= SHORT)
+    held = (docs.select(F.col(f"`{lang}`").alias("_of"), F.explode(F.array_distinct(short)).alias("word"))
+            .filter("_of IS NOT NULL").groupBy("_of", "word").agg(F.count(F.lit(1)).alias("n")))
+    first = Window.partitionBy("_of").orderBy(F.col("n").desc(), "word")
+    return (held.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= COMMON)
+            .groupBy("_of").agg(F.sort_array(F.collect_list("word")).alias("_common")))
+
+
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with its counts and histograms in one column ``_q``."""
+    """``docs`` with its counts and histograms in one column ``_q``; ``_common`` holds the words to count."""
     raw = F.coalesce(F.col(text), F.lit(""))
     step = docs.withColumn("_words", words(raw))
     n = F.size("_words")
@@ -59,15 +65,15 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                                            lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
             # Common words are short, and short words a small part of a text.
             .withColumn("_short", F.concat(F.lit(" "), F.lower(F.array_join(F.filter(
-                "_words", lambda w: F.octet_length(w) <= 5), "  ")), F.lit(" "))))
+                "_words", lambda w: F.char_length(w) <= SHORT), "  ")), F.lit(" "))))
     rest, sizes = F.col("_joined"), [F.char_length("_joined")]
     for pattern in CHARACTER_CLASSES:
         rest = F.regexp_replace(rest, pattern, "")
         sizes.append(F.char_length(rest))
     step = step.withColumn("_left", F.array(*sizes))
-    vocabulary = sorted({w for ws in COMMON_WORDS.values() for w in ws})
-    found = [((F.octet_length("_short") - F.octet_length(F.replace("_short", F.lit(f" {w} "), F.lit(""))))
-              / (len(w.encode()) + 2)) for w in vocabulary]
+    found = F.transform("_common", lambda w: (
+        F.octet_length("_short") - F.octet_length(F.replace("_short", F.concat(F.lit(" "), w, F.lit(" ")), F.lit(""))))
+        / (F.octet_length(w) + 2))
     classes = [F.col("_left")[k] - F.col("_left")[k + 1] for k in range(len(CHARACTER_CLASSES))]
     return step.select(*[F.col(f"`{c}`") for c in docs.columns], F.struct(
         n.cast("long").alias("n_words"),
@@ -78,7 +84,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), _covered(F.col("_windows")))
         .otherwise(0).cast("long").alias("n_repeat_words"),
         F.array(*classes, F.col("_left")[len(CHARACTER_CLASSES)]).cast("array<double>").alias("classes"),
-        F.array(*found).cast("array<double>").alias("common")).alias("_q"))
+        found.alias("common")).alias("_q"))
 
 
 def _shares(q: str = "_q") -> tuple[Column, Column]:
@@ -89,26 +95,24 @@ def _shares(q: str = "_q") -> tuple[Column, Column]:
             F.transform(F.concat(F.col(f"{q}.common"), F.array(others)), lambda c: c / n))
 
 
-def profiles(measured: DataFrame, lang: str, min_words: int) -> dict[str, tuple[list, list]]:
-    """The mean shares of every known language's documents; one small row per language."""
+def references(measured: DataFrame, min_words: int) -> DataFrame:
+    """``_named, _classes, _words``: the mean shares of every language's documents."""
     classes, common = _shares()
-    n_classes = len(CHARACTER_CLASSES) + 1
-    n_common = len({w for ws in COMMON_WORDS.values() for w in ws}) + 1
-    rows = (measured.filter(F.col(lang).isin(*COMMON_WORDS) & (F.col("_q.n_words") >= min_words))
-            .select(F.col(lang).alias("_lang"), classes.alias("c"), common.alias("w"))
-            .groupBy("_lang").agg(
-                F.array(*[F.avg(F.col("c")[k]) for k in range(n_classes)]).alias("c"),
-                F.array(*[F.avg(F.col("w")[k]) for k in range(n_common)]).alias("w"))
-            .orderBy("_lang").collect())  # at most one row per language of COMMON_WORDS
-    return {r["_lang"]: (r["c"], r["w"]) for r in rows}
-
-
-def jensen_shannon(p: Column, q: list[float]) -> Column:
+
+    def means(shares: str, n: int) -> Column:
+        return F.array_compact(F.array(*[F.avg(F.get(shares, F.lit(k))) for k in range(n)]))
+
+    return (measured.filter(F.col("_of").isNotNull() & (F.col("_q.n_words") >= min_words))
+            .select(F.col("_of").alias("_named"), classes.alias("c"), common.alias("w")).groupBy("_named")
+            .agg(means("c", len(CHARACTER_CLASSES) + 1).alias("_classes"), means("w", COMMON + 1).alias("_words")))
+
+
+def jensen_shannon(p: Column, q: Column) -> Column:
     """Square root of the Jensen-Shannon divergence in bits, from 0 (equal) to 1 (disjoint)."""
     def half(a, b):
         return F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
 
-    terms = F.zip_with(p, F.array(*[F.lit(float(x)) for x in q]), lambda a, b: half(a, b) + half(b, a))
+    terms = F.zip_with(p, q, lambda a, b: half(a, b) + half(b, a))
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda x, y: x + y) / 2))
 
 
@@ -125,29 +129,27 @@ def assess(docs: DataFrame, text: str = "text", lang: str = "lang", *, min_chars
     Added: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words`` (long); ``base_failed``, true under 20 words or if over
     30% of the words lie in repeated windows of eight; ``class_distance`` and
-    ``word_distance`` to the nearest language profile, null below ``min_chars``
+    ``word_distance`` to the reference of the document's language, null below ``min_chars``
     characters or ``min_words`` words; and ``kept``.  Columns of the same names
-    are replaced.  A null text counts as empty and fails.  Where no document
-    has a known language there is no profile, and only the counts decide.
+    are replaced.  A null text counts as empty and fails.  Documents without a language,
+    or of one that has no short words, have no reference; only the counts decide on them.
     """
     added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
              "base_failed", "class_distance", "word_distance", "kept")
     keep = [c for c in (docs.columns if columns is None else columns) if c not in added]
     own = [F.col(f"`{c}`") for c in keep]
-    measured = cut(measure(docs, text).select(*own, F.col(f"`{lang}`").alias("_lang"), "_q"))
-    known = profiles(measured, "_lang", min_words)
+    # Both tables of languages are stored, so Spark knows their size when it plans the joins.
+    usual = cut(common_words(docs, text, lang))
+    measured = cut(measure(docs.join(usual, F.col(f"`{lang}`") == F.col("_of"), "left"), text).select(*own, "_of", "_q"))
+    known = cut(references(measured, min_words))
     classes, common = _shares()
 
-    def nearest(shares: Column, which: int) -> Column:
-        found = [jensen_shannon(shares, p[which]) for p in known.values()]
-        return F.array_min(F.array(*found)) if found else F.lit(None).cast("double")
-
     q = F.col("_q")
     failed = (q["n_words"] < 20) | (100 * q["n_repeat_words"] > 30 * q["n_words"])
-    judged = measured.select(
+    judged = measured.join(known, F.col("_of") == F.col("_named"), "left").select(
         *own, *[q[c].alias(c) for c in added[:5]], failed.alias("base_failed"),
-        F.when(q["word_chars"] >= min_chars, nearest(classes, 0)).alias("class_distance"),
-        F.when(q["n_words"] >= min_words, nearest(common, 1)).alias("word_distance"))
+        F.when(q["word_chars"] >= min_chars, jensen_shannon(classes, F.col("_classes"))).alias("class_distance"),
+        F.when(q["n_words"] >= min_words, jensen_shannon(common, F.col("_words"))).alias("word_distance"))
     strays = (F.coalesce(F.col("class_distance") > max_class_distance, F.lit(False))
               & F.coalesce(F.col("word_distance") > max_word_distance, F.lit(False)))
     return judged.withColumn("kept", ~F.col("base_failed") & ~strays)

@@ -106,3 +106,19 @@ def test_a_damaged_record_does_not_stop_the_reader(spark, tmp_path):
     file.unlink()
     types = [r.record_type for r in warc.read(spark, str(tmp_path), most_tasks=2, split_bytes=300).collect()]
     assert sorted(types) == ["damaged"] + ["response"] * 8
+
+
+def test_prose_of_every_script_is_kept_and_strays_are_not(spark):
+    """Made-up sentences of usual words in changing order, and one text of symbols per language."""
+    words = {"ar": "في من على إلى هذا التي كان البحر المدينة القديمة الكتاب يوم",
+             "hi": "और के में है की से यह था शहर पुराना समुद्र किताब", "en": "the of and in it was old town sea book day that"}
+    rows = []
+    for lang, usual in words.items():
+        usual = usual.split()
+        rows += [(lang, " ".join(usual[(i * i * k + i + k) % 12] + usual[i % 7] * (i % 3 == 0) for i in range(90)), True) for k in range(1, 25)]
+        rows.append((lang, " ".join(f"{i}#{i * 37 % 101}@=" for i in range(90)), False))
+    rows += [(None, rows[0][1], True), ("xx", rows[0][1], True)]
+    docs = spark.createDataFrame(rows, "lang string, text string, good boolean")
+    for r in quality.assess(docs).collect():
+        assert r.base_failed or r.kept == r.good, (r.lang, r.class_distance, r.word_distance)
+    assert not any(r.base_failed for r in quality.assess(docs).filter("good").collect())
