@@ -78,7 +78,7 @@ def _landed_rows() -> dict[str, pa.Table]:
 
 @pytest.mark.parametrize("name", [
     "landing_lateness_by_day", "orders_stream_ingest", "stream_customer_running_spend",
-    "stream_daily_orders_by_store", "stream_daily_store_revenue", "stream_order_dedup",
+    "stream_daily_orders_by_store", "stream_daily_store_revenue", "stream_order_dedup", "stream_sales_lines",
 ])
 def test_stream_reads_tables_landed_as_folders(spark, lake_root, tmp_path, name):
     con = duckdb.connect()
