@@ -1,6 +1,7 @@
 """Writers, schema merge, high-water-mark ingest, upsert and the partitioned layout."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from spokewise.operators import cleaning
@@ -10,7 +11,7 @@ from spokewise.plans import jobs
 from spokewise.plans.inputs import Inputs
 from spokewise.plans.lake import Lake
 from spokewise.sources import ingest, merge
-from spokewise.sources.storage import read_table, write_table
+from spokewise.sources.storage import publish, read_table, write_table
 from tests.helpers import data_dir
 
 
@@ -201,3 +202,12 @@ def test_half_finished_load_is_completed(spark, tmp_path):
     assert ingest.ingest_increment(src, target)
     assert _rows(read_table(spark, target)) == _rows(src)
     assert ingest.ingest_increment(src, target) is False
+
+
+def test_ordered_publish_sorts_each_part_in_its_own_task(spark, tmp_path):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    parts = spark.range(100).repartitionByRange(4, "id").sortWithinPartitions("id")
+    publish(parts.select("id", task("id").alias("task")), [("parquet", str(tmp_path / "mart"), False)], keep_order=True)
+    stored = spark.read.parquet(str(tmp_path / "mart")).collect()
+    assert [r.id for r in stored] == list(range(100))
+    assert len({r.task for r in stored}) == 4
