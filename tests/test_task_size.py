@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators import dedupe
-from spokewise.operators.sales import ORDER_COLUMNS, sales_lines
+from spokewise.operators.sales import ORDER_COLUMNS, order_lines, sales_lines
 
 
 @pytest.fixture()
@@ -29,7 +29,7 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("lines_of, rows", [
-    (sales_lines, 2000), (lambda orders, items: dedupe.dedupe_order_items(items), 2000)])
+    (sales_lines, 2000), (order_lines, 4000), (lambda orders, items: dedupe.dedupe_order_items(items), 2000)])
 def test_rows_of_a_task_are_bounded(few_partitions, tables, lines_of, rows):
     sizes = [r["count"] for r in lines_of(*tables).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == rows
