@@ -5,6 +5,9 @@ reports rely on, including two different revenue readings: sales per location
 take the discount once per line, sales per category take it on every unit.
 Each mart is ordered and small (its rows are bounded by the store, seller and
 category dimensions times the months), so sorting it is cheap.
+
+Lines are summed per store, seller or product before that is looked up, so the lookup
+moves sums and not lines, however large the dimension is.
 """
 
 from __future__ import annotations
@@ -43,28 +46,30 @@ def label(df: DataFrame, names: dict[str, str]) -> DataFrame:
 
 def sales_by_location(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Sum of ``quantity * list_price - discount`` per store city and state, highest first."""
-    lines = with_store(order_lines(orders, items), stores, "city", "state")
     amount = line_amount("quantity", "list_price", "discount", PER_LINE)
-    agg = revenue_by(lines, ["city", "state"], amount, "TotalVendas")
+    sums = order_lines(orders, items).groupBy("store_id").agg(F.sum(amount).alias("amount"))
+    agg = revenue_by(with_store(sums, stores, "city", "state"), ["city", "state"], F.col("amount"), "TotalVendas")
     return label(agg.orderBy(F.col("TotalVendas").desc_nulls_last()),
                  {"city": "Cidade", "state": "Estado", "TotalVendas": "TotalVendas"})
 
 
-def _category_lines(orders: DataFrame, items: DataFrame, products: DataFrame,
-                    categories: DataFrame) -> DataFrame:
-    # The small hop (product to category) first, then one join with the lines.
+def _category_sums(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame,
+                   **periods: F.Column) -> DataFrame:
+    """``category_name``, the ``periods`` and ``amount``: the sums of the products of each category."""
+    # The small hop (product to category) first, then one join with the sums.
     product_category = with_category(
         products.select("products_id", "category_id"), categories, "category_name")
-    return with_product(order_lines(orders, items), product_category, "category_name")
+    amount = line_amount("quantity", "list_price", "discount", PER_UNIT)
+    sums = order_lines(orders, items).groupBy("product_id", *[c.alias(n) for n, c in periods.items()]).agg(
+        F.sum(amount).alias("amount"))
+    return with_product(sums, product_category, "category_name")
 
 
 def sales_by_category_year(orders: DataFrame, items: DataFrame, products: DataFrame,
                            categories: DataFrame) -> DataFrame:
     """Sum of ``quantity * (list_price - discount)`` per category name and order year."""
-    lines = _category_lines(orders, items, products, categories)
-    amount = line_amount("quantity", "list_price", "discount", PER_UNIT)
-    agg = revenue_by(lines, ["category_name", year_of("order_date").alias("year")], amount,
-                     "total_sales")
+    sums = _category_sums(orders, items, products, categories, year=year_of("order_date"))
+    agg = revenue_by(sums, ["category_name", "year"], F.col("amount"), "total_sales")
     ordered = agg.orderBy(F.col("year").asc_nulls_first(), F.col("category_name").asc_nulls_first())
     return label(ordered, {"category_name": "Categoria", "year": "year",
                            "total_sales": "total_sales"})
@@ -73,20 +78,18 @@ def sales_by_category_year(orders: DataFrame, items: DataFrame, products: DataFr
 def sales_by_category_month(orders: DataFrame, items: DataFrame, products: DataFrame,
                             categories: DataFrame) -> DataFrame:
     """The category mart at year and month grain."""
-    lines = _category_lines(orders, items, products, categories)
-    priced = lines.withColumn("amount", line_amount("quantity", "list_price", "discount", PER_UNIT))
+    sums = _category_sums(orders, items, products, categories, year=F.year("order_date"), month=F.month("order_date"))
     # The frame is an argument of the statement, so no view stays in the session.
     return orders.sparkSession.sql("""
-        WITH dated AS (
-          SELECT category_name, year(order_date) AS year, month(order_date) AS month, amount FROM {priced})
         SELECT category_name AS Categoria, year, month, CAST(sum(amount) AS DOUBLE) AS total_sales
-        FROM dated GROUP BY ALL ORDER BY year, month, Categoria""", priced=priced)
+        FROM {sums} GROUP BY ALL ORDER BY year, month, Categoria""", sums=sums)
 
 
 def mean_price_by_seller_month(orders: DataFrame, items: DataFrame, staffs: DataFrame) -> DataFrame:
     """Mean line list price per active seller and accounting month, by month."""
-    lines = with_staff(order_lines(orders, items), staffs, "first_name")
-    mean = mean_price_by(lines, ["order_compet", "staff_id", "first_name"])
+    sums = order_lines(orders, items).groupBy("order_compet", "staff_id").agg(
+        F.sum("list_price").alias("prices"), F.count("item_id").alias("lines"))
+    mean = mean_price_by(with_staff(sums, staffs, "first_name"), ["order_compet", "staff_id", "first_name"])
     return label(mean.orderBy(F.col("order_compet").asc_nulls_first()),
                  {"mean_price": "valor_media_venda", "order_compet": "ano_mes_venda",
                   "staff_id": "vendedor_codigo", "first_name": "Vendedor"})
@@ -94,8 +97,8 @@ def mean_price_by_seller_month(orders: DataFrame, items: DataFrame, staffs: Data
 
 def units_by_store_month(orders: DataFrame, items: DataFrame, stores: DataFrame) -> DataFrame:
     """Units sold per store and accounting month, most units first, then store name."""
-    lines = with_store(order_lines(orders, items), stores, "store_name")
-    units = units_by(lines, ["order_compet", "store_id", "store_name"])
+    sums = units_by(order_lines(orders, items), ["order_compet", "store_id"], "quantity")
+    units = units_by(with_store(sums, stores, "store_name"), ["order_compet", "store_id", "store_name"])
     return label(units.orderBy(F.col("units").desc_nulls_last(), F.col("store_name").asc_nulls_first()),
                  {"units": "total_venda_mes", "order_compet": "ano_mes_venda",
                   "store_id": "loja_codigo", "store_name": "Loja"})

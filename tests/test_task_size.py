@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.operators import dedupe
+from spokewise.operators import dedupe, marts
 from spokewise.operators.sales import ORDER_COLUMNS, order_lines, sales_lines
 
 
@@ -34,3 +34,29 @@ def test_rows_of_a_task_are_bounded(few_partitions, tables, lines_of, rows):
     sizes = [r["count"] for r in lines_of(*tables).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == rows
     assert max(sizes) < 300
+
+
+def test_marts_look_up_sums_not_lines(spark, monkeypatch):
+    """Four orders of one store, seller, month and product with 400 lines."""
+    orders = spark.range(4).select(
+        F.col("id").alias("order_id"), *[F.lit(1).alias(c) for c in ORDER_COLUMNS if c != "order_date"],
+        F.lit("2017-03-01").cast("date").alias("order_date"))
+    items = spark.range(400).select(
+        (F.col("id") % 4).alias("order_id"), F.col("id").alias("item_id"), F.lit(7).alias("product_id"),
+        F.lit(2).alias("quantity"), F.lit(5).cast("decimal(12,2)").alias("list_price"),
+        F.lit(1).cast("decimal(12,2)").alias("discount"), F.lit(1).alias("landed_at"))
+    looked_up = []
+    for name in ("with_store", "with_staff", "with_product"):
+        def spy(sums, *args, join=getattr(marts, name)):
+            looked_up.append(sums.count())
+            return join(sums, *args)
+        monkeypatch.setattr(marts, name, spy)
+    stores = spark.sql("SELECT 1 AS store_id, 'Shop' AS store_name, 'Town' AS city, 'XY' AS state")
+    staffs = spark.sql("SELECT 1 AS staff_id, 'Ann' AS first_name")
+    products = spark.sql("SELECT 7 AS products_id, 3 AS category_id")
+    categories = spark.sql("SELECT 3 AS category_id, 'Bikes' AS category_name")
+    assert marts.sales_by_location(orders, items, stores).first()["TotalVendas"] == 400 * 9
+    assert marts.sales_by_category_year(orders, items, products, categories).first()["total_sales"] == 400 * 8
+    assert marts.mean_price_by_seller_month(orders, items, staffs).first()["valor_media_venda"] == 5
+    assert marts.units_by_store_month(orders, items, stores).first()["total_venda_mes"] == 800
+    assert looked_up == [1, 1, 1, 1]
