@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.operators import dedupe, marts
+from spokewise.operators import dedupe, marts, reports
 from spokewise.operators.sales import ORDER_COLUMNS, order_lines, sales_lines
 
 
@@ -60,3 +60,17 @@ def test_marts_look_up_sums_not_lines(spark, monkeypatch):
     assert marts.mean_price_by_seller_month(orders, items, staffs).first()["valor_media_venda"] == 5
     assert marts.units_by_store_month(orders, items, stores).first()["total_venda_mes"] == 800
     assert looked_up == [1, 1, 1, 1]
+
+
+def test_reports_per_brand_and_category_keep_tasks_small(few_partitions, spark, tables, monkeypatch):
+    """All lines are of one product, so a join by product alone would put them in one task."""
+    monkeypatch.setattr(reports, "SMALL_CATALOGUE", 0)
+    lines = sales_lines(*tables).withColumn("amount", F.lit(1).cast("decimal(12,2)"))
+    brands = spark.sql("SELECT 7 AS product_id, 2 AS brand_id, 'Velo' AS brand_name")
+    named = reports.with_catalogue(lines, brands, 40)
+    sizes = [r["count"] for r in named.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000 and max(sizes) < 300
+    products = brands.withColumnsRenamed({"product_id": "products_id"})
+    names = spark.sql("SELECT 2 AS brand_id, 'Velo' AS brand_name")
+    few, many = (reports.sales_by_brand(lines, products, names, tasks).collect() for tasks in (0, 40))
+    assert few == many and few[0]["orders"] == 500
