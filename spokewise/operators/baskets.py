@@ -3,7 +3,8 @@
 A basket is the set of distinct products of one order.  Pair counting prunes
 products bought in fewer than ``min_orders`` baskets before pairing (a pair
 cannot be more frequent than either product), then pairs the survivors with
-a self-join on the order, which Spark can split when one order is very large.
+a self-join on the order.  The baskets are stored once, and their pairs are counted in
+tasks of bounded size.
 
 Purchase sequences look at the categories that customers buy one after another.
 """
@@ -16,9 +17,10 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.operators.dedupe import counted_rows, dealt, tasks_for, tasks_for_count
 from spokewise.operators.graphs import basket_rank
 from spokewise.operators.lineage import cut
-from spokewise.operators.reports import product_dim
+from spokewise.operators.reports import product_dim, with_catalogue
 
 
 def baskets(lines: DataFrame) -> DataFrame:
@@ -26,29 +28,38 @@ def baskets(lines: DataFrame) -> DataFrame:
     return lines.select("order_id", "product_id").distinct()
 
 
-def _pairs(b: DataFrame, min_orders: int) -> DataFrame:
+def _sizes(b: DataFrame) -> tuple[int, int]:
+    """The number of baskets and of pairs in them."""
+    n = F.col("n")
+    sizes = dealt(b.select("order_id"), tasks_for(b), "order_id").groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    found = sizes.agg(F.count(F.lit(1)), F.sum((n * (n - 1) / 2).cast("long"))).first()
+    return found[0], found[1] or 0
+
+
+def _pairs(b: DataFrame, min_orders: int, n_pairs: int) -> DataFrame:
     counts = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     frequent = counts.filter(F.col("_n") >= min_orders).select("product_id")
-    bf = b.join(frequent, "product_id", "left_semi")
+    bf = with_catalogue(b, frequent, tasks_for(b), "left_semi")
     x = bf.select("order_id", F.col("product_id").alias("product_a"))
     y = bf.select("order_id", F.col("product_id").alias("product_b"))
-    return (x.join(y, "order_id").filter(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    pairs = x.join(y, "order_id").filter(F.col("product_a") < F.col("product_b"))
+    return (counted_rows(pairs, tasks_for_count(b.sparkSession, n_pairs), "orders", "product_a", "product_b")
             .filter(F.col("orders") >= min_orders))
 
 
 def product_pair_counts(lines: DataFrame, min_orders: int = 20) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders."""
-    return _pairs(baskets(lines), min_orders)
+    b = cut(baskets(lines))
+    return _pairs(b, min_orders, _sizes(b)[1])
 
 
 def association_rules(lines: DataFrame, min_orders: int = 20,
                       min_confidence: float = 0.1) -> DataFrame:
     """Rules a -> b with support, confidence and lift, from pairs in ``min_orders``+ baskets."""
-    b = baskets(lines)
-    n = b.select("order_id").distinct().count()
+    b = cut(baskets(lines))
+    n, n_pairs = _sizes(b)
     counts = b.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    p = _pairs(b, min_orders)
+    p = _pairs(b, min_orders, n_pairs)
     both = (p.select(F.col("product_a").alias("antecedent"), F.col("product_b").alias("consequent"),
                      "orders")
             .unionByName(p.select(F.col("product_b").alias("antecedent"),

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.operators import dedupe, marts, reports
+from spokewise.operators import baskets, dedupe, marts, reports
 from spokewise.operators.sales import ORDER_COLUMNS, order_lines, sales_lines
 
 
@@ -74,3 +74,17 @@ def test_reports_per_brand_and_category_keep_tasks_small(few_partitions, spark,
     names = spark.sql("SELECT 2 AS brand_id, 'Velo' AS brand_name")
     few, many = (reports.sales_by_brand(lines, products, names, tasks).collect() for tasks in (0, 40))
     assert few == many and few[0]["orders"] == 500
+
+
+def _orders_of_four(spark, customers):
+    """500 orders of the products 0 to 3, as sales lines."""
+    return spark.range(2000).select(F.floor(F.col("id") / 4).alias("order_id"), (F.col("id") % 4).alias("product_id"),
+                                    F.floor(F.col("id") / 4 % customers).alias("customer_id"))
+
+
+def test_pairs_are_counted_in_small_tasks(few_partitions, spark):
+    lines = _orders_of_four(spark, 500)
+    pairs = baskets.product_pair_counts(lines)
+    assert {(r["product_a"], r["product_b"], r["orders"]) for r in pairs.collect()} == {
+        (a, b, 500) for a in range(4) for b in range(a + 1, 4)}
+    assert pairs.rdd.getNumPartitions() >= 3000 / 100
