@@ -88,3 +88,5 @@ def test_pairs_are_counted_in_small_tasks(few_partitions, spark):
     assert {(r["product_a"], r["product_b"], r["orders"]) for r in pairs.collect()} == {
         (a, b, 500) for a in range(4) for b in range(a + 1, 4)}
     assert pairs.rdd.getNumPartitions() >= 3000 / 100
+    rules = baskets.association_rules(lines).collect()
+    assert len(rules) == 12 and {(r["support"], r["confidence"], r["lift"]) for r in rules} == {(1.0, 1.0, 1.0)}
