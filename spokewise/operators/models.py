@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators.customers import rfm_scores
+from spokewise.operators.dedupe import dealt, distinct_rows, tasks_for, tasks_for_count
 from spokewise.operators.lineage import cut as _cut
 from spokewise.operators.ranking import global_row_number
 from spokewise.operators.reports import dim, order_rollup, product_dim
@@ -242,12 +243,14 @@ def popular_unbought(lines: DataFrame, k: int = 10) -> DataFrame:
     among ranks 1 .. k + n, so each customer gets exactly k + n candidate ranks:
     the work is linear in purchases and no candidate list is capped.
     """
-    spark = lines.sparkSession
-    bought = lines.filter(F.col("customer_id").isNotNull()) \
-        .select("customer_id", "product_id").distinct()
-    pop = lines.groupBy("product_id").agg(F.countDistinct("order_id").alias("orders_with_product"))
+    # Stored once: the ranks, the depths and the last join read it.
+    sold = _cut(lines.select("customer_id", "order_id", "product_id").distinct())
+    bought = _cut(distinct_rows(sold.filter(F.col("customer_id").isNotNull()).select("customer_id", "product_id"),
+                                tasks_for(sold), "customer_id"))
+    pop = sold.groupBy("product_id").agg(F.count("order_id").alias("orders_with_product"))
     ranked = global_row_number(pop, [F.col("orders_with_product").desc(), F.col("product_id").asc()])
     depth = bought.groupBy("customer_id").agg((F.count(F.lit(1)) + F.lit(k)).alias("_depth"))
+    tasks = tasks_for_count(lines.sparkSession, depth.agg(F.sum("_depth")).first()[0] or 0)
     chunks = (depth.select("customer_id", "_depth", F.explode(
         F.sequence(F.lit(0), F.floor((F.col("_depth") - 1) / RANK_CHUNK).cast("int"))).alias("_c"))
         .repartition("customer_id", "_c"))
@@ -258,7 +261,12 @@ def popular_unbought(lines: DataFrame, k: int = 10) -> DataFrame:
     found = (cand.filter(F.col("r") <= BROADCAST_RANKS).join(top, "r")
              .unionByName(cand.filter(F.col("r") > BROADCAST_RANKS)
                           .join(ranked.filter(F.col("r") > BROADCAST_RANKS), "r")))
-    unbought = found.join(bought, ["customer_id", "product_id"], "left_anti")
+    keys = ["customer_id", "product_id"]
+    if tasks:
+        found, bought = dealt(found, tasks, *keys), dealt(bought, tasks, *keys)
+    unbought = found.join(bought, keys, "left_anti")
+    if tasks:
+        unbought = dealt(unbought, tasks, "customer_id")
     w = Window.partitionBy("customer_id").orderBy("r")
     return (unbought.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("customer_id", F.col("rank").cast("int"), "product_id",

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spokewise.operators import baskets, dedupe, marts, reports
+from spokewise.operators import baskets, dedupe, marts, models, reports
 from spokewise.operators.sales import ORDER_COLUMNS, order_lines, sales_lines
 
 
@@ -90,3 +90,13 @@ def test_pairs_are_counted_in_small_tasks(few_partitions, spark):
     assert pairs.rdd.getNumPartitions() >= 3000 / 100
     rules = baskets.association_rules(lines).collect()
     assert len(rules) == 12 and {(r["support"], r["confidence"], r["lift"]) for r in rules} == {(1.0, 1.0, 1.0)}
+
+
+def test_recommendations_keep_tasks_small(few_partitions, spark):
+    """Every customer bought products 0 to 3; one more order holds 4 and 5."""
+    lines = _orders_of_four(spark, 500).union(spark.sql("SELECT 999L, explode(array(4L, 5L)), 999L"))
+    found = models.popular_unbought(lines, 2)
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 501 * 2 and max(sizes) < 300
+    assert {r["product_id"] for r in found.filter("customer_id < 500").collect()} == {4, 5}
+    assert {r["product_id"] for r in found.filter("customer_id = 999").collect()} == {0, 1}
