@@ -45,45 +45,39 @@ def segment_features(lines: DataFrame) -> DataFrame:
 
 
 def _nearest(centres: list[list[float]]) -> F.Column:
-    """The nearest centre; a customer as near to its own, to within rounding, stays there."""
+    """The nearest centre, of those as near to within rounding the first."""
     dist = [sum((F.col(c) - F.lit(v)) ** 2 for c, v in zip(SEGMENT_FEATURES, ctr))
             for ctr in centres]
     best = F.lit(0)
     best_d = dist[0]
     for i in range(1, len(dist)):
-        best = F.when(dist[i] < best_d, F.lit(i)).otherwise(best)
-        best_d = F.least(best_d, dist[i])
-    own = F.element_at(F.array(*dist), F.col("segment") + 1)
-    return F.when(own <= best_d + 1e-9, F.col("segment")).otherwise(best)
+        nearer = dist[i] < best_d - 1e-10
+        best, best_d = F.when(nearer, F.lit(i)).otherwise(best), F.when(nearer, dist[i]).otherwise(best_d)
+    return best
 
 
 def customer_segments(lines: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Five behaviour segments: k-means on standardised features, refined to a fixed point.
 
     Spark ML's k-means gives the start; Lloyd rounds then move each customer to
-    the nearest segment mean until no customer moves, so every customer ends up
-    no farther from its own segment's mean than from any other.
+    the nearest segment mean until no mean moves, so every customer ends up
+    no farther from its own segment's mean than from any other.  A round reads the
+    features once and keeps nothing but the means.
     """
-    feats = segment_features(lines).persist()
+    feats = _cut(segment_features(lines))
     vec = VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="segment",
                    maxIter=30).fit(vec)
-    cur = _cut(model.transform(vec).select("customer_id", *SEGMENT_FEATURES,
-                                           F.col("segment").cast("int")))
+    centres = [[float(v) for v in centre] for centre in model.clusterCenters()]
     while True:
-        means = cur.groupBy("segment").agg(*[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).collect()
+        means = feats.groupBy(_nearest(centres).alias("segment")).agg(
+            *[F.avg(c).alias(c) for c in SEGMENT_FEATURES]).orderBy("segment").collect()
         if len(means) < k:
             raise RuntimeError("a segment became empty; try another seed")
-        centres = [None] * k
-        for row in means:
-            centres[row["segment"]] = [row[c] for c in SEGMENT_FEATURES]
-        nxt = _cut(cur.withColumn("_next", _nearest(centres)))
-        moved = nxt.filter(F.col("_next") != F.col("segment")).count()
-        cur = nxt.select("customer_id", *SEGMENT_FEATURES, F.col("_next").alias("segment"))
-        if moved == 0:
-            break
-    feats.unpersist()
-    return cur.select("customer_id", "segment")
+        before, centres = centres, [[row[c] for c in SEGMENT_FEATURES] for row in means]
+        # One customer moves a mean by far more than rounding does.
+        if all(abs(x - y) < 1e-12 for old, new in zip(before, centres) for x, y in zip(old, new)):
+            return feats.select("customer_id", _nearest(centres).alias("segment"))
 
 
 # Demand forecast ----------------------------------------------------------------

@@ -213,3 +213,11 @@ def test_popular_unbought_matches_brute_force(spark, monkeypatch):
     for c, items in bought.items():
         want = [p for p in ranking if p not in items][:4]
         assert [p for _, p in sorted(got[c])] == want
+
+
+def test_segment_rounds_store_nothing(spark, monkeypatch):
+    """The features are stored once, however many rounds the segments take."""
+    stored = []
+    monkeypatch.setattr(models, "_cut", lambda df, cut=models._cut: stored.append(df) or cut(df))
+    assert models.customer_segments(Inputs(spark, data_dir("sf0.001")).lines).select("segment").distinct().count() == 5
+    assert len(stored) == 1
