@@ -9,22 +9,21 @@ earliest point of each component is its value.  Two signatures agree in a compon
 with a probability equal to the weighted Jaccard similarity.
 
 Documents that agree in a whole band of components meet in a bucket.  There they are
-compared with one pivot, not all with all, and the links are joined to classes.  A bucket
-is settled once few of its members lie outside its largest class and these are compared
-with everyone in it.  Members of other buckets are dealt out anew by longer bands, of
-which there are more, so similar documents still meet while the buckets shrink.  The work
-in a bucket thus grows with its members, not with their pairs.
+compared with one pivot, not all with all, and the links are joined to classes.  What is left
+are buckets whose members are not all in one class.  Their members are matched exactly by
+prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
+2008): with the shingles of each document in one order, rarest first, two similar documents
+share one near the beginning of both, and its places bound how many they can share in all.
+So variants of one text that are not similar enough are told apart without being compared.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.words import hashed_words, mix, shingle_hashes, slices
@@ -33,10 +32,8 @@ from spokewise.operators.lineage import cut
 
 SHINGLE = 5
 BANDS, ROWS = 24, 6
-#: Members outside a bucket's largest class that are compared with all of it.
-FEW = 8
-#: Bands find a pair at the threshold with a probability of one less this.
-MISSED = 1e-3
+#: So many documents can be named to every task.
+BROADCAST_NODES = 4_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -100,30 +97,16 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["node", "copy", "sketch"])
 
 
-def bands(rows: int, threshold: float) -> np.ndarray:
-    """The components of every band of ``rows`` components, one line per band."""
-    if rows == ROWS:
-        return np.arange(BANDS * ROWS).reshape(BANDS, ROWS)
-    n = math.ceil(math.log(MISSED) / math.log1p(-threshold**rows))
-    return np.random.default_rng(rows).random((n, BANDS * ROWS)).argsort(axis=1)[:, :rows]
-
-
-def _buckets(rows: int, threshold: float):
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every document and band; equal buckets mean equal components."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = bands(rows, threshold)
-        salt = mix(np.arange(1, len(chosen) + 1, dtype=np.uint64) + np.full(len(chosen), rows, np.uint64) * _STEP)
-        step = max(1, (1 << 20) // len(chosen))
-        for batch in batches:
-            for part in (batch.slice(k, step) for k in range(0, batch.num_rows, step)):
-                sketch = np.frombuffer(b"".join(part.column("sketch").to_pylist()), np.uint16).reshape(part.num_rows, -1)
-                keys = np.broadcast_to(salt, (part.num_rows, len(chosen)))
-                for k in range(rows):
-                    keys = mix(keys + sketch[:, chosen[:, k]])
-                nodes = part.column("node").take(pa.array(np.repeat(np.arange(part.num_rows), len(chosen))))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), nodes],
-                                                 names=["bucket", "node"])
-    return run
+    salt = mix(np.arange(1, BANDS + 1, dtype=np.uint64) + np.full(BANDS, ROWS, np.uint64) * _STEP)
+    for batch in batches:
+        sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(-1, BANDS, ROWS)
+        keys = np.broadcast_to(salt, (batch.num_rows, BANDS))
+        for k in range(ROWS):
+            keys = mix(keys + sketch[:, :, k])
+        nodes = batch.column("node").take(pa.array(np.repeat(np.arange(batch.num_rows), BANDS)))
+        yield pa.RecordBatch.from_arrays([pa.array(keys.reshape(-1).view(np.int64)), nodes], names=["bucket", "node"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,6 +123,36 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                              names=["node", "shingles"])
 
 
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every shingle of each document, with the number of them."""
+    for batch in batches:
+        for node, own in zip(batch.column("node"), batch.column("shingles")):
+            own = np.frombuffer(own.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.repeat(node, len(own)), pa.array(np.full(len(own), len(own))),
+                                              pa.array(own)], names=["node", "size", "shingle"])
+
+
+def _may_reach(threshold: float, rest: Column, size: Column, other_size: Column) -> Column:
+    """Whether documents of these sizes can be similar if they share at most ``rest`` shingles."""
+    return (1 + threshold) * rest >= threshold * (size + other_size) - 1e-6
+
+
+def leading_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """``shingle, node, size, rest``: the shingles by which a document meets all similar ones.
+
+    A document's shingles are ordered by the number of documents that hold them, and ``rest``
+    counts those from this one on.  Two similar documents meet in the first that they
+    share, and share no more than the lesser ``rest``.
+    """
+    each = sets.mapInArrow(_each_shingle, f"node {sets.schema['node'].dataType.simpleString()}, size bigint, shingle bigint")
+    # Shingles of one document come first in its order and meet nobody.
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    onward = Window.partitionBy("node").orderBy(F.col("_n").desc(), F.col("shingle").desc())
+    return (each.join(shared, "shingle").withColumn("rest", F.row_number().over(onward))
+            .filter(_may_reach(threshold, F.col("rest"), F.col("size"), threshold * F.col("size")))
+            .select("shingle", "node", "size", "rest"))
+
+
 def _similar(threshold: float):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,48 +191,64 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", *,
     no_pairs = f"a {node_type}, b {node_type}, linked boolean"
     seen = rows.sparkSession.createDataFrame([], no_pairs)
     found = seen.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    sets, left = None, texts
 
-    def in_parts(members: DataFrame) -> DataFrame:
-        """Members of buckets that hold more than one class, with their class as ``part``."""
-        named = (members.join(found, "node", "left")
-                 .select("bucket", "node", F.coalesce("component", "node").alias("part")))
-        mixed = named.groupBy("bucket").agg(F.min("part").alias("_lo"), F.max("part").alias("_hi"),
-                                            F.min("node").alias("pivot")).filter("_lo < _hi")
-        return named.join(mixed.select("bucket", "pivot"), "bucket")
+    def with_part(members: DataFrame) -> DataFrame:
+        """Members with their class as ``part``."""
+        return members.join(found, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
 
     def link(pairs: DataFrame) -> None:
         """Compare the pairs that are new and join the classes of those that are similar."""
         nonlocal seen, found
-        new = pairs.distinct().join(seen.select("a", "b"), ["a", "b"], "left_anti")
-        x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
+        # Stored first, so that few pairs are sent to the shingles and not the shingles to them.
+        new = cut(pairs.distinct().join(seen.select("a", "b"), ["a", "b"], "left_anti"))
+        x = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(new.select("a"), "a", "left_semi")
         y = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
         new = cut(new.join(y, "b").join(x, "a").select("a", "b", "x", "y").mapInArrow(_similar(threshold), no_pairs))
         seen = seen.unionByName(new)
         known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
         found = connected_components(known.unionByName(new.filter("linked").select("a", "b")))
 
-    for n_rows in itertools.count(ROWS, ROWS):
-        dealt = left.select("node", "sketch").mapInArrow(_buckets(n_rows, threshold), f"bucket bigint, node {node_type}")
-        members = cut(in_parts(dealt))
-        if sets is None:
-            sets = cut(rows.select("node", "text").join(members.select("node").distinct(), "node", "left_semi")
-                       .mapInArrow(_shingle_sets, f"node {node_type}, shingles binary").dropDuplicates(["node"]))
-        link(members.join(members.select(F.col("node").alias("pivot"), F.col("part").alias("_p")).distinct(), "pivot")
-             .filter("part <> _p").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
-        # What is left are buckets whose members are not all in one class.
-        members = cut(in_parts(members.select("bucket", "node")))
-        sizes = members.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("n"))
-        largest = sizes.groupBy("bucket").agg(F.max_by("part", F.struct("n", "part")).alias("main"),
-                                              (F.sum("n") - F.max("n")).alias("outside"))
-        members = members.join(largest, "bucket")
-        others = members.filter((F.col("outside") <= FEW) & (F.col("part") != F.col("main")))
-        link(others.select("bucket", F.col("node").alias("_n"), F.col("part").alias("_p")).join(members, "bucket")
-             .filter("part <> _p").select(F.least("_n", "node").alias("a"), F.greatest("_n", "node").alias("b")))
-        open_ = in_parts(members.filter(F.col("outside") > FEW).select("bucket", "node"))
-        left = cut(texts.join(open_.select("node").distinct(), "node", "left_semi"))
-        if left.isEmpty():
-            break
+    dealt = texts.select("node", "sketch").mapInArrow(_buckets, f"bucket bigint, node {node_type}")
+    pivots = dealt.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    members = cut(dealt.join(pivots.drop("_n"), "bucket"))
+    nodes = cut(members.select("node").distinct())
+    if nodes.count() <= BROADCAST_NODES:
+        nodes = F.broadcast(nodes)
+    sets = cut(rows.select("node", "text").join(nodes, "node", "left_semi")
+               .mapInArrow(_shingle_sets, f"node {node_type}, shingles binary").dropDuplicates(["node"]))
+    link(members.filter("pivot <> node").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+
+    def in_parts(members: DataFrame, key: str, *more: Column) -> DataFrame:
+        """Members of groups that hold more than one class."""
+        named = with_part(members)
+        mixed = named.groupBy(key).agg(F.min("part").alias("_lo"), F.max("part").alias("_hi"), *more)
+        return named.join(mixed.filter("_lo < _hi").drop("_lo", "_hi"), key)
+
+    def still_open(members: DataFrame) -> DataFrame:
+        """``shingle, x``: members that may be similar to one of another class."""
+        size = F.col("size")
+        return in_parts(members, "shingle", F.min("size").alias("_least")).filter(
+            _may_reach(threshold, F.col("rest"), size, F.greatest(F.col("_least"), threshold * size))).select(
+            "shingle", F.struct("node", "part", "size", "rest").alias("x"))
+
+    def meeting(pairs: DataFrame) -> DataFrame:
+        """The pairs ``x, y`` of different classes that may be similar."""
+        x, y = F.col("x"), F.col("y")
+        rest = F.least(x["rest"], y["rest"])
+        return pairs.filter((x["part"] != y["part"]) & _may_reach(threshold, rest, x["size"], y["size"])).select(
+            F.least(x["node"], y["node"]).alias("a"), F.greatest(x["node"], y["node"]).alias("b"))
+
+    rest = in_parts(members.select("bucket", "node"), "bucket").select("node").distinct()
+    shingles = cut(leading_shingles(sets.join(rest, "node", "left_semi"), threshold))
+    # Members with a high ``rest`` have the least of their own.  Each member meets the first and the one
+    # at half its place, which joins most classes before all that are left in a group meet.
+    order = Window.partitionBy("shingle").orderBy(F.col("x.rest").desc(), F.xxhash64("shingle", "x.node"), "x.node")
+    placed = cut(still_open(shingles).withColumns({"place": F.row_number().over(order), "first": F.first("x").over(order)}))
+    half = placed.select("shingle", F.col("x").alias("y"), F.col("place").alias("_half"))
+    link(meeting(placed.withColumn("_half", F.expr("place div 2")).join(half, ["shingle", "_half"]))
+         .union(meeting(placed.withColumnRenamed("first", "y"))))
+    members = cut(still_open(placed.select("shingle", "x.node", "x.size", "x.rest")))
+    link(meeting(members.join(members.withColumnRenamed("x", "y"), "shingle").filter("x.node < y.node")))
     texts = texts.join(found, "node", "left").select("copy", F.coalesce("component", "node").alias("class_id"))
     # A text's smallest key may be another row's, so copies are named by text.
     return (signed.join(texts, "copy", "left")

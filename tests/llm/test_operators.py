@@ -253,6 +253,24 @@ def test_large_groups_keep_every_link(spark):
     assert [r[k].class_id for k in range(len(texts))] == root
 
 
+def test_variants_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    """Made-up variants, too far from each other to be similar, but near one text."""
+    base = [f"base{i}" for i in range(120)]
+    texts = [_edited(base, {(7 * k + 30 * j) % 120 for j in range(1 + 2 * (k % 2))}, f"v{k}x") for k in range(400)]
+    compared, store = [], near_duplicates.cut
+
+    def counting(df):
+        stored = store(df)
+        if df.columns == ["a", "b", "linked"]:
+            compared.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(near_duplicates, "cut", counting)
+    found = near_duplicates.classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert found.filter("class_id = 0").count() >= 200
+    assert sum(compared) < 12 * len(texts)
+
+
 def test_stages_keep_columns_of_any_name(spark):
     names = ["spans", "size", "kept", "n_words", "_key", "copies", "document", "_name"]
     texts = [PROSE, PROSE, " ".join(f"the other{i} and that" for i in range(40)), None, ""]
