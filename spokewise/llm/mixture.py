@@ -145,10 +145,13 @@ def mixed_texts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sou
     name = F.struct(*[F.xxhash64(F.lit(k), *own, *[c.isNull() for c in own]).alias(f"h{k}") for k in (1, 2)])
     parts = mix(docs.select(*dict.fromkeys([key, text, source]), name.alias("_name")),
                 key=key, text=text, source=source, columns=["_name"], **options)
-    texts = docs.select(name.alias("_name"), F.struct(*own).alias("_doc")).dropDuplicates(["_name"])
+    # Joined by the hashes themselves: as a struct, the stored name has another type and the texts are shuffled again.
+    names = ["h1", "h2"]
+    parts = parts.select("_name.*", "size", "copies", "part_from", "part_words")
+    texts = docs.select(name.alias("_name"), F.struct(*own).alias("_doc")).select("_name.*", "_doc").dropDuplicates(names)
     whole = F.col("copies") + F.when((F.col("part_words") == F.col("size")) & (F.col("size") > 0), 1).otherwise(0)
     cut_off = F.when((F.col("part_words") > 0) & (F.col("part_words") < F.col("size")), 1).otherwise(0)
-    rows = (parts.join(texts, "_name").withColumn("_cut", F.explode(F.concat(
+    rows = (parts.join(texts, names).withColumn("_cut", F.explode(F.concat(
         F.array_repeat(F.lit(False), whole.cast("int")), F.array_repeat(F.lit(True), cut_off)))))
     # Cutting before each word keeps the white space that follows the words.
     full = F.col("_doc")[text]

@@ -271,6 +271,18 @@ def test_variants_of_one_text_are_not_compared_with_each_other(spark, monkeypatc
     assert sum(compared) < 12 * len(texts)
 
 
+def test_mixing_shuffles_the_texts_once(spark):
+    docs = spark.createDataFrame([(k, "a b c d", "x") for k in range(9)], "doc_id bigint, text string, source string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mixture.mixed_texts(docs, block_words=2)._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    texts = next(k for k, line in enumerate(plan) if "first(_doc" in line)
+    assert "Exchange" not in plan[texts - 1]
+
+
 def test_stages_keep_columns_of_any_name(spark):
     names = ["spans", "size", "kept", "n_words", "_key", "copies", "document", "_name"]
     texts = [PROSE, PROSE, " ".join(f"the other{i} and that" for i in range(40)), None, ""]
